@@ -107,9 +107,8 @@ def field_quality(messages: DataFrame, entity: Entity) -> DataFrame:
     """
     objs = (messages.select(parse_body(F.col("value")).alias("v"), nan_fields(F.col("value")).alias("nans"))
             .where(F.col("v").isNotNull() & json_type(F.col("v")).startswith("OBJECT")))
-    total = objs.agg(F.count(F.lit(1)).alias("objects"))
     kinds = F.create_map(*[F.lit(x) for n, t in entity.fields for x in (n, t)])
-    pairs = objs.select("nans", F.expr("inline_outer(variant_explode(v))").alias("pos", "field", "fv"))
+    pairs = objs.select("nans", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "fv"))
     pairs = pairs.where(F.col("field").isNotNull())
     t = json_type(F.col("fv"))
     kind = F.try_element_at(kinds, F.col("field"))
@@ -131,7 +130,8 @@ def field_quality(messages: DataFrame, entity: Entity) -> DataFrame:
     )
     schema_fields = messages.sparkSession.createDataFrame([(n,) for n in entity.field_names], "field string")
     names = schema_fields.join(per_field.select("field"), "field", "full_outer")
-    out = (names.join(per_field, "field", "left").crossJoin(F.broadcast(total))
+    objects = objs.count()
+    out = (names.join(per_field, "field", "left").withColumn("objects", F.lit(objects))
            .select(F.lit(entity.topic).alias("topic"), "field",
                    F.col("field").isin(entity.field_names).alias("in_schema"),
                    F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
