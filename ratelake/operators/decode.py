@@ -80,18 +80,27 @@ def classify(messages: DataFrame, entity: Entity) -> DataFrame:
             .withColumn("_reason", reject_reason(F.col("value"), F.col("_v"), entity.key)))
 
 
-def decode_messages(messages: DataFrame, entity: Entity, keep: tuple[str, ...] = ("msg_id", "ts")) -> DataFrame:
-    """Usable messages as typed source records, with the columns in ``keep`` first."""
-    c = classify(messages, entity).where(F.col("_reason").isNull())
+def usable_records(classified: DataFrame, entity: Entity, keep: tuple[str, ...] = ("msg_id", "ts")) -> DataFrame:
+    """Typed source records from the usable rows of a ``classify`` result."""
+    c = classified.where(F.col("_reason").isNull())
     fields = [typed_field(F.col("_v"), n, t).alias(n) for n, t in entity.fields]
     return c.select(*keep, *fields)
 
 
+def rejected_records(classified: DataFrame, entity: Entity) -> DataFrame:
+    """Quarantine rows (topic, msg_id, reason, value) from a ``classify`` result."""
+    return (classified.where(F.col("_reason").isNotNull())
+            .select(F.lit(entity.topic).alias("topic"), "msg_id", F.col("_reason").alias("reason"), "value"))
+
+
+def decode_messages(messages: DataFrame, entity: Entity, keep: tuple[str, ...] = ("msg_id", "ts")) -> DataFrame:
+    """Usable messages as typed source records, with the columns in ``keep`` first."""
+    return usable_records(classify(messages, entity), entity, keep)
+
+
 def message_rejects(messages: DataFrame, entity: Entity) -> DataFrame:
     """Unusable messages with their reason and original text."""
-    return (classify(messages, entity).where(F.col("_reason").isNotNull())
-            .select(F.lit(entity.topic).alias("topic"), "msg_id",
-                    F.col("_reason").alias("reason"), "value"))
+    return rejected_records(classify(messages, entity), entity)
 
 
 def decode_with_rejects(messages: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:

@@ -23,12 +23,17 @@ from ratelake.session import list_dirs
 
 @dataclass(frozen=True)
 class KeyedStore:
-    """A keyed table at ``path``: rows with ``key``, ordered by ``order`` and holding ``columns``."""
+    """A keyed table at ``path``: rows with ``key``, ordered by ``order`` and holding ``columns``.
+
+    With ``accepted`` set, partitions may also hold rows that were gated out; only rows whose
+    ``accepted`` column is true count towards the current state.
+    """
 
     path: str
     key: str
     order: str
     columns: tuple[str, ...]
+    accepted: str | None = None
 
     def _partition(self, batch_id: int | str) -> str:
         return f"{self.path}/_batch_id={batch_id}"
@@ -39,26 +44,36 @@ class KeyedStore:
                              self.key, self.order)
         rows.write.mode("overwrite").parquet(self._partition(batch_id))
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Rewrite every partition named by the ``_batch_id`` column of ``rows``, and only those.
+
+        Each rewritten partition must receive at least one row (an empty frame leaves it alone).
+        """
+        (rows.repartition("_batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_batch_id").parquet(self.path))
+
     def history(self, spark: SparkSession) -> DataFrame | None:
         """Every stored row version, or None before the first write."""
         if not list_dirs(spark, self.path):
             return None
         return spark.read.option("basePath", self.path).parquet(self.path) \
-            .withColumn("_batch_id", F.col("_batch_id").cast("string"))
+            .withColumn("_batch_id", F.col("_batch_id").cast("bigint"))
 
     def current(self, spark: SparkSession, with_order: bool = False) -> DataFrame:
         """The current row of every key (unordered)."""
         hist = self.history(spark)
         if hist is None:
             raise FileNotFoundError(f"store {self.path} has no batches yet")
+        if self.accepted:
+            hist = hist.where(F.col(self.accepted)).drop(self.accepted)
         latest = latest_by_key(hist.drop("_batch_id"), self.key, self.order)
         cols = [*self.columns, self.order] if with_order else list(self.columns)
         return latest.select(*cols)
 
-    def compact(self, spark: SparkSession, base_id: str) -> None:
-        """Fold all partitions into ``_batch_id={base_id}`` and keep only that one."""
-        snapshot = self.current(spark, with_order=True)
-        target = f"{self.path}-compact-{base_id}"
-        snapshot.write.mode("overwrite").parquet(f"{target}/_batch_id={base_id}")
-        raise_if_missing = spark.read.parquet(f"{target}/_batch_id={base_id}")
-        raise_if_missing.limit(1).collect()
+    def compact(self, spark: SparkSession, new_path: str, base_id: int = 0) -> "KeyedStore":
+        """Write the current state as the single partition of a new store at ``new_path``.
+
+        Later batches go to the new store, so reads scan one row per key plus recent batches.
+        """
+        self.current(spark, with_order=True).write.mode("overwrite").parquet(f"{new_path}/_batch_id={base_id}")
+        return KeyedStore(new_path, self.key, self.order, self.columns)
