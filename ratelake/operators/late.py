@@ -18,8 +18,12 @@ MIN_BUCKETS = 64
 
 
 def prior_max(df: DataFrame, order: str, value: str, by: Sequence[str] = (), out: str = "max_seen",
-              rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``out``: the greatest ``value`` among rows of the same ``by`` group with smaller ``order``."""
+              rows_per_bucket: int = ROWS_PER_BUCKET, initial: str | None = None) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows of the same ``by`` group with smaller ``order``.
+
+    ``initial`` names a column holding the greatest value seen before any row of ``df`` (for a
+    stream, the maximum of earlier micro-batches); it takes part in every row's maximum.
+    """
     by = list(by)
     keys = by or ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
@@ -35,14 +39,14 @@ def prior_max(df: DataFrame, order: str, value: str, by: Sequence[str] = (), out
     within = F.max(value).over(Window.partitionBy(*keys, "_b").orderBy(order)
                                .rowsBetween(Window.unboundedPreceding, -1))
     t = t.withColumn("_within", within).join(F.broadcast(before), [*keys, "_b"], "left")
-    t = t.withColumn(out, F.greatest("_within", "_before"))
+    t = t.withColumn(out, F.greatest("_within", "_before", *([initial] if initial else [])))
     return t.drop("_lo", "_w", "_b", "_within", "_before", *([] if by else ["_all"]))
 
 
 def flag_late(df: DataFrame, order: str = "msg_id", ts: str = "ts", by: Sequence[str] = (),
-              tolerance: str = "1 hour") -> DataFrame:
+              tolerance: str = "1 hour", initial: str | None = None) -> DataFrame:
     """Add ``max_seen_ts`` and ``is_late``: ts more than ``tolerance`` behind the greatest earlier ts."""
-    t = prior_max(df, order, ts, by, out="max_seen_ts")
+    t = prior_max(df, order, ts, by, out="max_seen_ts", initial=initial)
     late = F.coalesce(F.col(ts) < F.col("max_seen_ts") - F.expr(f"INTERVAL {tolerance}"), F.lit(False))
     return t.withColumn("is_late", late)
 
