@@ -60,14 +60,23 @@ def review_velocity(spark: SparkSession, source: TopicSource, layout: ViewLayout
     return newest_rows(spark, layout.updates, ["business_id", "window_start"])
 
 
-def daily_active_reviewers(spark: SparkSession, source: TopicSource, layout: ViewLayout, rsd: float = 0.01) -> DataFrame:
-    """Messages and an estimate of distinct reviewers per UTC day of the review stream."""
-    d = decode_messages(stream_subscribe(spark, source), REVIEW).where(F.col("user_id").isNotNull())
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
-    agg = d.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("messages"),
-                                          F.approx_count_distinct("user_id", rsd).cast("double").alias("reviewers"))
-    run_aggregation(agg, layout.checkpoint, _epoch_writer(layout.updates))
-    return newest_rows(spark, layout.updates, ["day"])
+def daily_active_reviewers(spark: SparkSession, source: TopicSource, layout: ViewLayout, lg_k: int = 14) -> DataFrame:
+    """Messages and an estimate of distinct reviewers per UTC day of the review stream.
+
+    Each micro-batch adds a count and an HLL sketch per day; the view merges the sketches of all
+    batches, so a restart or a late message only adds another mergeable partial.
+    """
+    def process(batch: DataFrame, epoch: int) -> None:
+        d = decode_messages(batch, REVIEW).where(F.col("user_id").isNotNull())
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+        d.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("messages"),
+                                        F.hll_sketch_agg("user_id", lg_k).alias("sketch")) \
+            .write.mode("overwrite").parquet(f"{layout.partials}/_batch_id={epoch}")
+
+    micro_batch(stream_subscribe(spark, source), process, layout.checkpoint)
+    parts = spark.read.option("basePath", layout.partials).parquet(layout.partials)
+    return parts.groupBy("day").agg(F.sum("messages").cast("bigint").alias("messages"),
+                                    F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("reviewers"))
 
 
 def resend_dedup(spark: SparkSession, source: TopicSource, layout: ViewLayout) -> DataFrame:
