@@ -56,7 +56,7 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 1
     return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
-def label_propagation(nodes: DataFrame, pairs: DataFrame, rounds: int = 10, checkpoint_every: int = 1) -> DataFrame:
+def label_propagation(nodes: DataFrame, pairs: DataFrame, rounds: int = 10, checkpoint_every: int = 2) -> DataFrame:
     """``(node, label)`` after synchronous rounds of majority label propagation.
 
     Each node with neighbours takes the label most of them hold, ties to the least label.
@@ -74,19 +74,28 @@ def label_propagation(nodes: DataFrame, pairs: DataFrame, rounds: int = 10, chec
     return labels
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """``(node, rank)`` after power iterations; dangling rank is spread evenly, ranks sum to 1."""
+def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85,
+             checkpoint_every: int = 5) -> DataFrame:
+    """``(node, rank)`` after power iterations; dangling rank is spread evenly, ranks sum to 1.
+
+    Each iteration's ranks are cached for the next; every ``checkpoint_every`` iterations they are
+    checkpointed, which bounds both lineage and the work a lost executor repeats.
+    """
     n = nodes.count()
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
     links = edges.join(out_deg.withColumnRenamed("node", "src"), "src").select("src", "dst", "deg").checkpoint()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).join(out_deg, "node", "left").checkpoint()
-    for _ in range(iterations):
+    previous = None
+    for i in range(iterations):
         dangling = ranks.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("rank") / F.col("deg")).alias("c"))
-        ranks = ranks.drop("rank").join(contrib, "node", "left").select(
-            "node", "deg", ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank")
-        ).checkpoint()
+        nxt = ranks.drop("rank").join(contrib, "node", "left").select(
+            "node", "deg", ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))
+        nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.persist()
+        if previous is not None:
+            previous.unpersist()
+        previous, ranks = nxt, nxt
     return ranks.select("node", "rank")
 
 

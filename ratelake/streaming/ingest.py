@@ -24,6 +24,7 @@ from ratelake.sources.topics import TopicSource, stream_subscribe
 from ratelake.streaming.runner import micro_batch
 
 USER_BATCH_SIZE = 2000
+BATCHES_PER_FOLDER = 1024
 
 
 @dataclass(frozen=True)
@@ -100,31 +101,36 @@ def ingest_review(spark: SparkSession, source: TopicSource, layout: IngestLayout
 
 
 def ingest_user(spark: SparkSession, source: TopicSource, layout: IngestLayout, batch_size: int = USER_BATCH_SIZE,
-                policy: str = "skip_batch", trigger: dict | None = None) -> KeyedStore:
+                policy: str = "skip_batch", trigger: dict | None = None,
+                batches_per_folder: int = BATCHES_PER_FOLDER) -> KeyedStore:
     """Keep the latest accepted version of every user, behind the duplicate gate.
 
     The gate judges logical batches of ``batch_size`` message ids. A logical batch may span two
-    micro-batches, so usable messages are staged by logical batch, and every logical batch a
-    micro-batch touches is re-judged over all of its staged messages and rewritten whole.
-    Rows of a skipped batch stay in the store's partitions marked as not accepted; they form the
-    rejects table of the gate.
+    micro-batches, so usable messages are staged, and every folder of ``batches_per_folder``
+    logical batches that a micro-batch touches is re-judged over all of its staged messages and
+    rewritten whole. Rows of a skipped batch stay in the store marked as not accepted; they form
+    the rejects table of the gate.
     """
     store = user_store(layout)
 
     def process(batch: DataFrame, epoch: int) -> None:
         c = classify(batch, USER).persist()
         _quarantine(c, USER, layout, epoch)
-        d = usable_records(c, USER).withColumn("_batch_id", F.floor(F.col("msg_id") / batch_size).cast("bigint"))
-        d.write.mode("overwrite").partitionBy("_batch_id").parquet(f"{layout.staging}/_epoch={epoch}")
+        d = (usable_records(c, USER).withColumn("batch_id", F.floor(F.col("msg_id") / batch_size).cast("bigint"))
+             .withColumn("_folder", F.floor(F.col("batch_id") / batches_per_folder).cast("bigint")))
+        d.repartition("_folder").write.mode("overwrite").partitionBy("_folder") \
+            .parquet(f"{layout.staging}/_epoch={epoch}")
         c.unpersist()
         staged = spark.read.option("basePath", layout.staging).parquet(layout.staging) \
-            .withColumn("_batch_id", F.col("_batch_id").cast("bigint"))
-        touched = d.select("_batch_id").distinct()
-        group = (staged.join(touched, "_batch_id", "left_semi").drop("_epoch")
+            .withColumn("_folder", F.col("_folder").cast("bigint"))
+        touched = d.select("_folder").distinct()
+        group = (staged.join(touched, "_folder", "left_semi").drop("_epoch")
                  .dropDuplicates(["msg_id"]))
-        ok, bad = duplicate_gate(group, "user_id", "_batch_id", policy)
+        ok, bad = duplicate_gate(group, "user_id", "batch_id", policy)
         judged = ok.withColumn("_accepted", F.lit(True)).unionByName(bad.withColumn("_accepted", F.lit(False)))
-        store.replace_partitions(shape_user(judged).select("_batch_id", "_accepted", "msg_id", "ts", *USER_STORE_COLUMNS))
+        rows = shape_user(judged).select(F.col("_folder").alias("_batch_id"), "batch_id", "_accepted", "msg_id", "ts",
+                                         *USER_STORE_COLUMNS)
+        store.replace_partitions(rows)
 
     micro_batch(stream_subscribe(spark, source), process, layout.checkpoint, trigger)
     return store

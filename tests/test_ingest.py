@@ -9,6 +9,7 @@ from ratelake.operators.dedup import duplicate_gate, latest_by_key
 from ratelake.plans import ingest, messages
 from ratelake.plans.curate import (BUSINESS_STORE_COLUMNS, REVIEW_STORE_COLUMNS, USER_STORE_COLUMNS,
                                    business_pipeline, shape_user)
+from ratelake.session import list_dirs
 from ratelake.sources.topics import TopicSource
 from ratelake.streaming.ingest import IngestLayout, ingest_business, ingest_review, ingest_user, read_rejects
 from tests.frames import assert_same, rows_of_spark
@@ -64,7 +65,7 @@ def test_batch_boundaries_restart_and_replay(spark, sf001, entity):
     whole = {BUSINESS: ingest.business_stream_ingest, REVIEW: ingest.review_stream_ingest,
              USER: ingest.user_stream_ingest}[entity](spark, sf001)
     assert_same(first, rows_of_spark(whole))
-    assert len({r for r in store.history(spark).select("_batch_id").distinct().collect()}) > 1
+    assert len(list_dirs(spark, layout.rejects)) == 4
     # A restart with no new input adds nothing.
     run(spark, source, layout)
     assert_same(rows_of_spark(store.current(spark)), first)
