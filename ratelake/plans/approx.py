@@ -28,7 +28,7 @@ def distinct_estimate(c: str, lg_k: int = HLL_LG_K) -> F.Column:
 
 def approx_business_reviewers(spark: SparkSession, root: str) -> DataFrame:
     """Per business: its exact review count and an estimate of its distinct reviewers."""
-    reviews = current_lines(spark, root, REVIEW)
+    reviews = current_lines(spark, root, REVIEW, "business_id", "user_id")
     return reviews.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         distinct_estimate("user_id").alias("reviewers"))
@@ -40,7 +40,7 @@ def approx_heavy_businesses(spark: SparkSession, root: str, share: float = HEAVY
     Counts are combined map-side per business, so the result is exact at the cost of one
     aggregate; the threshold sits between the 0.5% and 1% bounds the report promises.
     """
-    reviews = current_lines(spark, root, REVIEW)
+    reviews = current_lines(spark, root, REVIEW, "business_id")
     per = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"))
     total = per.agg(F.sum("reviews")).first()[0] or 0
     heavy = per.where(F.col("reviews") >= F.lit(share * total))
@@ -49,8 +49,8 @@ def approx_heavy_businesses(spark: SparkSession, root: str, share: float = HEAVY
 
 
 def _reviews_with_state(spark: SparkSession, root: str) -> DataFrame:
-    reviews = current_lines(spark, root, REVIEW)
-    businesses = current_lines(spark, root, BUSINESS).select("business_id", report_state("state").alias("state"))
+    reviews = current_lines(spark, root, REVIEW, "business_id", "useful")
+    businesses = current_lines(spark, root, BUSINESS, "state").select("business_id", report_state("state").alias("state"))
     return reviews.join(businesses, "business_id")
 
 

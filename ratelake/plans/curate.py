@@ -66,9 +66,16 @@ def source_lines(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     return read_table(spark, root, entity.source_table)
 
 
-def current_lines(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
-    """The latest source line per key (greatest ``line_no``)."""
-    return latest_by_key(source_lines(spark, root, entity), entity.key, "line_no")
+def current_lines(spark: SparkSession, root: str, entity: Entity, *columns: str) -> DataFrame:
+    """The latest source line per key (greatest ``line_no``).
+
+    With ``columns``, only the key, ``line_no`` and those columns are read and carried, so the scan
+    prunes every other column.
+    """
+    lines = source_lines(spark, root, entity)
+    if columns:
+        lines = lines.select(entity.key, "line_no", *[c for c in columns if c not in (entity.key, "line_no")])
+    return latest_by_key(lines, entity.key, "line_no")
 
 
 def daily_clean(df: DataFrame, entity: Entity) -> DataFrame:

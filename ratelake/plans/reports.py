@@ -33,21 +33,22 @@ def report_state(c: str = "state") -> F.Column:
     return map_state(clean_text(c))
 
 
-def _business_facts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    reviews = current_lines(spark, root, REVIEW)
-    businesses = current_lines(spark, root, BUSINESS)
+def _business_facts(spark: SparkSession, root: str, review_cols: tuple[str, ...],
+                    business_cols: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    reviews = current_lines(spark, root, REVIEW, *review_cols)
+    businesses = current_lines(spark, root, BUSINESS, *business_cols)
     return reviews, businesses
 
 
-def _reviewed_businesses(spark: SparkSession, root: str) -> DataFrame:
-    reviews, businesses = _business_facts(spark, root)
+def _reviewed_businesses(spark: SparkSession, root: str, *business_cols: str) -> DataFrame:
+    reviews, businesses = _business_facts(spark, root, ("business_id", "stars"), business_cols)
     per_business = _review_stats(reviews, "business_id")
     return businesses.join(per_business, "business_id", "inner")
 
 
 def performance_by(spark: SparkSession, root: str, by: list[str]) -> DataFrame:
     """Per group of businesses: reviewed businesses, reviews, mean review stars and dense rank."""
-    joined = _reviewed_businesses(spark, root)
+    joined = _reviewed_businesses(spark, root, *by)
     cols = {"state": report_state("state"), "city": clean_text("city")}
     grouped = joined.select(*[cols[b].alias(b) for b in by], "_n", "_ssum", "_scnt").groupBy(*by).agg(
         F.count(F.lit(1)).alias("businesses"), F.sum("_n").alias("reviews"),
@@ -68,7 +69,7 @@ def city_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def business_performance(spark: SparkSession, root: str) -> DataFrame:
     """Every reviewed business ranked by the mean stars of its reviews."""
-    joined = _reviewed_businesses(spark, root)
+    joined = _reviewed_businesses(spark, root, "name", "state")
     out = joined.select("business_id", "name", report_state("state").alias("state"),
                         F.col("_n").alias("reviews"), _avg().alias("avg_stars"))
     return dense_rank_desc(out, "avg_stars")
@@ -76,7 +77,7 @@ def business_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per business: positive (4-5), neutral (3) and negative (1-2) reviews, with shares."""
-    reviews = current_lines(spark, root, REVIEW)
+    reviews = current_lines(spark, root, REVIEW, "business_id", "stars")
     s = F.col("stars")
     agg = reviews.groupBy("business_id").agg(
         F.count_if(s.isin(4, 5)).alias("positive"), F.count_if(s == 3).alias("neutral"),
@@ -89,7 +90,7 @@ def customer_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def business_daily_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Per business and day: reviews, mean stars and vote totals."""
-    reviews = current_lines(spark, root, REVIEW)
+    reviews = current_lines(spark, root, REVIEW, "business_id", "stars", "date", "useful", "funny", "cool")
     dated = reviews.withColumn("day", F.to_date(parse_timestamp_ntz("date"))).where(F.col("day").isNotNull())
     return dated.groupBy("business_id", "day").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars"),
@@ -104,17 +105,17 @@ def category_pairs(businesses: DataFrame) -> DataFrame:
 
 def business_category_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every current business with each of its categories and their positions."""
-    return category_pairs(current_lines(spark, root, BUSINESS))
+    return category_pairs(current_lines(spark, root, BUSINESS, "categories"))
 
 
 def _distinct_categories(spark: SparkSession, root: str) -> DataFrame:
-    pairs = category_pairs(current_lines(spark, root, BUSINESS))
+    pairs = category_pairs(current_lines(spark, root, BUSINESS, "categories"))
     return pairs.where(F.col("category") != "").select("business_id", "category").distinct()
 
 
 def category_monthly_trends(spark: SparkSession, root: str) -> DataFrame:
     """Per category and month: reviews and mean stars, with the change since the previous month."""
-    reviews = current_lines(spark, root, REVIEW)
+    reviews = current_lines(spark, root, REVIEW, "business_id", "stars", "date")
     dated = reviews.withColumn("month", F.trunc(F.to_date(parse_timestamp_ntz("date")), "month")) \
         .where(F.col("month").isNotNull())
     per_bm = _review_stats(dated, "business_id", "month")
@@ -130,7 +131,7 @@ def category_monthly_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def top_businesses_per_state(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most-reviewed businesses of each state (ties by business id)."""
-    joined = _reviewed_businesses(spark, root).select(
+    joined = _reviewed_businesses(spark, root, "state", "name").select(
         report_state("state").alias("state"), "business_id", "name", F.col("_n").alias("reviews"))
     w = Window.partitionBy("state").orderBy(F.col("reviews").desc(), F.col("business_id"))
     ranked = joined.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
@@ -139,7 +140,8 @@ def top_businesses_per_state(spark: SparkSession, root: str, k: int = 10) -> Dat
 
 def user_review_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per reviewer: reviews, mean stars given, first and last review time, useful votes."""
-    reviews = current_lines(spark, root, REVIEW).withColumn("_t", parse_timestamp_ntz("date"))
+    reviews = current_lines(spark, root, REVIEW, "user_id", "stars", "date", "useful") \
+        .withColumn("_t", parse_timestamp_ntz("date"))
     return reviews.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars"),
         F.min("_t").alias("first_review"), F.max("_t").alias("last_review"),
@@ -148,7 +150,7 @@ def user_review_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def open_closed_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Open against closed businesses: counts, reviews and ratings."""
-    reviews, businesses = _business_facts(spark, root)
+    reviews, businesses = _business_facts(spark, root, ("business_id", "stars"), ("is_open", "stars"))
     per_business = _review_stats(reviews, "business_id")
     joined = businesses.join(per_business, "business_id", "left")
     return joined.groupBy("is_open").agg(
@@ -160,7 +162,7 @@ def open_closed_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def business_review_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each business's claimed review count against its current reviews."""
-    reviews, businesses = _business_facts(spark, root)
+    reviews, businesses = _business_facts(spark, root, ("business_id",), ("review_count",))
     actual = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("actual"))
     j = businesses.join(actual, "business_id", "left")
     a = F.coalesce("actual", F.lit(0)).cast("bigint")
@@ -170,8 +172,8 @@ def business_review_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def user_review_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each user's claimed review count against the current reviews they wrote."""
-    users = current_lines(spark, root, USER)
-    reviews = current_lines(spark, root, REVIEW)
+    users = current_lines(spark, root, USER, "review_count")
+    reviews = current_lines(spark, root, REVIEW, "user_id")
     actual = reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("actual"))
     j = users.join(actual, "user_id", "left")
     a = F.coalesce("actual", F.lit(0)).cast("bigint")
@@ -181,7 +183,7 @@ def user_review_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def state_yearly_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Per state and year: reviews, reviewed businesses and mean stars."""
-    reviews, businesses = _business_facts(spark, root)
+    reviews, businesses = _business_facts(spark, root, ("business_id", "stars", "date"), ("state",))
     dated = reviews.withColumn("year", F.year(parse_timestamp_ntz("date"))).where(F.col("year").isNotNull())
     per_by = _review_stats(dated, "business_id", "year")
     j = per_by.join(businesses.select("business_id", report_state("state").alias("state")), "business_id")
@@ -206,7 +208,7 @@ def category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def business_rating_gap(spark: SparkSession, root: str) -> DataFrame:
     """Each reviewed business's listed stars against the mean stars of its reviews."""
-    j = _reviewed_businesses(spark, root)
+    j = _reviewed_businesses(spark, root, "stars")
     listed = nan_to_null("stars")
     avg = _avg()
     return j.select("business_id", listed.alias("listed_stars"), F.col("_n").alias("reviews"),
@@ -225,7 +227,7 @@ def category_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def city_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """City texts within a state that fold to the same form."""
-    b = current_lines(spark, root, BUSINESS).where(F.col("city").isNotNull())
+    b = current_lines(spark, root, BUSINESS, "state", "city").where(F.col("city").isNotNull())
     per_text = b.groupBy(map_state(trim_space("state")).alias("state"), F.col("city")).agg(
         F.count(F.lit(1)).alias("businesses"))
     folded = per_text.withColumn("folded", fold_text("city"))
@@ -236,7 +238,7 @@ def city_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def dangling_review_references(spark: SparkSession, root: str) -> DataFrame:
     """Current reviews naming a business or a user that has no source line."""
-    reviews = current_lines(spark, root, REVIEW)
+    reviews = current_lines(spark, root, REVIEW, "business_id", "user_id")
     b_ids = source_lines(spark, root, BUSINESS).select("business_id").distinct().withColumn("_b", F.lit(True))
     u_ids = source_lines(spark, root, USER).select("user_id").distinct().withColumn("_u", F.lit(True))
     j = reviews.select("review_id", "business_id", "user_id").join(b_ids, "business_id", "left") \
@@ -273,8 +275,9 @@ def state_names(spark: SparkSession, root: str) -> DataFrame:
 
 def review_star_join(spark: SparkSession, root: str) -> DataFrame:
     """Each current review with its business and user attributes; unmatched reviews stay."""
-    reviews, businesses = _business_facts(spark, root)
-    users = current_lines(spark, root, USER)
+    reviews, businesses = _business_facts(spark, root, tuple(REVIEW.field_names),
+                                          ("name", "city", "state", "stars", "is_open"))
+    users = current_lines(spark, root, USER, "name", "review_count", "fans", "average_stars")
     b = businesses.select("business_id", F.col("name").alias("business_name"),
                           clean_text("city").alias("business_city"),
                           map_state(trim_space("state")).alias("business_state"),

@@ -64,6 +64,6 @@ def late_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def review_stream_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Each streamed review with its business's current city and state from the source file."""
-    b = current_lines(spark, root, BUSINESS).select(
+    b = current_lines(spark, root, BUSINESS, "city", "state").select(
         "business_id", clean_text("city").alias("city"), map_state(trim_space("state")).alias("state"))
     return views.enrich_reviews(spark, _review_source(root), b, ViewLayout(run_folder(spark, "enrichment")))
