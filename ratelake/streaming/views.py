@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.entities import REVIEW
 from ratelake.operators.decode import classify, decode_messages
 from ratelake.operators.dedup import latest_by_key
 from ratelake.operators.late import flag_late
+from ratelake.operators.sessions import sessionize
 from ratelake.sources.store import KeyedStore
 from ratelake.sources.topics import TopicSource, stream_subscribe
 from ratelake.streaming.runner import micro_batch, run_aggregation
@@ -80,12 +81,17 @@ def daily_active_reviewers(spark: SparkSession, source: TopicSource, layout: Vie
 
 
 def resend_dedup(spark: SparkSession, source: TopicSource, layout: ViewLayout) -> DataFrame:
-    """The first copy (lowest msg_id) of every distinct message body, with its number of copies."""
+    """The first copy (lowest msg_id) of every distinct message body, with its number of copies.
+
+    Bodies are grouped by their SHA-256 digest, so the state store and shuffles key on 32 bytes
+    rather than on the whole text.
+    """
     s = stream_subscribe(spark, source).where(F.col("value").isNotNull())
-    agg = s.groupBy("value").agg(F.min("msg_id").alias("msg_id"), F.min_by("ts", "msg_id").alias("ts"),
-                                 F.count(F.lit(1)).alias("copies"))
+    agg = s.groupBy(F.sha2("value", 256).alias("_body")).agg(
+        F.min("msg_id").alias("msg_id"), F.min_by("ts", "msg_id").alias("ts"),
+        F.min_by("value", "msg_id").alias("value"), F.count(F.lit(1)).alias("copies"))
     run_aggregation(agg, layout.checkpoint, _epoch_writer(layout.updates))
-    return newest_rows(spark, layout.updates, ["value"]).select("msg_id", "ts", "value", "copies")
+    return newest_rows(spark, layout.updates, ["_body"]).select("msg_id", "ts", "value", "copies")
 
 
 def enrich_reviews(spark: SparkSession, source: TopicSource, businesses: DataFrame, layout: ViewLayout) -> DataFrame:
@@ -160,12 +166,12 @@ def hourly_arrivals(spark: SparkSession, source: TopicSource, layout: ViewLayout
 
 def sessions_of(messages: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Activity sessions per user: runs of messages each within ``gap`` of the previous one."""
-    w = Window.partitionBy("user_id").orderBy("ts", "msg_id")
-    starts = F.coalesce(F.col("ts") > F.lag("ts").over(w) + F.expr(f"INTERVAL {gap}"), F.lit(True))
-    t = messages.withColumn("_sid", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return t.groupBy("user_id", "_sid").agg(
-        F.min("ts").alias("session_start"), (F.max("ts") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("review_id").alias("reviews")).drop("_sid")
+    t = sessionize(messages, "user_id", "ts", gap)
+    per_review = t.groupBy("user_id", "session_start", "review_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last"))
+    return per_review.groupBy("user_id", "session_start").agg(
+        (F.max("_last") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
+        F.sum("_n").cast("bigint").alias("messages"), F.count("review_id").alias("reviews"))
 
 
 def review_sessions(spark: SparkSession, source: TopicSource, layout: ViewLayout) -> DataFrame:
@@ -196,7 +202,8 @@ def live_rating(spark: SparkSession, source: TopicSource, layout: ViewLayout) ->
     """Per business: reviews, mean stars and last message id over the latest review versions.
 
     Review versions live in a keyed store. Each micro-batch upserts its reviews, then recomputes
-    the rows of the businesses it touched, both those gaining a version and those losing one.
+    the rows of the businesses it touched, both those gaining a version and those losing one. Only
+    versions of reviews that ever named a touched business are shuffled to find their latest.
     """
     store = KeyedStore(layout.reviews, "review_id", "msg_id", ("review_id", "business_id", "stars"))
 
@@ -207,9 +214,12 @@ def live_rating(spark: SparkSession, source: TopicSource, layout: ViewLayout) ->
         if hist is not None:
             old = hist.join(d.select("review_id").distinct(), "review_id", "left_semi").select("business_id")
             touched = touched.unionByName(old)
+        touched = touched.distinct()
         store.upsert(d, epoch)
-        current = store.current(spark, with_order=True)
-        mine = current.join(touched.distinct(), "business_id", "left_semi")
+        hist = store.history(spark).drop("_batch_id")
+        candidates = hist.join(touched, "business_id", "left_semi").select("review_id").distinct()
+        latest = latest_by_key(hist.join(candidates, "review_id", "left_semi"), "review_id", "msg_id")
+        mine = latest.join(touched, "business_id", "left_semi")
         mine.groupBy("business_id").agg(
             F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars"),
             F.max("msg_id").alias("last_msg_id")).write.mode("overwrite").parquet(f"{layout.ratings}/_batch_id={epoch}")

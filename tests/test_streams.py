@@ -152,3 +152,35 @@ def test_enrichment(spark, sf001, decoded):
                    state(b[r[4]].state) if r[4] in b else None) for r in decoded)
     got = sorted(tuple(r) for r in streams.review_stream_enrichment(spark, sf001).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("view,whole", [
+    ("live_rating", "business_live_rating"), ("review_sessions", "user_review_sessions"),
+    ("hourly_arrivals", "review_hourly_arrivals"), ("resend_dedup", "review_resend_dedup"),
+    ("review_velocity", "business_review_velocity"), ("daily_active_reviewers", "approx_daily_active_reviewers"),
+])
+def test_views_do_not_depend_on_batches(spark, sf001, view, whole):
+    import tempfile
+
+    from ratelake.streaming import views
+    from ratelake.streaming.views import ViewLayout
+    from tests.test_ingest import _split_topic
+    source = _split_topic(spark, sf001, REVIEW)
+    layout = ViewLayout(tempfile.mkdtemp(prefix="view-", dir="/tmp"))
+    got = rows_of_spark(getattr(views, view)(spark, source, layout))
+    want = rows_of_spark(getattr(streams, whole)(spark, sf001))
+    assert_same(got, want)
+    # Running again over the same checkpoint adds nothing.
+    assert_same(rows_of_spark(getattr(views, view)(spark, source, layout)), want)
+
+
+def test_late_stream_across_batches(spark, sf001):
+    import tempfile
+
+    from ratelake.streaming import views
+    from ratelake.streaming.views import ViewLayout
+    from tests.test_ingest import _split_topic
+    source = _split_topic(spark, sf001, REVIEW)
+    got = sorted(r.msg_id for r in views.late_stream(spark, source, ViewLayout(tempfile.mkdtemp(dir="/tmp"))).collect())
+    want = sorted(r.msg_id for r in streams.late_messages(spark, sf001).where("topic = 'reviews'").collect())
+    assert got == want and len(want) > 0
