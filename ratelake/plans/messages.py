@@ -112,6 +112,13 @@ def user_upsert_keep_latest(spark: SparkSession, root: str) -> DataFrame:
         *USER.field_names, F.col("msg_id").alias("last_msg_id"))
 
 
+def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and reject reason: quarantined messages and their id span, for producer fixes."""
+    return all_rejects(spark, root).groupBy("topic", "reason").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("msg_id").alias("first_msg_id"),
+        F.max("msg_id").alias("last_msg_id"))
+
+
 # Reference SQL (DuckDB) for the late-message jobs, over the topics registered as views.
 _ALL_TOPICS = """
 t AS (SELECT 'business' AS topic, * FROM business_topic UNION ALL SELECT 'users', * FROM user_topic

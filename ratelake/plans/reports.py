@@ -293,6 +293,20 @@ def review_star_join(spark: SparkSession, root: str) -> DataFrame:
         "user_name", "user_review_count", "user_fans", "user_average_stars")
 
 
+def category_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Categories ranked by the mean stars of their businesses' reviews, with counts.
+
+    Reviews are aggregated per business first; each business then counts once for each of its
+    distinct non-empty categories.
+    """
+    reviews = current_lines(spark, root, REVIEW, "business_id", "stars")
+    per_business = _review_stats(reviews, "business_id")
+    j = per_business.join(_distinct_categories(spark, root), "business_id")
+    g = j.groupBy("category").agg(F.count(F.lit(1)).alias("businesses"), F.sum("_n").alias("reviews"),
+                                  F.sum("_ssum").alias("_ssum"), F.sum("_scnt").alias("_scnt"))
+    return dense_rank_desc(g.select("category", "businesses", "reviews", _avg().alias("avg_stars")), "avg_stars")
+
+
 # Reference SQL (DuckDB) for the reports above, over the source tables registered as views.
 _ST = sql_map_state(sql_clean("b.state"))
 
@@ -449,3 +463,10 @@ SELECT r.review_id, r.user_id, r.business_id, r.stars, {sql_ts('r.date')} AS rev
        u.fans AS user_fans, {sql_nan('u.average_stars')} AS user_average_stars
 FROM cur_review r LEFT JOIN cur_business b USING (business_id) LEFT JOIN cur_user u ON r.user_id = u.user_id
 """
+
+CATEGORY_PERFORMANCE_SQL = f"""
+WITH {CURRENT}, {_CATS},
+g AS (SELECT c.category, count(DISTINCT r.business_id) AS businesses, count(*) AS reviews, avg(r.stars) AS avg_stars
+      FROM cur_review r JOIN cats c USING (business_id) GROUP BY 1)
+SELECT *, CAST(dense_rank() OVER (ORDER BY avg_stars DESC NULLS LAST) AS INT) AS rank FROM g
+"""

@@ -94,3 +94,11 @@ def test_rejected_batches_match_python(spark, sf001):
                   for b, u in batches.items() if len(set(u)) < len(u))
     got = sorted(tuple(r) for r in messages.user_rejected_batches(spark, sf001).collect())
     assert got == want and len(want) > 0
+
+
+def test_reject_reason_summary(spark, sf001):
+    from collections import Counter
+    rows = messages.message_rejects(spark, sf001).collect()
+    want = Counter((r.topic, r.reason) for r in rows)
+    got = {(r.topic, r.reason): r.messages for r in messages.reject_reason_summary(spark, sf001).collect()}
+    assert got == dict(want) and len(want) > 0

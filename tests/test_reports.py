@@ -12,6 +12,7 @@ CASES = [
     (reports, "business_category_pairs"), (reports, "dangling_review_references"), (reports, "state_names"),
     (reports, "review_star_join"), (curate, "business_daily_clean"), (curate, "review_daily_clean"),
     (curate, "user_daily_clean"), (friends, "user_friend_edges"), (friends, "mutual_friendships"),
+    (reports, "category_performance"),
 ]
 
 
