@@ -82,9 +82,11 @@ def parse_timestamp_ntz(c: Column | str) -> Column:
     return F.when(ok, F.try_make_timestamp_ntz(*part[:5], part[5].cast("decimal(16,6)")))
 
 
-def utc_instant(ntz: Column | str) -> Column:
-    """Read a timestamp without time zone as a UTC instant."""
-    return F.to_utc_timestamp(_col(ntz).cast("timestamp"), F.current_timezone())
+def parse_utc_instant(c: Column | str) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` strictly as a UTC wall-clock time into an instant."""
+    c = _col(c)
+    part = [F.regexp_extract(c, _STRICT_TS, i).cast("int") for i in range(1, 7)]
+    return F.when(c.rlike(_STRICT_TS), F.try_make_timestamp(*part[:5], part[5].cast("decimal(16,6)"), F.lit("UTC")))
 
 
 def format_timestamp(c: Column | str, pattern: str = TIMESTAMP_PATTERN) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.entities import BUSINESS, ENTITIES, REVIEW, USER, Entity
-from ratelake.functions import parse_timestamp_ntz, utc_instant
+from ratelake.functions import parse_utc_instant
 from ratelake.operators.decode import decode_messages, field_quality, message_rejects as rejects_of
 from ratelake.operators.dedup import batch_key_counts, duplicate_gate, latest_by_key
 from ratelake.operators.late import delay_seconds, flag_late
@@ -83,7 +83,7 @@ def topic_partition_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def late_review_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Streamed reviews arriving more than a week after they were written."""
-    d = review_topic_decode(spark, root).withColumn("review_date", utc_instant(parse_timestamp_ntz("date")))
+    d = review_topic_decode(spark, root).withColumn("review_date", parse_utc_instant("date"))
     late = d.where(F.col("review_date") < F.col("ts") - F.expr("INTERVAL 7 DAYS"))
     lag_days = F.floor((F.unix_micros("ts") - F.unix_micros("review_date")) / 86_400_000_000).cast("bigint")
     return late.select("msg_id", "review_id", "business_id", "review_date", "ts", lag_days.alias("lag_days"))

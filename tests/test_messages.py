@@ -102,3 +102,22 @@ def test_reject_reason_summary(spark, sf001):
     want = Counter((r.topic, r.reason) for r in rows)
     got = {(r.topic, r.reason): r.messages for r in messages.reject_reason_summary(spark, sf001).collect()}
     assert got == dict(want) and len(want) > 0
+
+
+def test_late_review_arrivals_brute_force(spark, sf001):
+    import datetime as dt
+
+    from ratelake.entities import REVIEW
+    df, rows = _topic_rows(spark, sf001, REVIEW)
+    want = []
+    for r in pyref.decode(rows, REVIEW):
+        msg_id, ts, date = r[0], r[1].astimezone(dt.timezone.utc), r[6]
+        try:
+            d = dt.datetime.strptime(date, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc) if date else None
+        except ValueError:
+            d = None
+        if d is not None and len(date) == 19 and d < ts - dt.timedelta(days=7):
+            want.append((msg_id, r[2], r[4], d, ts, (ts - d) // dt.timedelta(days=1)))
+    got = [(r.msg_id, r.review_id, r.business_id, r.review_date.astimezone(dt.timezone.utc),
+            r.ts.astimezone(dt.timezone.utc), r.lag_days) for r in messages.late_review_arrivals(spark, sf001).collect()]
+    assert sorted(got) == sorted(want) and len(want) > 0
