@@ -3,6 +3,8 @@
 Bodies are parsed once into Spark's VARIANT type, which keeps the JSON type of every value, so a
 field can be checked and converted on its own: a wrong-typed or NaN value becomes null without
 losing the rest of the record. A bare ``NaN`` (outside any string) is accepted and read as null.
+All schema fields are pulled out of the object in one pass (a cast to a struct of VARIANTs, which
+matches names exactly), then each is typed.
 
 A message is usable when its body is one JSON object whose key field is a non-empty string. Every
 other message gets a reject reason: ``null``, ``empty``, ``malformed``, ``not_object`` or ``no_key``.
@@ -39,6 +41,11 @@ def nan_fields(value: Column) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
+def is_object_text(value: Column) -> Column:
+    """Whether JSON text that parses holds an object: its first non-blank character is '{'."""
+    return value.rlike(r"^\s*\{")
+
+
 def json_type(v: Column) -> Column:
     """The JSON type of a VARIANT as Spark names it (STRING, BIGINT, DECIMAL(p,s), OBJECT<..>, VOID)."""
     return F.schema_of_variant(v)
@@ -50,7 +57,11 @@ def field_variant(v: Column, name: str) -> Column:
 
 def typed_field(v: Column, name: str, kind: str) -> Column:
     """The field as ``kind`` (string, int or double), or null when absent, null or wrong-typed."""
-    fv = field_variant(v, name)
+    return typed_value(field_variant(v, name), kind)
+
+
+def typed_value(fv: Column, kind: str) -> Column:
+    """A VARIANT value as ``kind``, or null when it is null or of another JSON type."""
     t = json_type(fv)
     if kind == "string":
         return F.when(t == "STRING", F.try_variant_get(fv, "$", "string"))
@@ -69,7 +80,7 @@ def reject_reason(value: Column, v: Column, key: str) -> Column:
     return (F.when(value.isNull(), F.lit("null"))
             .when(value.rlike(r"^\s*$"), F.lit("empty"))
             .when(v.isNull(), F.lit("malformed"))
-            .when(~json_type(v).startswith("OBJECT"), F.lit("not_object"))
+            .when(~is_object_text(value), F.lit("not_object"))
             .when(~F.coalesce(key_ok, F.lit(False)), F.lit("no_key")))
 
 
@@ -83,7 +94,9 @@ def classify(messages: DataFrame, entity: Entity) -> DataFrame:
 def usable_records(classified: DataFrame, entity: Entity, keep: tuple[str, ...] = ("msg_id", "ts")) -> DataFrame:
     """Typed source records from the usable rows of a ``classify`` result."""
     c = classified.where(F.col("_reason").isNull())
-    fields = [typed_field(F.col("_v"), n, t).alias(n) for n, t in entity.fields]
+    as_struct = "struct<" + ", ".join(f"`{n}`: variant" for n in entity.field_names) + ">"
+    c = c.select(*keep, F.try_variant_get(F.col("_v"), "$", as_struct).alias("_s"))
+    fields = [typed_value(F.col("_s")[n], t).alias(n) for n, t in entity.fields]
     return c.select(*keep, *fields)
 
 
@@ -114,8 +127,8 @@ def field_quality(messages: DataFrame, entity: Entity) -> DataFrame:
     Counts objects holding the name, lacking it, JSON nulls, bare NaNs, widened (5.0) and
     fractional numbers for int fields, and values of the wrong JSON type for schema fields.
     """
-    objs = (messages.select(parse_body(F.col("value")).alias("v"), nan_fields(F.col("value")).alias("nans"))
-            .where(F.col("v").isNotNull() & json_type(F.col("v")).startswith("OBJECT")))
+    objs = (messages.select("value", parse_body(F.col("value")).alias("v"), nan_fields(F.col("value")).alias("nans"))
+            .where(F.col("v").isNotNull() & is_object_text(F.col("value"))))
     kinds = F.create_map(*[F.lit(x) for n, t in entity.fields for x in (n, t)])
     pairs = objs.select("nans", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "fv"))
     pairs = pairs.where(F.col("field").isNotNull())

@@ -3,7 +3,9 @@
 A message is late when its time lies well behind the greatest time among messages appended
 before it. The greatest earlier value is computed per bucket of the sequence: each bucket takes
 the maximum of all earlier buckets (a table with one row per bucket) and a running maximum within
-itself, so no task ever holds more than one bucket.
+itself, so no task ever holds more than one bucket. A group gets one bucket per million rows, so
+a small group is a single bucket and a hot one is spread over many tasks. The per-group and
+per-bucket tables are joined normally; adaptive execution broadcasts them when they are small.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 64
+MIN_BUCKETS = 1
 
 
 def prior_max(df: DataFrame, order: str, value: str, by: Sequence[str] = (), out: str = "max_seen",
@@ -32,13 +34,13 @@ def prior_max(df: DataFrame, order: str, value: str, by: Sequence[str] = (), out
     buckets = F.greatest(F.lit(MIN_BUCKETS), F.ceil(F.col("_rows") / rows_per_bucket))
     bounds = bounds.select(*keys, "_lo", F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / buckets),
                                                     F.lit(1)).alias("_w"))
-    t = base.join(F.broadcast(bounds), keys).withColumn("_b", F.floor((F.col(order) - F.col("_lo")) / F.col("_w")))
+    t = base.join(bounds, keys).withColumn("_b", F.floor((F.col(order) - F.col("_lo")) / F.col("_w")))
     per_bucket = t.groupBy(*keys, "_b").agg(F.max(value).alias("_bm"))
     before = per_bucket.select(*keys, "_b", F.max("_bm").over(
         Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     within = F.max(value).over(Window.partitionBy(*keys, "_b").orderBy(order)
                                .rowsBetween(Window.unboundedPreceding, -1))
-    t = t.withColumn("_within", within).join(F.broadcast(before), [*keys, "_b"], "left")
+    t = t.withColumn("_within", within).join(before, [*keys, "_b"], "left")
     t = t.withColumn(out, F.greatest("_within", "_before", *([initial] if initial else [])))
     return t.drop("_lo", "_w", "_b", "_within", "_before", *([] if by else ["_all"]))
 

@@ -49,6 +49,10 @@ class IngestLayout:
     def staging(self) -> str:
         return f"{self.base}/staging"
 
+    @property
+    def gate_rejects(self) -> str:
+        return f"{self.base}/gate_rejects"
+
 
 def _quarantine(classified: DataFrame, entity: Entity, layout: IngestLayout, batch_id: int) -> None:
     rejected_records(classified, entity).write.mode("overwrite").parquet(f"{layout.rejects}/_batch_id={batch_id}")
@@ -108,8 +112,9 @@ def ingest_user(spark: SparkSession, source: TopicSource, layout: IngestLayout,
     The gate judges logical batches of ``batch_size`` message ids. A logical batch may span two
     micro-batches, so usable messages are staged, and every folder of ``batches_per_folder``
     logical batches that a micro-batch touches is re-judged over all of its staged messages and
-    rewritten whole. Rows of a skipped batch stay in the store marked as not accepted; they form
-    the rejects table of the gate.
+    rewritten whole. Rows of a skipped batch stay in the store marked as not accepted, and are also
+    written to the gate's rejects table. A skipped batch stays skipped as messages are added to it,
+    so rewriting only the folders that hold skipped rows keeps that table exact.
     """
     store = user_store(layout)
 
@@ -131,6 +136,9 @@ def ingest_user(spark: SparkSession, source: TopicSource, layout: IngestLayout,
         rows = shape_user(judged).select(F.col("_folder").alias("_batch_id"), "batch_id", "_accepted", "msg_id", "ts",
                                          *USER_STORE_COLUMNS)
         store.replace_partitions(rows)
+        skipped = rows.where(~F.col("_accepted")).drop("_accepted")
+        (skipped.repartition("_batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_batch_id").parquet(layout.gate_rejects))
 
     micro_batch(stream_subscribe(spark, source), process, layout.checkpoint, trigger)
     return store
@@ -138,5 +146,7 @@ def ingest_user(spark: SparkSession, source: TopicSource, layout: IngestLayout,
 
 def gated_out(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Messages of the user batches the duplicate gate skipped."""
-    hist = user_store(layout).history(spark)
-    return hist.where(~F.col("_accepted")).drop("_accepted")
+    from ratelake.session import list_dirs
+    if not list_dirs(spark, layout.gate_rejects):
+        return spark.createDataFrame([], user_store(layout).history(spark).drop("_accepted").schema)
+    return spark.read.option("basePath", layout.gate_rejects).parquet(layout.gate_rejects)

@@ -184,7 +184,7 @@ def review_sessions(spark: SparkSession, source: TopicSource, layout: ViewLayout
         d = decode_messages(batch, REVIEW).where(F.col("user_id").isNotNull()) \
             .select("msg_id", "ts", "user_id", "review_id") \
             .withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)))
-        d.write.mode("overwrite").partitionBy("_ub").parquet(f"{layout.log}/_batch_id={epoch}")
+        d.repartition("_ub").write.mode("overwrite").partitionBy("_ub").parquet(f"{layout.log}/_batch_id={epoch}")
         touched = d.select("user_id").distinct()
         buckets = [r._ub for r in d.select("_ub").distinct().collect()]
         log = spark.read.option("basePath", layout.log).parquet(layout.log).where(F.col("_ub").isin(buckets))

@@ -102,3 +102,12 @@ def test_later_null_replaces_whole_row(spark):
     store.upsert(spark.createDataFrame([("a", 1, "x")], "k string, seq int, v string"), 0)
     store.upsert(spark.createDataFrame([("a", 2, None)], "k string, seq int, v string"), 1)
     assert store.current(spark).first().v is None
+
+
+def test_user_gate_rejects_table(spark, sf001):
+    from ratelake.streaming.ingest import gated_out
+    layout = IngestLayout(tempfile.mkdtemp(prefix="ingest-", dir="/tmp"))
+    ingest_user(spark, _split_topic(spark, sf001, USER), layout)
+    got = sorted(r.msg_id for r in gated_out(spark, layout).collect())
+    _, bad = messages.user_gate(spark, sf001)
+    assert got == sorted(r.msg_id for r in bad.collect()) and len(got) > 0
