@@ -78,21 +78,27 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
              checkpoint_every: int = 5) -> DataFrame:
     """``(node, rank)`` after power iterations; dangling rank is spread evenly, ranks sum to 1.
 
-    Each iteration's ranks are cached for the next; every ``checkpoint_every`` iterations they are
+    Each iteration's ranks are cached and materialized (by the dangling-mass sum the next iteration
+    needs) before the previous ones are released; every ``checkpoint_every`` iterations they are
     checkpointed, which bounds both lineage and the work a lost executor repeats.
     """
     n = nodes.count()
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
     links = edges.join(out_deg.withColumnRenamed("node", "src"), "src").select("src", "dst", "deg").checkpoint()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).join(out_deg, "node", "left").checkpoint()
+    def dangling_mass(r: DataFrame) -> float:
+        return r.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
+
     previous = None
+    dangling = dangling_mass(ranks)
     for i in range(iterations):
-        dangling = ranks.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("rank") / F.col("deg")).alias("c"))
         nxt = ranks.drop("rank").join(contrib, "node", "left").select(
             "node", "deg", ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))
         nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.persist()
+        if i + 1 < iterations:
+            dangling = dangling_mass(nxt)
         if previous is not None:
             previous.unpersist()
         previous, ranks = nxt, nxt

@@ -37,46 +37,54 @@ def mutual_friendships(spark: SparkSession, root: str) -> DataFrame:
     return fwd.join(back, ["user_a", "user_b"], "inner")
 
 
-def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
+def graph_nodes(spark: SparkSession, root: str, edges: DataFrame | None = None) -> DataFrame:
     """Every user id of the user file and every listed friend id."""
+    edges = friend_edges(spark, root) if edges is None else edges
     ids = source_lines(spark, root, USER).select(F.col("user_id").alias("node"))
-    return ids.unionByName(friend_edges(spark, root).select(F.col("friend_id").alias("node"))).distinct()
+    return ids.unionByName(edges.select(F.col("friend_id").alias("node"))).distinct()
 
 
-def _undirected(spark: SparkSession, root: str) -> DataFrame:
-    e = friend_edges(spark, root).select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
+def friend_graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(nodes, edges) of the friendship graph, each computed once and checkpointed."""
+    shared_root(spark)
+    edges = friend_edges(spark, root).checkpoint()
+    return graph_nodes(spark, root, edges).checkpoint(), edges
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    e = edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
     return graph.undirected(e)
 
 
 def friend_components(spark: SparkSession, root: str) -> DataFrame:
     """Each user's connected component (its least node id) and the component's size."""
-    shared_root(spark)
-    cc = graph.connected_components(graph_nodes(spark, root), _undirected(spark, root))
+    nodes, edges = friend_graph(spark, root)
+    cc = graph.connected_components(nodes, _undirected(edges))
     sizes = cc.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return cc.join(sizes, "component").select(F.col("node").alias("user_id"), "component", "size")
 
 
 def friend_label_communities(spark: SparkSession, root: str, rounds: int = 10) -> DataFrame:
     """Communities after ``rounds`` of label propagation, with their sizes."""
-    shared_root(spark)
-    labels = graph.label_propagation(graph_nodes(spark, root), _undirected(spark, root), rounds)
+    nodes, edges = friend_graph(spark, root)
+    labels = graph.label_propagation(nodes, _undirected(edges), rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("user_id"), "label", "community_size")
 
 
 def friend_pagerank(spark: SparkSession, root: str, iterations: int = 20) -> DataFrame:
     """PageRank of every user in the directed friendship graph."""
-    shared_root(spark)
-    e = friend_edges(spark, root).where(F.col("user_id") != F.col("friend_id")) \
+    nodes, edges = friend_graph(spark, root)
+    e = edges.where(F.col("user_id") != F.col("friend_id")) \
         .select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
-    ranks = graph.pagerank(graph_nodes(spark, root), e, iterations)
+    ranks = graph.pagerank(nodes, e, iterations)
     return ranks.select(F.col("node").alias("user_id"), "rank")
 
 
 def friend_triangles(spark: SparkSession, root: str) -> DataFrame:
     """Each user's number of distinct neighbours and of friendship triangles it belongs to."""
-    shared_root(spark)
-    t = graph.triangle_counts(graph_nodes(spark, root), _undirected(spark, root))
+    nodes, edges = friend_graph(spark, root)
+    t = graph.triangle_counts(nodes, _undirected(edges))
     return t.select(F.col("node").alias("user_id"), "degree", "triangles")
 
 

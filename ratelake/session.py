@@ -10,11 +10,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratelake") -> SparkSession:
-    """A local session tuned for small runs: AQE on, UTC clock, UI off, Arrow on."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratelake",
+                  driver_memory: str = "16g") -> SparkSession:
+    """A local session tuned for small runs: AQE on, UTC clock, UI off, Arrow on.
+
+    In local mode the driver JVM runs every task, so ``driver_memory`` is its whole heap.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
