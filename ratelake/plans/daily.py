@@ -24,7 +24,7 @@ from ratelake.plans.ingest import (review_file_backfill, run_business_ingest, ru
                                    run_user_ingest)
 from ratelake.operators.dedup import latest_by_key
 from ratelake.plans.ranking import dense_rank_desc
-from ratelake.session import run_folder
+from ratelake.session import run_folder, shared_root
 from ratelake.sources.files import read_table
 from ratelake.sources.snapshots import read_tagged, snapshot_export, tagged_import
 from ratelake.sources.warehouse import WarehouseTable, read_warehouse, warehouse_load
@@ -176,7 +176,8 @@ def dim_business_merge(spark: SparkSession, root: str) -> DataFrame:
     """The business dimension kept current by merging each day's changes, oldest first."""
     rows, ids = _numbered(spark, root)
     order = [r.snapshot_id for r in ids.orderBy("_k").collect()]
-    changes = snapshot_changes(spark, root)
+    shared_root(spark)
+    changes = snapshot_changes(spark, root).checkpoint()
     base = run_folder(spark, "dim_business_merge")
     table = rows.where(F.col("snapshot_id") == order[0]).select(*BUSINESS_STORE_COLUMNS, F.col("snapshot_id").alias("last_snapshot"))
     path = f"{base}/v0"

@@ -185,8 +185,9 @@ def review_sessions(spark: SparkSession, source: TopicSource, layout: ViewLayout
             .select("msg_id", "ts", "user_id", "review_id") \
             .withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)))
         d.repartition("_ub").write.mode("overwrite").partitionBy("_ub").parquet(f"{layout.log}/_batch_id={epoch}")
-        touched = d.select("user_id").distinct()
-        buckets = [r._ub for r in d.select("_ub").distinct().collect()]
+        written = spark.read.parquet(f"{layout.log}/_batch_id={epoch}")
+        touched = written.select("user_id").distinct()
+        buckets = [r._ub for r in written.select("_ub").distinct().collect()]
         log = spark.read.option("basePath", layout.log).parquet(layout.log).where(F.col("_ub").isin(buckets))
         mine = log.join(touched, "user_id", "left_semi").drop("_ub", "_batch_id").dropDuplicates(["msg_id"])
         sessions_of(mine).write.mode("overwrite").parquet(f"{layout.sessions}/_batch_id={epoch}")

@@ -111,3 +111,19 @@ def test_user_gate_rejects_table(spark, sf001):
     got = sorted(r.msg_id for r in gated_out(spark, layout).collect())
     _, bad = messages.user_gate(spark, sf001)
     assert got == sorted(r.msg_id for r in bad.collect()) and len(got) > 0
+
+
+def test_compaction_keeps_the_current_state(spark, sf001):
+    layout = IngestLayout(tempfile.mkdtemp(prefix="ingest-", dir="/tmp"))
+    store = ingest_review(spark, _split_topic(spark, sf001, REVIEW), layout)
+    before = rows_of_spark(store.current(spark))
+    compacted = store.compact(spark, tempfile.mkdtemp(prefix="compact-", dir="/tmp") + "/store")
+    assert compacted.history(spark).count() == len(before)
+    assert_same(rows_of_spark(compacted.current(spark)), before)
+    # A later batch lands on top of the compacted base as usual.
+    later = spark.createDataFrame([(before[0][0], 10**12, None, None, None, None, None, None, None)],
+                                  "review_id string, msg_id bigint, user_id string, business_id string, stars int, "
+                                  "date string, useful int, funny int, cool int")
+    compacted.upsert(later, 1)
+    after = {r.review_id: r for r in compacted.current(spark).collect()}
+    assert after[before[0][0]].user_id is None and len(after) == len(before)
