@@ -30,15 +30,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def map_state(c: Column | str, mapping: dict[str, str] | None = None) -> Column:
-    """Full state name for a known code; other values, and null, pass through."""
-    mapping = STATE_NAMES if mapping is None else mapping
+def map_codes(c: Column | str, mapping: dict[str, str]) -> Column:
+    """The mapped value for a known code; other values, and null, pass through unchanged."""
     if not mapping:
         return _col(c)
     names = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     return F.coalesce(F.try_element_at(names, _col(c)), _col(c))
 
 
+def map_state(c: Column | str, mapping: dict[str, str] | None = None) -> Column:
+    """Full state name for a known code; other values, and null, pass through."""
+    return map_codes(c, STATE_NAMES if mapping is None else mapping)
+
+
 def trim_space(c: Column | str) -> Column:
     """Strip leading and trailing white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ratelake.entities import BUSINESS, REVIEW, USER, Entity
 from ratelake.functions import (clean_text, count_delimited, first_piece, map_state, nan_to_null,
                                 parse_timestamp_ntz, to_decimal)
-from ratelake.operators.dedup import latest_by_key
+from ratelake.operators.dedup import duplicate_gate, latest_by_key
+from ratelake.operators.transforms import filter_not_null
 from ratelake.plans.sqltext import sql_clean, sql_nan, sql_ts
 from ratelake.sources.files import read_table
 
@@ -21,7 +22,7 @@ USER_STORE_COLUMNS = tuple([n for n in USER.field_names if n != "friends"] + ["f
 
 def accept_business(df: DataFrame) -> DataFrame:
     """Business records the store accepts: a real latitude and a category list."""
-    return df.where(F.col("latitude").isNotNull() & ~F.isnan("latitude") & F.col("categories").isNotNull())
+    return filter_not_null(df, ["latitude", "categories"])
 
 
 def shape_business(df: DataFrame, categories: str = "first") -> DataFrame:
@@ -57,8 +58,17 @@ def shape_user(df: DataFrame) -> DataFrame:
     return df.select(*extra, *cols, count_delimited("friends", ",").alias("friends_count"))
 
 
-def user_pipeline(df: DataFrame, order: str) -> DataFrame:
-    """Latest user record per id, in stored form (no duplicate gate; see the stream ingest)."""
+def user_pipeline(df: DataFrame, order: str, on_duplicate: str = "keep_latest",
+                  batch_col: str | None = None) -> DataFrame:
+    """Latest accepted user record per id, in stored form.
+
+    ``on_duplicate`` is the duplicate gate's policy over the batches in ``batch_col``:
+    ``keep_latest`` (no gate), ``skip_batch`` (drop every batch that repeats a user) or ``fail``.
+    """
+    if on_duplicate != "keep_latest":
+        if batch_col is None:
+            raise ValueError("the duplicate gate needs a batch column")
+        df, _ = duplicate_gate(df, "user_id", batch_col, on_duplicate)
     return shape_user(latest_by_key(df, "user_id", order))
 
 

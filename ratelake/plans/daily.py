@@ -26,7 +26,7 @@ from ratelake.operators.dedup import latest_by_key
 from ratelake.plans.ranking import dense_rank_desc
 from ratelake.session import run_folder, shared_root
 from ratelake.sources.files import read_table
-from ratelake.sources.snapshots import read_tagged, snapshot_export, tagged_import
+from ratelake.sources.snapshots import read_tagged, snapshot_export, tagged_json_import
 from ratelake.sources.warehouse import WarehouseTable, read_warehouse, warehouse_load
 
 AS_OF = dt.datetime(2026, 11, 8, 0, 0, 0)
@@ -77,7 +77,7 @@ def user_snapshot_export(spark: SparkSession, root: str, as_of: dt.datetime = AS
 def stored_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of every stored business snapshot."""
     items = read_table(spark, root, "business_snapshots")
-    return tagged_import(items, BUSINESS_STORE_SCHEMA, keep=("snapshot_id",))
+    return tagged_json_import(items, BUSINESS_STORE_SCHEMA, keep=("snapshot_id",))
 
 
 def business_snapshot_import(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +100,7 @@ def _load(spark: SparkSession, rows: DataFrame, name: str, location: str) -> Dat
 def business_warehouse_load(spark: SparkSession, root: str, snapshot: str = LATEST_BUSINESS_SNAPSHOT) -> DataFrame:
     """Replace ``dim_business`` with one stored snapshot, text cleaned."""
     items = read_table(spark, root, "business_snapshots").where(F.col("snapshot_id") == snapshot)
-    rows = clean_store_rows(tagged_import(items, BUSINESS_STORE_SCHEMA))
+    rows = clean_store_rows(tagged_json_import(items, BUSINESS_STORE_SCHEMA))
     return _load(spark, rows, "dim_business", f"{run_folder(spark, 'warehouse')}")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratelake.entities import USER
 from ratelake.operators import graph
+from ratelake.operators.transforms import explode_delimited
 from ratelake.plans.curate import current_lines, source_lines
 from ratelake.session import shared_root
 
@@ -15,7 +16,7 @@ from ratelake.session import shared_root
 def friend_edges(spark: SparkSession, root: str) -> DataFrame:
     """``(user_id, friend_id)`` from each current user's friend list, trimmed, 'None' and blanks out."""
     users = current_lines(spark, root, USER, "friends").select("user_id", "friends")
-    pieces = users.select("user_id", F.explode(F.split("friends", ",", -1)).alias("f"))
+    pieces = explode_delimited(users, "friends", ",", "f")
     f = F.regexp_replace("f", r"^\s+|\s+$", "")
     return pieces.select("user_id", f.alias("friend_id")).where((F.col("friend_id") != "") & (F.col("friend_id") != "None")) \
         .distinct()

@@ -74,7 +74,7 @@ def review_file_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def user_file_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The keyed user store loaded from the source file, latest line per user, no gate."""
-    rows = user_pipeline(source_lines(spark, root, USER), "line_no")
+    rows = user_pipeline(source_lines(spark, root, USER), "line_no", on_duplicate="keep_latest")
     return _backfill(spark, rows, "user_backfill", "user_id", USER_STORE_COLUMNS)
 
 

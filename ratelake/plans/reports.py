@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratelake.entities import BUSINESS, REVIEW, USER
 from ratelake.functions import (clean_text, fold_text, map_state, nan_to_null, parse_timestamp_ntz,
                                 trim_space)
+from ratelake.operators.transforms import explode_delimited
 from ratelake.plans.curate import current_lines, source_lines
 from ratelake.plans.ranking import dense_rank_desc
 from ratelake.plans.sqltext import CURRENT, sql_clean, sql_map_state, sql_nan, sql_trim, sql_ts
@@ -99,8 +100,8 @@ def business_daily_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def category_pairs(businesses: DataFrame) -> DataFrame:
     """One row per business and piece of ``categories`` split on ', ' (empty pieces kept)."""
-    return businesses.select("business_id", F.posexplode(F.split("categories", ", ", -1)).alias("pos", "category")) \
-        .select("business_id", F.col("pos").cast("int").alias("pos"), "category")
+    pairs = explode_delimited(businesses.select("business_id", "categories"), "categories", ", ", "category", pos="pos")
+    return pairs.select("business_id", "pos", "category")
 
 
 def business_category_pairs(spark: SparkSession, root: str) -> DataFrame:

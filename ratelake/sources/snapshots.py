@@ -31,7 +31,7 @@ def _tag(c: Column, dtype: T.DataType) -> Column:
                     null.alias("NULL"))
 
 
-def tagged_items(df: DataFrame) -> DataFrame:
+def tagged_json_export(df: DataFrame) -> DataFrame:
     """One tagged JSON item per row, in column ``item``."""
     fields = df.schema.fields
     item = F.to_json(F.struct(*[_tag(F.col(f.name), f.dataType).alias(f.name) for f in fields]))
@@ -54,7 +54,7 @@ def untag(items: Column, schema: T.StructType) -> Column:
     return F.struct(*out)
 
 
-def tagged_import(items: DataFrame, schema: T.StructType, item_col: str = "item",
+def tagged_json_import(items: DataFrame, schema: T.StructType, item_col: str = "item",
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows from a DataFrame of tagged items."""
     return items.select(*keep, untag(F.col(item_col), schema).alias("_r")).select(*keep, "_r.*")
@@ -62,7 +62,7 @@ def tagged_import(items: DataFrame, schema: T.StructType, item_col: str = "item"
 
 def read_tagged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Typed rows from a folder of tagged JSON Lines items."""
-    return tagged_import(spark.read.text(path).withColumnRenamed("value", "item"), schema)
+    return tagged_json_import(spark.read.text(path).withColumnRenamed("value", "item"), schema)
 
 
 def snapshot_path(root: str, snapshot_id: str) -> str:
@@ -73,5 +73,5 @@ def snapshot_export(spark: SparkSession, df: DataFrame, root: str, snapshot_id:
     """Write a full tagged copy of ``df`` under its snapshot id, unless that copy already exists."""
     target = snapshot_path(root, snapshot_id)
     if not path_exists(spark, f"{target}/_SUCCESS"):
-        tagged_items(df).write.mode("overwrite").text(target)
+        tagged_json_export(df).write.mode("overwrite").text(target)
     return target

@@ -77,3 +77,13 @@ class KeyedStore:
         """
         self.current(spark, with_order=True).write.mode("overwrite").parquet(f"{new_path}/_batch_id={base_id}")
         return KeyedStore(new_path, self.key, self.order, self.columns)
+
+
+def keyed_upsert(batch: DataFrame, store: KeyedStore, batch_id: int | str) -> None:
+    """Insert each row of ``batch`` or replace the whole stored row with its key."""
+    store.upsert(batch, batch_id)
+
+
+def scan_current(spark: SparkSession, store: KeyedStore) -> DataFrame:
+    """Every current row of ``store``, unordered."""
+    return store.current(spark)

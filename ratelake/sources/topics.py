@@ -85,7 +85,7 @@ def encode_messages(df: DataFrame, key: str, fields: list[str], seq: str) -> Dat
     return df.select(F.col(seq).cast("bigint").alias("seq"), F.col(key).alias("key"), body.alias("value"))
 
 
-def publish(messages: DataFrame, sink: TopicSource, mode: str = "append") -> None:
+def stream_publish(messages: DataFrame, sink: TopicSource, mode: str = "append") -> None:
     """Write messages (``key``, ``value`` and optional ``seq``) to a topic, from the executors."""
     if sink.kind == "kafka":
         (messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
@@ -95,5 +95,4 @@ def publish(messages: DataFrame, sink: TopicSource, mode: str = "append") -> Non
     messages.withColumn("topic", F.lit(sink.topic)).write.mode(mode).parquet(f"{sink.path}/{sink.topic}")
 
 
-def topic_column(name: str) -> Column:
-    return F.lit(name).alias("topic")
+publish = stream_publish
