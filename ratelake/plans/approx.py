@@ -54,13 +54,15 @@ def _reviews_with_state(spark: SparkSession, root: str) -> DataFrame:
     return reviews.join(businesses, "business_id")
 
 
-def rank_quantiles(df: DataFrame, by: str, value: str, qs: dict[str, float]) -> DataFrame:
+def rank_quantiles(df: DataFrame, by: str, value: str, qs: dict[str, float], weight: str | None = None) -> DataFrame:
     """Per group: ``n`` and, for each quantile, the value whose rank range lies nearest q*n.
 
     Rows are first counted per (group, value), map-side, so each group is reduced to its distinct
-    values; cumulative counts over those give every value's rank range exactly.
+    values; cumulative counts over those give every value's rank range exactly. ``weight`` names a
+    column of row multiplicities when the input is already counted.
     """
-    counts = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
+    w_col = F.col(weight) if weight else F.lit(1)
+    counts = df.groupBy(by, value).agg(F.sum(w_col).alias("_c"))
     w = Window.partitionBy(by).orderBy(value)
     ranked = counts.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
         .withColumn("_n", F.sum("_c").over(Window.partitionBy(by)))
@@ -74,9 +76,16 @@ def rank_quantiles(df: DataFrame, by: str, value: str, qs: dict[str, float]) ->
 
 
 def approx_state_vote_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Per state: the median, 90th and 99th percentile of useful votes per review."""
-    j = _reviews_with_state(spark, root).where(F.col("useful").isNotNull())
-    g = rank_quantiles(j, "state", "useful", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    """Per state: the median, 90th and 99th percentile of useful votes per review.
+
+    Reviews are counted per business and vote value before the join to states, so the join sees
+    a handful of rows per business however many reviews it has.
+    """
+    reviews = current_lines(spark, root, REVIEW, "business_id", "useful").where(F.col("useful").isNotNull())
+    per_value = reviews.groupBy("business_id", "useful").agg(F.count(F.lit(1)).alias("_w"))
+    states = current_lines(spark, root, BUSINESS, "state").select("business_id", report_state("state").alias("state"))
+    j = per_value.join(states, "business_id")
+    g = rank_quantiles(j, "state", "useful", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, weight="_w")
     return g.select("state", F.col("n").cast("bigint").alias("reviews"),
                     *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p99")])
 

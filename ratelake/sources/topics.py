@@ -31,9 +31,17 @@ class TopicSource:
     max_offsets_per_trigger: int | None = None
 
 
-def parquet_topic(root: str, table: str, topic: str) -> TopicSource:
-    """The topic kept as the Parquet table ``{root}/{table}.parquet``."""
-    return TopicSource(kind="parquet", path=root.rstrip("/"), topic=topic, pattern=f"{table}.parquet")
+FILES_PER_TRIGGER = 1024
+
+
+def parquet_topic(root: str, table: str, topic: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> TopicSource:
+    """The topic kept as the Parquet table ``{root}/{table}.parquet``.
+
+    A stream over it takes at most ``max_files_per_trigger`` files per micro-batch, so a large
+    backlog is consumed in bounded batches rather than one.
+    """
+    return TopicSource(kind="parquet", path=root.rstrip("/"), topic=topic, pattern=f"{table}.parquet",
+                       max_files_per_trigger=max_files_per_trigger)
 
 
 def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
