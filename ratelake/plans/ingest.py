@@ -13,7 +13,6 @@ from ratelake.entities import BUSINESS, REVIEW, USER
 from ratelake.plans import messages
 from ratelake.plans.curate import (BUSINESS_STORE_COLUMNS, REVIEW_STORE_COLUMNS, USER_STORE_COLUMNS,
                                    business_pipeline, source_lines, user_pipeline)
-from ratelake.operators.dedup import latest_by_key
 from ratelake.session import run_folder
 from ratelake.sources.store import KeyedStore
 from ratelake.sources.topics import parquet_topic

@@ -6,7 +6,6 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratelake.functions.scalars import STATE_NAMES
 from ratelake.functions.text import fold_one

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratelake.entities import BUSINESS, REVIEW, USER
-from ratelake.operators.decode import decode_messages
 from ratelake.operators.dedup import duplicate_gate, latest_by_key
 from ratelake.plans import ingest, messages
 from ratelake.plans.curate import (BUSINESS_STORE_COLUMNS, REVIEW_STORE_COLUMNS, USER_STORE_COLUMNS,

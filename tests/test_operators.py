@@ -4,7 +4,6 @@ import os
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from ratelake.functions import count_delimited, map_state, to_decimal
 from ratelake.operators.changes import apply_changes, change_capture
