@@ -202,3 +202,35 @@ def test_spelling_variants(spark, sf001):
     got = sorted(tuple(r) for r in reports.category_spelling_variants(spark, sf001).collect())
     assert got == want and len(want) > 0
     assert fold_one("Cafés") == fold_one(" cafés ") == "cafes"
+
+
+def test_review_daily_changes_brute_force(spark, sf001):
+    import datetime as dt
+
+    from ratelake.entities import REVIEW
+    from ratelake.plans import messages
+    from tests import pyref
+    rows = [(r.msg_id, r.ts, r.value) for r in messages.topic_messages(spark, sf001, REVIEW).collect()]
+    dec = pyref.decode(rows, REVIEW)
+    fields = [n for n in REVIEW.field_names if n != "review_id"]
+
+    def utc_day(ts):
+        return ts.astimezone(dt.timezone.utc).date()
+    days = sorted({utc_day(r[1]) for r in dec})
+    want, prev = [], {}
+    for day in days:
+        state = {}
+        for r in sorted((r for r in dec if utc_day(r[1]) <= day), key=lambda r: r[0]):
+            state[r[2]] = tuple(r[3:])
+        for rid, v in state.items():
+            old = prev.get(rid)
+            if old is None:
+                want.append((day, rid, "insert", (), None, v))
+            elif old != v:
+                changed = tuple(sorted(f for f, a, b in zip(REVIEW.field_names[1:], old, v) if a != b))
+                want.append((day, rid, "update", changed, old, v))
+        prev = state
+    got = [(r.day, r.review_id, r.op, tuple(r.changed), tuple(r.before) if r.before else None, tuple(r.after))
+           for r in daily.review_daily_changes(spark, sf001).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and len(want) > 0
+    assert fields == list(daily.review_daily_changes(spark, sf001).schema["after"].dataType.names)
