@@ -121,3 +121,18 @@ def test_user_pipeline_policies(spark):
     assert latest == {"u1": 1, "u2": None}
     assert user_pipeline(df, "seq", on_duplicate="skip_batch", batch_col="b").count() == 0
     assert "friends" not in user_pipeline(df, "seq").columns and user_pipeline(df, "seq").columns[-1] == "friends_count"
+
+
+def test_command_line_jobs(spark, sf001, capsys):
+    from ratelake.__main__ import jobs, main
+    registry = jobs()
+    assert {"state_performance", "business_stream_ingest", "friend_pagerank", "review_paced_replay"} <= set(registry)
+    assert main(["--list"]) == 0 and "state_performance" in capsys.readouterr().out
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/states"
+    assert main(["state_performance", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == reports_count(spark, sf001)
+
+
+def reports_count(spark, root):
+    from ratelake.plans import reports
+    return reports.state_performance(spark, root).count()
