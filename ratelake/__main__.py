@@ -14,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.plans import approx, curate, daily, friends, ingest, messages, models, publish, reports, streams
 from ratelake.session import local_session
@@ -23,14 +23,17 @@ MODULES = (reports, curate, messages, ingest, daily, streams, friends, approx, m
 
 
 def jobs() -> dict:
-    """Every public job of the plan modules: functions taking ``(spark, root)``."""
+    """Every public job of the plan modules: functions of ``(spark, root)`` returning a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "root"] and rest_optional \
+                    and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return dict(sorted(found.items()))
 

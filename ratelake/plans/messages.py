@@ -43,6 +43,7 @@ def review_topic_decode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable messages of the three topics with their reasons."""
     parts = [rejects_of(topic_messages(spark, root, e), e) for e in ENTITIES.values()]
     return reduce(DataFrame.unionByName, parts)
 
