@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ratelake.entities import REVIEW
 from ratelake.functions import parse_timestamp_ntz, snapshot_id
-from ratelake.operators.changes import change_capture, rows_differ
+from ratelake.operators.changes import change_capture, daily_changes, rows_differ
 from ratelake.plans import messages
 from ratelake.plans.curate import (BUSINESS_STORE_COLUMNS, REVIEW_STORE_COLUMNS, USER_STORE_COLUMNS,
                                    clean_store_rows)
@@ -235,29 +235,24 @@ def live_state_performance(spark: SparkSession, root: str) -> DataFrame:
     return dense_rank_desc(g, "avg_stars")
 
 
+def _utc_day(ts: str) -> F.Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def review_daily_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day of producer time: the reviews whose stored row changed during that day.
 
     The stored row as of a day's end is the usable message with the highest msg_id among those
-    produced before it. Each review is looked at only on the days it has messages: the row at the
-    end of such a day is the running latest version, and it is compared with the row at the end
-    of the review's previous active day (insert when there was none, update when a column differs).
+    produced before it, as in the review store.
     """
     d = messages.review_topic_decode(spark, root)
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
     values = [c for c in REVIEW_STORE_COLUMNS if c != "review_id"]
-    per_day = d.groupBy("review_id", day.alias("day")).agg(
-        F.max_by(F.struct("msg_id", *values), "msg_id").alias("_v"))
-    w = Window.partitionBy("review_id").orderBy("day")
-    running = per_day.withColumn("_row", F.max(F.col("_v")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    t = running.withColumn("_prev", F.lag("_row").over(w))
-    after = F.struct(*[F.col(f"_row.{c}").alias(c) for c in values])
-    before = F.struct(*[F.col(f"_prev.{c}").alias(c) for c in values])
-    t = t.select("day", "review_id", before.alias("before"), after.alias("after"), F.col("_prev").isNull().alias("_new"))
-    op = F.when(F.col("_new"), F.lit("insert")).when(rows_differ("before", "after", values), F.lit("update"))
-    diffs = [F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c)) for c in sorted(values)]
-    out = t.withColumn("op", op).where(F.col("op").isNotNull())
-    return out.select("day", "review_id", "op",
-                      F.when(F.col("op") == "update", F.filter(F.array(*diffs), lambda x: x.isNotNull()))
-                      .otherwise(F.array().cast("array<string>")).alias("changed"),
-                      F.when(~F.col("_new"), F.col("before")).alias("before"), "after")
+    return daily_changes(d, "review_id", "msg_id", _utc_day("ts"), values)
+
+
+def user_daily_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of producer time: the users whose keep-latest row changed during that day."""
+    from ratelake.entities import USER
+    d = messages.user_topic_decode(spark, root)
+    values = [c for c in USER.field_names if c != "user_id"]
+    return daily_changes(d, "user_id", "msg_id", _utc_day("ts"), values)

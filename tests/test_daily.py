@@ -204,15 +204,17 @@ def test_spelling_variants(spark, sf001):
     assert fold_one("Cafés") == fold_one(" cafés ") == "cafes"
 
 
-def test_review_daily_changes_brute_force(spark, sf001):
+@pytest.mark.parametrize("entity_name,job", [("review", "review_daily_changes"), ("user", "user_daily_changes")])
+def test_daily_changes_brute_force(spark, sf001, entity_name, job):
     import datetime as dt
 
-    from ratelake.entities import REVIEW
+    from ratelake.entities import ENTITIES
     from ratelake.plans import messages
     from tests import pyref
-    rows = [(r.msg_id, r.ts, r.value) for r in messages.topic_messages(spark, sf001, REVIEW).collect()]
-    dec = pyref.decode(rows, REVIEW)
-    fields = [n for n in REVIEW.field_names if n != "review_id"]
+    entity = ENTITIES[entity_name]
+    rows = [(r.msg_id, r.ts, r.value) for r in messages.topic_messages(spark, sf001, entity).collect()]
+    dec = pyref.decode(rows, entity)
+    names = entity.field_names[1:]
 
     def utc_day(ts):
         return ts.astimezone(dt.timezone.utc).date()
@@ -222,15 +224,16 @@ def test_review_daily_changes_brute_force(spark, sf001):
         state = {}
         for r in sorted((r for r in dec if utc_day(r[1]) <= day), key=lambda r: r[0]):
             state[r[2]] = tuple(r[3:])
-        for rid, v in state.items():
-            old = prev.get(rid)
+        for key, v in state.items():
+            old = prev.get(key)
             if old is None:
-                want.append((day, rid, "insert", (), None, v))
+                want.append((day, key, "insert", (), None, v))
             elif old != v:
-                changed = tuple(sorted(f for f, a, b in zip(REVIEW.field_names[1:], old, v) if a != b))
-                want.append((day, rid, "update", changed, old, v))
+                changed = tuple(sorted(f for f, a, b in zip(names, old, v) if a != b))
+                want.append((day, key, "update", changed, old, v))
         prev = state
-    got = [(r.day, r.review_id, r.op, tuple(r.changed), tuple(r.before) if r.before else None, tuple(r.after))
-           for r in daily.review_daily_changes(spark, sf001).collect()]
+    out = getattr(daily, job)(spark, sf001)
+    got = [(r.day, r[1], r.op, tuple(r.changed), tuple(r.before) if r.before else None, tuple(r.after))
+           for r in out.collect()]
     assert sorted(got, key=str) == sorted(want, key=str) and len(want) > 0
-    assert fields == list(daily.review_daily_changes(spark, sf001).schema["after"].dataType.names)
+    assert list(out.schema["after"].dataType.names) == names
