@@ -237,3 +237,18 @@ def test_daily_changes_brute_force(spark, sf001, entity_name, job):
            for r in out.collect()]
     assert sorted(got, key=str) == sorted(want, key=str) and len(want) > 0
     assert list(out.schema["after"].dataType.names) == names
+
+
+def test_snapshots_are_immutable(spark):
+    from ratelake.sources.snapshots import read_tagged, snapshot_export
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.IntegerType())])
+    root = tempfile.mkdtemp(prefix="snap-", dir="/tmp")
+    first = spark.createDataFrame([("a", 1), ("b", None)], schema)
+    later = spark.createDataFrame([("a", 2)], schema)
+    p1 = snapshot_export(spark, first, root, "2026-11-08-00-00-00")
+    assert snapshot_export(spark, later, root, "2026-11-08-00-00-00") == p1
+    snapshot_export(spark, later, root, "2026-11-09-00-00-00")
+    assert sorted(tuple(r) for r in read_tagged(spark, p1, schema).collect()) == [("a", 1), ("b", None)]
+    items = sorted(r.value for r in spark.read.text(p1).collect())
+    assert items == ['{"k":{"S":"a"},"n":{"N":"1"}}', '{"k":{"S":"b"},"n":{"NULL":true}}']
