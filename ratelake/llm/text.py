@@ -28,7 +28,7 @@ ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = ALPHANUMERIC[
 
 _RNG = np.random.default_rng(20240229)
 _BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_CODES = _BYTE_CODES[LOWER]
+_FOLDED_CODES = _BYTE_CODES[LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[str, np.ndarray] = {}
@@ -114,8 +114,9 @@ def find_words(block: TextBlock, word_bytes: np.ndarray) -> Words:
     return Words(starts, ends, np.searchsorted(starts, block.offsets))
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the given spans, the same for A-Z and a-z, wherever the span stands."""
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """64-bit hashes of the given spans, wherever they stand; by default the same for A-Z and a-z."""
+    codes = _FOLDED_CODES if fold_case else _BYTE_CODES
     out = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):
@@ -124,7 +125,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         part = data[lo:int(ends[to - 1])]
         up, down = _power_tables(len(part))
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[part] * up[:len(part)], out=sums[1:])
+        np.cumsum(codes[part] * up[:len(part)], out=sums[1:])
         s, e = starts[at:to] - lo, ends[at:to] - lo
         out[at:to] = (sums[e] - sums[s]) * down[s]
         at = to
