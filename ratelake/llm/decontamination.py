@@ -22,8 +22,6 @@ from ratelake.llm.tables import Workspace
 WINDOW_WORDS = 13
 #: What separates words: ASCII characters but letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Benchmark tables up to this size go to every task; larger ones are joined by shuffling.
-BROADCAST_BYTES = 32 << 20
 
 
 def _words(text: Column | str) -> Column:
@@ -56,24 +54,21 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, items: DataFra
     """
     work = Workspace(spark, "decontamination")
 
-    def bounded(df: DataFrame, name: str) -> DataFrame:
-        return F.broadcast(df) if work.size(name) <= BROADCAST_BYTES else df
-
     windows = work.save(benchmark_windows(items, window_words), "windows")
-    words = work.save(windows.select(F.explode(F.split("window", " ")).alias("w")).select(F.lower("w").alias("word")).distinct(), "words")
+    words = work.side(windows.select(F.explode(F.split("window", " ")).alias("w")).select(F.lower("w").alias("word")).distinct(), "words")
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), _words(F.col(text)).alias("words"))
 
     spoken = source.select(F.explode("words").alias("w")).select(F.lower("w").alias("word"))
-    counts = spoken.join(bounded(words, "words"), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = spoken.join(words, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     placed = windows.select("window", "size", "items", F.posexplode(F.split("window", " ")).alias("at", "w")).withColumn("word", F.lower("w"))
     rarest = placed.join(counts, "word", "left").groupBy("window", "size").agg(
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at")).alias("r"), F.first("items").alias("items"))
-    prefixes = work.save(rarest.groupBy(F.col("r.word").alias("word")).agg(
+    prefixes = work.side(rarest.groupBy(F.col("r.word").alias("word")).agg(
         F.collect_list(F.struct(F.col("r.at").alias("at"), "size", "window", "items")).alias("windows")), "prefixes")
 
     numbered = source.withColumn("row", F.monotonically_increasing_id())
     tokens = numbered.select("row", "doc_id", "words", F.posexplode_outer("words").alias("pos", "w"))
-    near = tokens.withColumn("word", F.lower("w")).join(bounded(prefixes, "prefixes"), "word", "left")
+    near = tokens.withColumn("word", F.lower("w")).join(prefixes, "word", "left")
     near = near.where("windows is not null or coalesce(pos, 0) = 0")
     begin = F.col("pos") - F.col("c.at")
     exact = (begin >= 0) & (begin + F.col("c.size") <= F.size("words"))

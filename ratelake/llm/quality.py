@@ -125,6 +125,17 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, score double")
 
 
+def keep_quality(docs: DataFrame, model: NeighbourModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores at least ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text"):
+            yield block.rows.filter(pa.array(shared.value.scores(term_counts(block)) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learnt from the labelled documents outside the held-out fold."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")

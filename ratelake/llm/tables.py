@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratelake.session import run_folder
 
+#: Tables up to this size go to every task; larger ones are joined by shuffling.
+BROADCAST_BYTES = 32 << 20
+
 
 class Workspace:
     """A new folder of one run under the shared checkpoint folder.
@@ -25,10 +29,11 @@ class Workspace:
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(target)
 
-    def size(self, name: str) -> int:
-        """Bytes of a table written by this run."""
+    def side(self, df: DataFrame, name: str) -> DataFrame:
+        """``save``, for one side of a join: marked for broadcasting if what was written is small enough."""
+        saved = self.save(df, name)
         path, fs = self._fs(name)
-        return fs.getContentSummary(path).getLength()
+        return F.broadcast(saved) if fs.getContentSummary(path).getLength() <= BROADCAST_BYTES else saved
 
     def drop(self, *names: str) -> None:
         """Remove tables that this run wrote and no later step reads."""

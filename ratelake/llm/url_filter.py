@@ -28,8 +28,6 @@ BLOCKED_SITES = [("ads-track.example.com", "/"), ("ads-track.example.net", "/"),
                  ("doubleclick.net", "/"), ("adservice.google.com", "/")]
 ENTRIES_PER_BLOCK = 16
 BLOCK_WORDS = 4
-#: Filters and lists up to this size go to every task; larger ones are joined by shuffling.
-BROADCAST_BYTES = 32 << 20
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -67,14 +65,11 @@ def filter_urls(spark: SparkSession, pages: DataFrame, entries: DataFrame, *, pa
     """
     work = Workspace(spark, "url_filter")
 
-    def bounded(df: DataFrame, name: str) -> DataFrame:
-        return F.broadcast(df) if work.size(name) <= BROADCAST_BYTES else df
-
-    known = work.save(entries.select(F.concat("host", "path").alias("key"), "verdict", "listed", F.length("path").alias("path_length"))
+    known = work.side(entries.select(F.concat("host", "path").alias("key"), "verdict", "listed", F.length("path").alias("path_length"))
                       .groupBy("key", "listed").agg(F.max("verdict").alias("verdict"), F.max("path_length").alias("path_length")), "entries")
     lengths = [r[0] for r in known.select("path_length").distinct().collect()]
     blocks = 1 + known.count() // ENTRIES_PER_BLOCK
-    bloom = work.save(bloom_filter(known, blocks), "bloom")
+    bloom = work.side(bloom_filter(known, blocks), "bloom")
 
     host, path = host_and_path(F.col(url))
     sites = pages.select(F.monotonically_increasing_id().alias("row"), F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
@@ -84,10 +79,10 @@ def filter_urls(spark: SparkSession, pages: DataFrame, entries: DataFrame, *, pa
     openings = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]).cast("array<string>"), lambda p: p.isNotNull())
     keys = sites.select("row", openings.alias("openings"), F.explode(suffixes).alias("suffix")).select(
         "row", "suffix", F.explode("openings").alias("opening")).select("row", F.concat("suffix", "opening").alias("key"))
-    possible = keys.withColumn("block", _place(F.col("key"), 0, blocks)).join(bounded(bloom, "bloom"), "block")
+    possible = keys.withColumn("block", _place(F.col("key"), 0, blocks)).join(bloom, "block")
     for k in _WORDS:
         possible = possible.where(F.col(f"w{k}").bitwiseAND(_bit(F.col("key"), k)) != 0)
-    fitting = possible.select("row", "key").join(bounded(known, "entries"), "key")
+    fitting = possible.select("row", "key").join(known, "key")
     best = fitting.groupBy("row").agg(F.max(F.struct(~F.col("listed"), F.length("key"), "key", "verdict", "listed")).alias("e"))
     return sites.join(best, "row", "left").select(
         "page_id", "host", "path", F.when(~F.col("e.listed"), F.col("e.key")).alias("rule"),
