@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.llm.tables import share_package
+
 
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the third of ids that no classifier learns from, by a checksum of the id."""
@@ -17,6 +19,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     ``docs`` has ``(doc_id, text)``. The sample is the same in every run: the ids with the least
     hashes. The ids are few by this bound, so they are broadcast.
     """
+    share_package(docs.sparkSession)
     known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(label).cast("int").alias("label"))
     known = known.where("doc_id is not null and label in (0, 1)")
     picks = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelake.llm.tables import share_package
 from ratelake.llm.text import ALPHANUMERIC, TextBlock, Words, find_words, hash_words, text_blocks
 
 #: Phrases whose words, standing consecutively, name a license, and the label of each.
@@ -138,6 +139,7 @@ def find_licenses(spark: SparkSession, docs: DataFrame, *, phrases: dict[str, st
     are runs of letters, digits and non-ASCII characters, A-Z lower-cased, counted from 0. Null and empty
     texts have no words and no spans. Repeated rows each get a row; other columns are ignored.
     """
+    share_package(spark)
     phrases, templates = PHRASES if phrases is None else phrases, TEMPLATES if templates is None else templates
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
     counts: dict[int, int] = {}

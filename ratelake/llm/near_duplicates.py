@@ -9,17 +9,18 @@ contiguous slice of the second permutation, and the signature is the minimum ove
 
 Equal sets are merged first, so large groups of copies cost one representative. In every band bucket
 the representatives are compared with the bucket's first one. Only buckets that still span several
-groups are then searched pair by pair, in blocks of bounded size, behind a filter on one-bit
-signatures. Every link is confirmed on the full sets.
+groups are then searched pair by pair, in blocks of bounded size, behind a filter on a few bits
+of each coordinate. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm.tables import Workspace
@@ -29,9 +30,11 @@ from ratelake.operators.graph import connected_components
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 40, 5
 UNIVERSE_BITS = 20
-#: One-bit signature length in 64-bit words, and the most differing bits of a possible link. At the
-#: similarity 0.75 about 24 of 192 bits differ, with a standard deviation of 4.6.
-SKETCH_WORDS, SKETCH_DISTANCE = 3, 50
+#: Coordinates of the whole signature. Three bits of each are kept as a sketch, which tells how many
+#: differ: at the similarity 0.75 about 112, with a standard deviation of 9.4; more than 152 rule out a link.
+COORDINATES, SKETCH_BITS, SKETCH_DISTANCE = 512, 3, 152
+SKETCH_WORDS = COORDINATES // 64
+SKETCH = [f"s{bit}_{word}" for bit in range(SKETCH_BITS) for word in range(SKETCH_WORDS)]
 #: Most members of a bucket that one comparison block holds.
 BLOCK_MEMBERS = 2000
 
@@ -41,7 +44,7 @@ _tables: dict[str, np.ndarray] = {}
 def _rank_slices() -> np.ndarray:
     """Row p: ranks of universe place p in all circular shifts of the second permutation."""
     if "ranks" not in _tables:
-        size, n = 1 << UNIVERSE_BITS, BANDS * BAND_ROWS
+        size, n = 1 << UNIVERSE_BITS, COORDINATES
         ranks = np.random.default_rng(7).permutation(size).astype(np.uint32)
         _tables["ranks"] = np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[:n - 1]]), n)
     return _tables["ranks"]
@@ -51,8 +54,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     """Circulant MinHash of a non-empty set of 64-bit shingle hashes."""
     places = (mix(shingles ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(64 - UNIVERSE_BITS)).astype(np.int64)
     slices, out = _rank_slices(), None
-    for at in range(0, len(places), 512):
-        part = slices[places[at:at + 512]].min(axis=0)
+    for at in range(0, len(places), 128):
+        part = slices[places[at:at + 128]].min(axis=0)
         out = part if out is None else np.minimum(out, part)
     return out
 
@@ -81,15 +84,15 @@ def _features(size: int):
             counts = np.array([len(s) for s in sets], dtype=np.int64)
             digests = np.zeros((len(sets), 2), dtype=np.uint64)
             bands = np.zeros((len(sets), BANDS), dtype=np.uint64)
-            sketch = np.zeros((len(sets), SKETCH_WORDS), dtype=np.uint64)
+            sketch = np.zeros((len(sets), len(SKETCH)), dtype=np.uint64)
             for i, s in enumerate(sets):
                 if len(s):
                     digests[i] = s.sum(), mix(s).sum()
                     ranks = signature(s)
-                    wide = ranks.astype(np.uint64).reshape(BANDS, BAND_ROWS)
+                    wide = ranks[:BANDS * BAND_ROWS].astype(np.uint64).reshape(BANDS, BAND_ROWS)
                     bands[i] = (mix(wide + weights) * weights).sum(axis=1)
-                    low = np.packbits((mix(ranks[:64 * SKETCH_WORDS].astype(np.uint64)) & np.uint64(1)).astype(np.uint8))
-                    sketch[i] = low.view(np.uint64)
+                    bits = mix(ranks.astype(np.uint64)) >> np.arange(SKETCH_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
+                    sketch[i] = np.packbits(bits.astype(np.uint8)).view(np.uint64)
             bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
             ids = rows.column("doc_id")
             full = np.repeat(counts > 0, BANDS)
@@ -99,8 +102,8 @@ def _features(size: int):
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(counts), pa.array(digests[:, 0].view(np.int64).copy()),
                  pa.array(digests[:, 1].view(np.int64).copy()), lists]
-                + [pa.array(sketch[:, k].view(np.int64).copy()) for k in range(SKETCH_WORDS)],
-                names=["doc_id", "n_shingles", "d0", "d1", "bands", *(f"s{k}" for k in range(SKETCH_WORDS))])
+                + [pa.array(np.ascontiguousarray(column).view(np.int64)) for column in sketch.T],
+                names=["doc_id", "n_shingles", "d0", "d1", "bands", *SKETCH])
     return run
 
 
@@ -135,9 +138,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     """
     work = Workspace(spark, "near_duplicates")
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    sketch = [f"s{k}" for k in range(SKETCH_WORDS)]
     schema = "doc_id bigint, n_shingles bigint, d0 bigint, d1 bigint, bands array<bigint>, " + ", ".join(
-        f"{s} bigint" for s in sketch)
+        f"{s} bigint" for s in SKETCH)
     features = work.save(source.mapInArrow(_features(shingle_words), schema), "features")
     same = ["n_shingles", "d0", "d1"]
     classes = work.save(features.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep")), "classes")
@@ -158,7 +160,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     groups = work.save(connected_components(nodes, links), "groups")
 
     rest = _between_groups(members.join(groups.select(F.col("node").alias("id"), "component"), "id"),
-                           features.select(F.col("doc_id").alias("id"), *sketch), percent)
+                           features.select(F.col("doc_id").alias("id"), "bands", *SKETCH), percent)
     more = work.save(_similar(work.save(rest, "rest"), sets, percent), "more")
     if not more.isEmpty():
         joined = links.unionByName(more)
@@ -175,23 +177,26 @@ def _between_groups(members: DataFrame, sketches: DataFrame, percent: int) -> Da
     """Pairs ``(lo, hi)`` of one bucket but different groups that the size and sketch filters let pass.
 
     A bucket of many members is cut into blocks, and each pair of blocks is compared on its own, so no
-    task holds a whole large bucket.
+    task holds a whole large bucket. A pair that meets in several buckets counts in the first.
     """
     split = members.groupBy("key").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 < c1")
-    open_ = members.join(split.select("key"), "key", "left_semi").join(sketches.distinct(), "id")
+    open_ = members.join(split.select("key"), "key", "left_semi").join(sketches.dropDuplicates(["id"]), "id")
     blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
     placed = open_.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     fan = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     fan = fan.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-    cols = ["key", "i", "j", "id", "n", "component", "block", *(c for c in sketches.columns if c != "id")]
+    cols = ["key", "i", "j", "id", "n", "component", "block", "bands", *SKETCH]
     a, b = fan.select(*cols).alias("a"), fan.select(*cols).alias("b")
-    differing = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in sketches.columns if c != "id"), F.lit(0))
+    changed = {c: F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}")) for c in SKETCH}
+    differing = sum((F.bit_count(reduce(Column.bitwiseOR, (changed[f"s{bit}_{word}"] for bit in range(SKETCH_BITS))))
+                     for word in range(SKETCH_WORDS)), F.lit(0))
+    first_shared = F.get(F.array_compact(F.zip_with("a.bands", "b.bands", lambda x, y: F.when(x == y, x))), F.lit(0))
     return (a.join(b, [F.col("a.key") == F.col("b.key"), F.col("a.i") == F.col("b.i"), F.col("a.j") == F.col("b.j"),
                        F.col("a.id") < F.col("b.id"), F.col("a.component") != F.col("b.component"),
                        (F.col("a.i") == F.col("a.j")) | (F.col("a.block") != F.col("b.block")),
                        100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"),
-                       differing <= SKETCH_DISTANCE])
-            .select(F.col("a.id").alias("lo"), F.col("b.id").alias("hi")).distinct())
+                       differing <= SKETCH_DISTANCE, first_shared == F.col("a.key")])
+            .select(F.col("a.id").alias("lo"), F.col("b.id").alias("hi")))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

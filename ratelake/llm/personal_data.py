@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelake.llm.tables import share_package
 from ratelake.llm.text import text_blocks
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -192,6 +193,7 @@ def fit_personal_data(docs: DataFrame, *, sample_documents: int = SAMPLE_DOCUMEN
 
     The size of the sample and the nodes that a document may add are bounded; the patterns label it.
     """
+    share_package(docs.sparkSession)
     n = docs.count()
     share = min(1.0, sample_documents / max(n, 1))
     picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share)).select("text")

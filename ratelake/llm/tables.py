@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,14 @@ from ratelake.session import run_folder
 BROADCAST_BYTES = 32 << 20
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers that see the same folders import this package from where the driver did."""
+    folder = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    known = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in known:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([p for p in known if p] + [folder])
+
+
 class Workspace:
     """A new folder of one run under the shared checkpoint folder.
 
@@ -18,6 +28,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, job: str):
+        share_package(spark)
         self.spark = spark
         self.path = run_folder(spark, job)
         self._written: set[str] = set()
