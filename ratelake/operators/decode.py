@@ -29,9 +29,15 @@ def _path(name: str) -> str:
 
 
 def parse_body(value: Column, nan_as: str = "null") -> Column:
-    """Parse a body into a VARIANT, with each bare NaN read as ``nan_as``; null if not JSON."""
+    """Parse a body into a VARIANT, with each bare NaN read as ``nan_as``; null if not one JSON value.
+
+    The parser stops after the first value. Text whose only closing brace stands at its end holds no
+    more than that; any other must also parse as a list's item and as a field's value.
+    """
     text = F.when(value.contains("NaN"), F.regexp_replace(value, NAN_TOKEN, nan_as)).otherwise(value)
-    return F.try_parse_json(text)
+    whole = text.rlike(r"^[^}]*\}\s*$") | (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+                                         & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(text))
 
 
 def nan_fields(value: Column) -> Column:

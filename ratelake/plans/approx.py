@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelake.entities import BUSINESS, REVIEW
+from ratelake.functions import map_state, trim_space
 from ratelake.plans.curate import current_lines
-from ratelake.plans.reports import report_state
 
 HLL_LG_K = 14
 HEAVY_SHARE = 0.0075
@@ -50,7 +50,7 @@ def approx_heavy_businesses(spark: SparkSession, root: str, share: float = HEAVY
 
 def _reviews_with_state(spark: SparkSession, root: str) -> DataFrame:
     reviews = current_lines(spark, root, REVIEW, "business_id", "useful")
-    businesses = current_lines(spark, root, BUSINESS, "state").select("business_id", report_state("state").alias("state"))
+    businesses = current_lines(spark, root, BUSINESS, "state").select("business_id", map_state(trim_space("state")).alias("state"))
     return reviews.join(businesses, "business_id")
 
 
@@ -83,7 +83,7 @@ def approx_state_vote_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """
     reviews = current_lines(spark, root, REVIEW, "business_id", "useful").where(F.col("useful").isNotNull())
     per_value = reviews.groupBy("business_id", "useful").agg(F.count(F.lit(1)).alias("_w"))
-    states = current_lines(spark, root, BUSINESS, "state").select("business_id", report_state("state").alias("state"))
+    states = current_lines(spark, root, BUSINESS, "state").select("business_id", map_state(trim_space("state")).alias("state"))
     j = per_value.join(states, "business_id")
     g = rank_quantiles(j, "state", "useful", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, weight="_w")
     return g.select("state", F.col("n").cast("bigint").alias("reviews"),

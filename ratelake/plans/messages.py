@@ -12,6 +12,7 @@ from ratelake.functions import parse_utc_instant
 from ratelake.operators.decode import decode_messages, field_quality, message_rejects as rejects_of
 from ratelake.operators.dedup import batch_key_counts, duplicate_gate, latest_by_key
 from ratelake.operators.late import delay_seconds, flag_late
+from ratelake.session import run_folder
 from ratelake.sources.topics import parquet_topic, read_topic
 
 USER_BATCH_SIZE = 2000
@@ -49,8 +50,11 @@ def all_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every message of the three topics that cannot be decoded, with the reason."""
-    return all_rejects(spark, root)
+    """Write every message that cannot be decoded to a quarantine table, with the reason, and return that table."""
+    rejects = all_rejects(spark, root)
+    path = f"{run_folder(spark, 'message_rejects')}/quarantine"
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def message_field_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,8 @@ from ratelake.entities import TOPIC_SCHEMA
 class TopicSource:
     """Where a topic's messages come from.
 
-    ``kind`` is ``"parquet"`` (``path`` a folder, ``pattern`` a file-name glob within it) or
+    ``kind`` is ``"parquet"`` (``path`` a folder, ``pattern`` the name of one table within it, which
+    may be a file or itself a folder of files) or
     ``"kafka"`` (``path`` the bootstrap servers, ``topic`` the topic name).
     """
 
@@ -50,10 +51,7 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
         raw = (spark.read.format("kafka").option("kafka.bootstrap.servers", source.path)
                .option("subscribe", source.topic).option("startingOffsets", "earliest").load())
         return _from_kafka(raw)
-    reader = spark.read.schema(TOPIC_SCHEMA)
-    if source.pattern:
-        reader = reader.option("pathGlobFilter", source.pattern)
-    return reader.parquet(source.path)
+    return spark.read.schema(TOPIC_SCHEMA).parquet(_table_path(source))
 
 
 def stream_subscribe(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -66,11 +64,14 @@ def stream_subscribe(spark: SparkSession, source: TopicSource) -> DataFrame:
             reader = reader.option("maxOffsetsPerTrigger", source.max_offsets_per_trigger)
         return _from_kafka(reader.load())
     reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if source.pattern:
-        reader = reader.option("pathGlobFilter", source.pattern)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    return reader.parquet(source.path)
+    return reader.parquet(_table_path(source))
+
+
+def _table_path(source: TopicSource) -> str:
+    """The topic's table as a glob that only it matches: streams take a file by glob, not by its plain path."""
+    return f"{source.path}/{source.pattern[:-1]}[{source.pattern[-1]}]" if source.pattern else source.path
 
 
 def _from_kafka(raw: DataFrame) -> DataFrame:

@@ -121,16 +121,16 @@ def ingest_user(spark: SparkSession, source: TopicSource, layout: IngestLayout,
     def process(batch: DataFrame, epoch: int) -> None:
         c = classify(batch, USER).persist()
         _quarantine(c, USER, layout, epoch)
-        d = (usable_records(c, USER).withColumn("batch_id", F.floor(F.col("msg_id") / batch_size).cast("bigint"))
+        d = (usable_records(c, USER, ("msg_id", "topic_part", "ts")).withColumn("batch_id", F.floor(F.col("msg_id") / batch_size).cast("bigint"))
              .withColumn("_folder", F.floor(F.col("batch_id") / batches_per_folder).cast("bigint")))
         d.repartition("_folder").write.mode("overwrite").partitionBy("_folder") \
             .parquet(f"{layout.staging}/_epoch={epoch}")
         c.unpersist()
-        staged = spark.read.option("basePath", layout.staging).parquet(layout.staging) \
-            .withColumn("_folder", F.col("_folder").cast("bigint"))
+        staged = spark.read.schema(d.withColumn("_epoch", F.lit(0).cast("bigint")).schema) \
+            .option("basePath", layout.staging).parquet(layout.staging)
         touched = d.select("_folder").distinct()
         group = (staged.join(touched, "_folder", "left_semi").drop("_epoch")
-                 .dropDuplicates(["msg_id"]))
+                 .dropDuplicates(["topic_part", "msg_id"]))
         ok, bad = duplicate_gate(group, "user_id", "batch_id", policy)
         judged = ok.withColumn("_accepted", F.lit(True)).unionByName(bad.withColumn("_accepted", F.lit(False)))
         rows = shape_user(judged).select(F.col("_folder").alias("_batch_id"), "batch_id", "_accepted", "msg_id", "ts",

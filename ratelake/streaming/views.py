@@ -181,15 +181,16 @@ def review_sessions(spark: SparkSession, source: TopicSource, layout: ViewLayout
     buckets of its own users; the sessions of those users are rewritten under the batch id.
     """
     def process(batch: DataFrame, epoch: int) -> None:
-        d = decode_messages(batch, REVIEW).where(F.col("user_id").isNotNull()) \
-            .select("msg_id", "ts", "user_id", "review_id") \
+        d = decode_messages(batch, REVIEW, ("msg_id", "topic_part", "ts")).where(F.col("user_id").isNotNull()) \
+            .select("msg_id", "topic_part", "ts", "user_id", "review_id") \
             .withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)))
         d.repartition("_ub").write.mode("overwrite").partitionBy("_ub").parquet(f"{layout.log}/_batch_id={epoch}")
-        written = spark.read.parquet(f"{layout.log}/_batch_id={epoch}")
+        written = spark.read.schema(d.schema).parquet(f"{layout.log}/_batch_id={epoch}")
         touched = written.select("user_id").distinct()
         buckets = [r._ub for r in written.select("_ub").distinct().collect()]
-        log = spark.read.option("basePath", layout.log).parquet(layout.log).where(F.col("_ub").isin(buckets))
-        mine = log.join(touched, "user_id", "left_semi").drop("_ub", "_batch_id").dropDuplicates(["msg_id"])
+        log = spark.read.schema(d.withColumn("_batch_id", F.lit(0).cast("bigint")).schema) \
+            .option("basePath", layout.log).parquet(layout.log).where(F.col("_ub").isin(buckets))
+        mine = log.join(touched, "user_id", "left_semi").drop("_ub", "_batch_id").dropDuplicates(["topic_part", "msg_id"])
         sessions_of(mine).write.mode("overwrite").parquet(f"{layout.sessions}/_batch_id={epoch}")
 
     micro_batch(stream_subscribe(spark, source), process, layout.checkpoint)
@@ -204,7 +205,9 @@ def live_rating(spark: SparkSession, source: TopicSource, layout: ViewLayout) ->
 
     Review versions live in a keyed store. Each micro-batch upserts its reviews, then recomputes
     the rows of the businesses it touched, both those gaining a version and those losing one. Only
-    versions of reviews that ever named a touched business are shuffled to find their latest.
+    versions of reviews that ever named a touched business are shuffled to find their latest. The
+    touched businesses are found in earlier batches and checkpointed before the write, so a batch that
+    was stopped after it can run again.
     """
     store = KeyedStore(layout.reviews, "review_id", "msg_id", ("review_id", "business_id", "stars"))
 
@@ -213,9 +216,10 @@ def live_rating(spark: SparkSession, source: TopicSource, layout: ViewLayout) ->
         hist = store.history(spark)
         touched = d.select("business_id")
         if hist is not None:
-            old = hist.join(d.select("review_id").distinct(), "review_id", "left_semi").select("business_id")
+            before = hist.where(F.col("_batch_id") < epoch)
+            old = before.join(d.select("review_id").distinct(), "review_id", "left_semi").select("business_id")
             touched = touched.unionByName(old)
-        touched = touched.distinct()
+        touched = touched.distinct().checkpoint()
         store.upsert(d, epoch)
         hist = store.history(spark).drop("_batch_id")
         candidates = hist.join(touched, "business_id", "left_semi").select("review_id").distinct()
