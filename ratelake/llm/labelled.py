@@ -23,4 +23,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(label).cast("int").alias("label"))
     known = known.where("doc_id is not null and label in (0, 1)")
     picks = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
-    return docs.join(F.broadcast(picks[0].unionByName(picks[1])), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(picks[0].unionByName(picks[1])), "doc_id").select("text", "label")
