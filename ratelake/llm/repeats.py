@@ -255,7 +255,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_i
     late = strings.join(firsts, "string").where(F.struct("doc_id", "start") > F.col("first"))
     spans = copies.unionByName(sorted_.mapInArrow(_by_suffixes, span)).unionByName(
         late.select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
-    spans = work.side(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
+    spans = work.save(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     work.drop("runs", "kinds", "edges", "repeated")
     return source.join(spans, "doc_id", "left").mapInArrow(
         _remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
