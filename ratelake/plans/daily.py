@@ -80,6 +80,15 @@ def stored_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return tagged_json_import(items, BUSINESS_STORE_SCHEMA, keep=("snapshot_id",))
 
 
+def stored_items(spark: SparkSession, root: str, table: str, schema: T.StructType, key: str) -> DataFrame:
+    """Typed rows of every snapshot in ``table``: of the items that repeat a key within one, the last.
+
+    Items without a key are left out.
+    """
+    rows = tagged_json_import(read_table(spark, root, table), schema, keep=("snapshot_id", "item_id"))
+    return latest_by_key(rows.where(F.col(key).isNotNull()), ["snapshot_id", key], "item_id").drop("item_id")
+
+
 def business_snapshot_import(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the tagged business snapshots, one per item."""
     return stored_snapshots(spark, root)
@@ -142,42 +151,74 @@ def refresh_into(spark: SparkSession, root: str, base: str, as_of: dt.datetime)
     return spark.createDataFrame(counts, "entity string, snapshot_id string, rows bigint")
 
 
-def _numbered(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _numbered(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed snapshot rows with ``_k``, the snapshot's position in id order, and the id table."""
-    rows = stored_snapshots(spark, root)
     ids = rows.select("snapshot_id").distinct()
     ids = ids.select("snapshot_id", (F.row_number().over(Window.orderBy("snapshot_id")) - 1).alias("_k"))
     return rows.join(F.broadcast(ids), "snapshot_id"), ids
 
 
-def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_changes(snapshots: DataFrame, key: str) -> DataFrame:
     """Change sets between each snapshot and the one before it."""
-    rows, ids = _numbered(spark, root)
+    rows, ids = _numbered(snapshots)
+    values = [c for c in snapshots.columns if c not in ("snapshot_id", key)]
     new = rows.where(F.col("_k") > 0)
     old = rows.withColumn("_k", F.col("_k") + 1).drop("snapshot_id")
-    last = ids.agg(F.max("_k")).first()[0]
-    old = old.where(F.col("_k") <= last)
-    ch = change_capture(old, new.drop("snapshot_id"), "business_id", _BUSINESS_VALUES, by=["_k"])
     names = ids.select("_k", "snapshot_id").join(
         ids.select((F.col("_k") + 1).alias("_k"), F.col("snapshot_id").alias("prev_snapshot_id")), "_k")
-    return ch.join(F.broadcast(names), "_k").select("snapshot_id", "prev_snapshot_id", "business_id", "op",
-                                                      "changed", "before", "after")
+    old = old.join(F.broadcast(names.select("_k")), "_k", "left_semi")
+    ch = change_capture(old, new.drop("snapshot_id"), key, values, by=["_k"])
+    return ch.join(F.broadcast(names), "_k").select("snapshot_id", "prev_snapshot_id", key, "op", "changed", "before", "after")
+
+
+def _write_changes(spark: SparkSession, snapshots: DataFrame, key: str, job: str) -> DataFrame:
+    """The change sets as read back from a new table with one folder per snapshot."""
+    path = f"{run_folder(spark, job)}/changes"
+    changes = snapshot_changes(snapshots, key)
+    changes.write.partitionBy("snapshot_id").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
 
 
 def business_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Inserts, updates and deletes between consecutive business snapshots, written per snapshot."""
-    path = f"{run_folder(spark, 'business_changes')}/changes"
-    snapshot_changes(spark, root).write.mode("overwrite").partitionBy("snapshot_id").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select("snapshot_id", "prev_snapshot_id", "business_id", "op", "changed", "before", "after")
+    return _write_changes(spark, stored_snapshots(spark, root), "business_id", "business_changes")
+
+
+def review_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Inserts, updates and deletes between consecutive review snapshots, written per snapshot."""
+    reviews = stored_items(spark, root, "review_snapshots", REVIEW_STORE_SCHEMA, "review_id")
+    return _write_changes(spark, reviews, "review_id", "review_changes")
+
+
+def user_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Inserts, updates and deletes between consecutive user snapshots, written per snapshot."""
+    users = stored_items(spark, root, "user_snapshots", USER_STORE_SCHEMA, "user_id")
+    return _write_changes(spark, users, "user_id", "user_changes")
+
+
+def review_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored review with its business and author as of the first snapshot that holds the review.
+
+    Later snapshots add reviews and change none. Where that first snapshot lacks the business or the
+    author, their columns are null.
+    """
+    reviews = stored_items(spark, root, "review_snapshots", REVIEW_STORE_SCHEMA, "review_id")
+    first = reviews.groupBy("review_id").agg(
+        F.min_by(F.struct("snapshot_id", "user_id", "business_id", "stars"), "snapshot_id").alias("r")).select("review_id", "r.*")
+    businesses = stored_items(spark, root, "business_snapshots", BUSINESS_STORE_SCHEMA, "business_id").select(
+        "snapshot_id", "business_id", *[F.col(c).alias(f"business_{c}") for c in ("name", "city", "state", "stars", "is_open")])
+    users = stored_items(spark, root, "user_snapshots", USER_STORE_SCHEMA, "user_id").select(
+        "snapshot_id", "user_id", *[F.col(c).alias(f"user_{c}") for c in ("review_count", "fans", "average_stars")])
+    joined = first.join(businesses, ["snapshot_id", "business_id"], "left").join(users, ["snapshot_id", "user_id"], "left")
+    return joined.select(*first.columns, *businesses.columns[2:], *users.columns[2:])
 
 
 def dim_business_merge(spark: SparkSession, root: str) -> DataFrame:
     """The business dimension kept current by merging each day's changes, oldest first."""
-    rows, ids = _numbered(spark, root)
+    rows, ids = _numbered(stored_snapshots(spark, root))
     order = [r.snapshot_id for r in ids.orderBy("_k").collect()]
     shared_root(spark)
-    changes = snapshot_changes(spark, root).checkpoint()
+    changes = snapshot_changes(stored_snapshots(spark, root), "business_id").checkpoint()
     base = run_folder(spark, "dim_business_merge")
     table = rows.where(F.col("snapshot_id") == order[0]).select(*BUSINESS_STORE_COLUMNS, F.col("snapshot_id").alias("last_snapshot"))
     path = f"{base}/v0"
@@ -195,7 +236,7 @@ def dim_business_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def business_history(spark: SparkSession, root: str) -> DataFrame:
     """One row per business version over the snapshots, with its validity range."""
-    rows, ids = _numbered(spark, root)
+    rows, ids = _numbered(stored_snapshots(spark, root))
     w = Window.partitionBy("business_id").orderBy("_k")
     cur = F.struct(*_BUSINESS_VALUES)
     t = rows.withColumn("_v", cur).withColumn("_pv", F.lag("_v").over(w)).withColumn("_pk", F.lag("_k").over(w))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.entities import REVIEW, Entity
+from ratelake.entities import BUSINESS, REVIEW, USER, Entity
 from ratelake.plans.ranking import row_index
+from ratelake.session import run_folder
 from ratelake.sources.files import read_table, scan_csv, scan_jsonl
 from ratelake.sources.topics import TopicSource, encode_messages, publish
 
@@ -45,27 +46,24 @@ def paced_replay(spark: SparkSession, lines: DataFrame, entity: Entity, sink_pat
                  limit: int = REPLAY_LIMIT) -> DataFrame:
     """Feed lines into a topic gradually: at most ``limit`` lines per trigger, in line order.
 
-    Lines get their 0-based position in line order; a ``rate-micro-batch`` stream then emits
-    exactly ``limit`` positions per trigger, and each trigger publishes the lines at those
-    positions under its trigger number. Nothing is lost or reordered, and a restart resumes at the
-    next trigger from the checkpoint.
+    Lines are staged in one folder per trigger, by their position in line order. A ``rate-micro-batch``
+    stream then counts the triggers, and each publishes the lines of its folder under its number. Nothing
+    is lost or reordered, and a restart resumes at the next trigger from the checkpoint.
     """
-    indexed = row_index(lines, "line_no", "_pos")
-    body = F.to_json(F.struct(*[F.col(n) for n in entity.field_names]), {"ignoreNullFields": "false"})
-    staged = indexed.select("_pos", "line_no", F.col(entity.key).alias("key"), body.alias("value")).checkpoint()
-    total = staged.count()
-    triggers = -(-total // limit)
-    if triggers == 0:
+    messages = encode_messages(lines, entity.key, entity.field_names, "line_no").withColumnRenamed("seq", "line_no")
+    placed = row_index(messages, "line_no", "_pos").select("line_no", "key", "value", F.expr(f"_pos div {limit}").alias("trigger"))
+    staging = run_folder(spark, "replay_lines")
+    placed.repartition("trigger").write.partitionBy("trigger").parquet(staging)
+    staged = spark.read.schema(placed.schema).parquet(staging)
+    triggers = (staged.agg(F.max("trigger")).first()[0] or 0) + 1
+    if staged.isEmpty():
         return spark.createDataFrame([], "line_no bigint, value string, trigger bigint")
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", limit).load()
 
     def send(batch: DataFrame, trigger: int) -> None:
         if trigger >= triggers:
             return
-        lo, hi = trigger * limit, (trigger + 1) * limit
-        chunk = staged.where((F.col("_pos") >= lo) & (F.col("_pos") < hi)) \
-            .select("line_no", "key", "value", F.lit(trigger).cast("bigint").alias("trigger"))
-        chunk.write.mode("overwrite").parquet(f"{sink_path}/trigger={trigger}")
+        staged.where(F.col("trigger") == trigger).write.mode("overwrite").parquet(f"{sink_path}/trigger={trigger}")
 
     query = ticks.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint).start()
     try:
@@ -82,9 +80,19 @@ def paced_replay(spark: SparkSession, lines: DataFrame, entity: Entity, sink_pat
     return out.select("line_no", "value", F.col("trigger").cast("bigint"))
 
 
+def _replay(spark: SparkSession, root: str, entity: Entity, limit: int) -> DataFrame:
+    base = run_folder(spark, f"{entity.name}_replay")
+    lines = read_table(spark, root, entity.source_table)
+    return paced_replay(spark, lines, entity, f"{base}/topic/{entity.topic}", f"{base}/_checkpoint", limit)
+
+
 def review_paced_replay(spark: SparkSession, root: str, limit: int = REPLAY_LIMIT) -> DataFrame:
     """The review file fed into the reviews topic at most ``limit`` lines per trigger."""
-    from ratelake.session import run_folder
-    base = run_folder(spark, "review_replay")
-    lines = read_table(spark, root, REVIEW.source_table)
-    return paced_replay(spark, lines, REVIEW, f"{base}/topic/{REVIEW.topic}", f"{base}/_checkpoint", limit)
+    return _replay(spark, root, REVIEW, limit)
+
+
+def business_user_paced_replay(spark: SparkSession, root: str, limit: int = REPLAY_LIMIT) -> DataFrame:
+    """The business and user files fed into their topics, each at most ``limit`` lines per trigger."""
+    sent = [_replay(spark, root, entity, limit).select(F.lit(entity.topic).alias("topic"), "line_no", "value", "trigger")
+            for entity in (BUSINESS, USER)]
+    return sent[0].unionByName(sent[1])
