@@ -23,6 +23,7 @@ def prior_max(df: DataFrame, order: str, value: str, by: Sequence[str] = (), out
               rows_per_bucket: int = ROWS_PER_BUCKET, initial: str | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same ``by`` group with smaller ``order``.
 
+    ``order`` is a whole number. Rows of equal ``order`` see the same maximum, in whatever order they come.
     ``initial`` names a column holding the greatest value seen before any row of ``df`` (for a
     stream, the maximum of earlier micro-batches); it takes part in every row's maximum.
     """
@@ -39,7 +40,7 @@ def prior_max(df: DataFrame, order: str, value: str, by: Sequence[str] = (), out
     before = per_bucket.select(*keys, "_b", F.max("_bm").over(
         Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     within = F.max(value).over(Window.partitionBy(*keys, "_b").orderBy(order)
-                               .rowsBetween(Window.unboundedPreceding, -1))
+                               .rangeBetween(Window.unboundedPreceding, -1))
     t = t.withColumn("_within", within).join(before, [*keys, "_b"], "left")
     t = t.withColumn(out, F.greatest("_within", "_before", *([initial] if initial else [])))
     return t.drop("_lo", "_w", "_b", "_within", "_before", *([] if by else ["_all"]))
