@@ -2,11 +2,12 @@
 
 A byte goes if some string of ``length`` bytes around it also starts earlier: in a document of smaller id,
 or further up in the same one. To bring equal strings together without comparing all texts, each string
-is filed under its anchor: the 40 bytes in it whose hash is least, which are the same wherever the string
+is filed under its anchor: the 28 bytes in it whose hash is least, which are the same wherever the string
 stands. Neighbouring strings share anchors, so a text is a sequence of runs, about one in 35 bytes, and
 only runs whose anchor is repeated matter.
 
-Runs with equal surroundings are settled by their first occurrence. What remains are the edges of shared
+Later copies of whole texts go at once and take no part in the search, as the first copy holds all their
+strings. Runs with equal surroundings are settled by their first occurrence. What remains are the edges of shared
 passages, where surroundings differ. There, tasks build a suffix array over the surroundings that share a
 core of 70 bytes; strings that begin alike are neighbours in it, and the first of each equal set stays.
 """
@@ -26,7 +27,7 @@ from ratelake.llm.tables import Workspace
 from ratelake.llm.text import hash_words, text_blocks
 
 LENGTH = 100
-ANCHOR_BYTES = 40
+ANCHOR_BYTES = 28
 #: Bytes beside the anchor that strings must share to be compared; each string has so many on one side.
 SIDE_BYTES = (LENGTH - ANCHOR_BYTES) // 2
 #: Suffix arrays are built over symbols of so many bytes, in step with the anchor.
@@ -222,6 +223,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _later_copies(work: Workspace, docs: DataFrame) -> DataFrame:
+    """``(doc_id, hash, size)`` of texts that a document of smaller id holds as a whole."""
+    texts = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").cast("bigint").alias("size"),
+                        F.unhex(F.substring(F.sha2(F.col("text").cast("binary"), 256), 1, 32)).alias("digest"))
+    digests = work.save(texts.where(F.col("size") >= LENGTH), "digests")
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return digests.join(work.side(firsts.select("digest", "first"), "firsts"), "digest").where("doc_id > first").select("doc_id", "hash", "size")
+
+
 def remove_repeats(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every document.
 
@@ -233,9 +243,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_i
 
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
     named = source.where("doc_id is not null")
-    repeated = work.side(named.mapInArrow(_anchors, "anchor bigint, n int").groupBy("anchor").agg(F.sum("n").alias("n"))
+    whole = _later_copies(work, named)
+    known = named.withColumn("hash", F.xxhash64("text")).join(
+        work.side(whole.select("doc_id", "hash").distinct(), "whole"), ["doc_id", "hash"], "left_anti").select("doc_id", "text")
+    repeated = work.side(known.mapInArrow(_anchors, "anchor bigint, n int").groupBy("anchor").agg(F.sum("n").alias("n"))
                          .where("n > 1").select("anchor"), "repeated")
-    runs = named.mapInArrow(_runs, "anchor bigint, around bigint, doc_id bigint, start bigint, n int, at int")
+    runs = known.mapInArrow(_runs, "anchor bigint, around bigint, doc_id bigint, start bigint, n int, at int")
     runs = work.save(runs.join(repeated, "anchor"), "runs")
     kinds = work.save(runs.groupBy("anchor", "around", "n").agg(F.min(F.struct("doc_id", "start", "at")).alias("first")), "kinds")
     copies = runs.join(kinds, ["anchor", "around", "n"]).where(F.struct("doc_id", "start") > F.struct("first.doc_id", "first.start"))
@@ -244,7 +257,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_i
     mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
     spots = work.side(kinds.join(mixed, "anchor", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("first.start", "n", "first.at")).alias("runs")), "spots")
-    edges = work.save(named.join(spots, "doc_id").mapInArrow(
+    edges = work.save(known.join(spots, "doc_id").mapInArrow(
         _edges, "core bigint, doc_id bigint, start bigint, n int, step int, bytes binary"), "edges")
     cores = work.side(edges.groupBy("core").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "cores")
     shared = edges.join(cores, "core")
@@ -254,9 +267,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_i
     firsts = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     late = strings.join(firsts, "string").where(F.struct("doc_id", "start") > F.col("first"))
     spans = copies.unionByName(sorted_.mapInArrow(_by_suffixes, span)).unionByName(
-        late.select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+        late.select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))).unionByName(
+        whole.select("doc_id", F.lit(0).cast("bigint").alias("start"), F.col("size").alias("end")))
     spans = work.save(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
-    work.drop("runs", "kinds", "edges", "repeated")
+    work.drop("runs", "kinds", "edges", "repeated", "digests")
     return source.join(spans, "doc_id", "left").mapInArrow(
         _remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
