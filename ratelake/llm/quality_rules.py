@@ -20,13 +20,13 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 CORE_SHARE, ROUNDS = 0.75, 4
 #: Sources with fewer documents of a language are judged together, and groups that stay smaller not at all.
 LEAST_GROUP = 100
-#: The median and the one-in-ten-thousand quantile of the squared distance in four dimensions if all
-#: documents followed one normal distribution. Real text has longer tails, hence the tolerance.
-MEDIAN_DISTANCE, FAR_DISTANCE, TOLERANCE = 3.357, 23.51, 3.0
+#: The median and the one-in-a-million quantile of the squared distance in four dimensions if all documents
+#: followed one normal distribution. Distances are scaled to that median, which lies among the core documents.
+MEDIAN_DISTANCE, FAR_DISTANCE = 3.357, 33.38
 FEATURES = ["f1", "f2", "f3", "f4"]
-#: Deviations that never matter: most clean documents have no symbol or repeated line at all, and a plain
+#: A deviation that never matters: most clean documents have no symbol or repeated line at all, and a plain
 #: covariance would make a single one infinitely far.
-LEAST_DEVIATION = [0.05, 0.15, 0.05, 0.05]
+LEAST_DEVIATION = 0.05
 
 
 def _words(text: Column) -> Column:
@@ -82,12 +82,12 @@ def _vector() -> dict[str, Column]:
 
 
 def _factor(group: DataFrame) -> DataFrame:
-    """Add the Cholesky factor ``l11..l44`` of each group's covariance ``c11..c44`` plus the least deviations."""
+    """Add the Cholesky factor ``l11..l44`` of each group's covariance ``c11..c44`` plus the least deviation."""
     size = range(1, len(FEATURES) + 1)
     for i in size:
         for j in range(1, i + 1):
             rest = F.col(f"c{j}{i}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(1, j)), F.lit(0.0))
-            group = group.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_DEVIATION[i - 1] ** 2) if i == j else rest / F.col(f"l{j}{j}"))
+            group = group.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_DEVIATION ** 2) if i == j else rest / F.col(f"l{j}{j}"))
     return group
 
 
@@ -149,7 +149,7 @@ def judge_documents(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     rest = stats.join(groups, ["lang", "source"], "left").where("base_failed or cohort is null").select(*columns)
     out = judged.select(*columns, "distance").unionByName(rest.withColumn("distance", F.lit(None).cast("double")))
-    return out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= TOLERANCE * FAR_DISTANCE))
+    return out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FAR_DISTANCE))
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:

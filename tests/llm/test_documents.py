@@ -121,6 +121,15 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert {i for i, r in got.items() if not r.kept} == {i for i, *_ in noisy}
 
 
+def test_menus_are_outliers(spark):
+    # Invented texts; the odd ones have a symbol for every second word.
+    plain = [(i, " ".join(f"w{(i * 31 + k * k) % 997}" for k in range(100 + i % 50)), "en", "a") for i in range(300)]
+    menus = [(1000 + i, " ".join(f"w{(i * 37 + k * k) % 997}" + " |" for k in range(90)), "en", "a") for i in range(20)]
+    sparse = [(2000, plain[7][1] + " a & b", "en", "a")]
+    got = by_id(quality_rules.judge_documents(spark, spark.createDataFrame(plain + menus + sparse, "doc_id bigint, text string, lang string, source string")))
+    assert {i for i, r in got.items() if not r.kept} == {i for i, *_ in menus}
+
+
 def test_licenses(spark):
     texts = ["Released under the MIT License.", "mit-license cc\nby cc by", None, "", "gnu general public",
              "x " * 900 + "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
