@@ -4,7 +4,9 @@ Each document's statistics are turned into a vector. Per language and source, th
 determinant gives a location and a covariance that up to a quarter of odd documents can't distort:
 starting from medians and median deviations, the closest three quarters of the documents are chosen and
 their mean and covariance taken, again and again. Documents too far away by Mahalanobis distance are
-rejected. All steps are aggregations over the small table of statistics.
+rejected. Sources with few documents are judged together, and languages with few by the estimates of all
+languages; as these differ in the length of words, it counts relative to the language's median. All steps
+are aggregations over the small table of statistics.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ WHITE_SPACE = r"[ \t-\r]+"
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 #: Share of a group's documents that the estimates rest on, and rounds of choosing them.
 CORE_SHARE, ROUNDS = 0.75, 4
-#: Sources with fewer documents of a language are judged together, and groups that stay smaller not at all.
+#: Sources with fewer documents of a language are judged together, and groups that stay smaller by the whole table.
 LEAST_GROUP = 100
 #: The median and the one-in-a-million quantile of the squared distance in four dimensions if all documents
 #: followed one normal distribution. Distances are scaled to that median, which lies among the core documents.
@@ -105,32 +107,49 @@ def robust_distances(work: Workspace, stats: DataFrame, group: list[str]) -> Dat
 
     ``stats`` has the vector ``f1..f4`` and group columns without nulls.
     """
-    middle = stats.groupBy(*group).agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"m{i}") for i, f in enumerate(FEATURES, 1)])
+    keep = [*group, *[f"m{i}" for i in range(1, 5)], *[f"l{i}{j}" for i in range(1, 5) for j in range(1, i + 1)]]
+    middle = work.side(stats.groupBy(*group).agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"m{i}") for i, f in enumerate(FEATURES, 1)]), "middle")
     spread = stats.join(middle, group).groupBy(*group).agg(
         *[F.first(f"m{i}").alias(f"m{i}") for i in range(1, 5)],
         *[F.percentile_approx(F.abs(F.col(f) - F.col(f"m{i}")), 0.5, 1000).alias(f"s{i}") for i, f in enumerate(FEATURES, 1)])
     diagonal = {f"c{i}{j}": (F.col(f"s{i}") * F.col(f"s{i}") * 2.198 if i == j else F.lit(0.0)) for i in range(1, 5) for j in range(i, 5)}
-    model = work.save(_factor(spread.withColumns(diagonal)), "start")
-    keep = [*group, *[f"m{i}" for i in range(1, 5)], *[f"l{i}{j}" for i in range(1, 5) for j in range(1, i + 1)]]
+    model = work.side(_factor(spread.withColumns(diagonal)).select(*keep), "start")
     for step in range(ROUNDS):
-        near = stats.join(model.select(*keep), group).withColumn("distance", _distance())
-        limit = near.groupBy(*group).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
+        near = stats.join(model, group).withColumn("distance", _distance())
+        limit = work.side(near.groupBy(*group).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")), f"limit{step}")
         core = near.join(limit, group).where("distance <= limit")
         moments = core.groupBy(*group).agg(
             *[F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES, 1)],
             *[F.covar_pop(FEATURES[i - 1], FEATURES[j - 1]).alias(f"c{i}{j}") for i in range(1, 5) for j in range(i, 5)])
-        model = work.save(_factor(moments), f"round{step}")
-    far = stats.join(model.select(*keep), group).withColumn("distance", _distance())
-    scale = far.groupBy(*group).agg((F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE).alias("scale"))
+        model = work.side(_factor(moments).select(*keep), f"round{step}")
+    far = stats.join(model, group).withColumn("distance", _distance())
+    scale = work.side(far.groupBy(*group).agg((F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE).alias("scale")), "scale")
     return far.join(scale, group).withColumn("distance", F.col("distance") / F.greatest("scale", F.lit(1.0))).drop(*keep[len(group):], "scale")
 
 
+def _cohorts(work: Workspace, good: DataFrame) -> DataFrame:
+    """Per language and source, the cohorts that its documents count in, and whether each is the one that judges them.
+
+    ``usual`` is the language's median of ``f1``. The cohort of all documents only exists if it judges any.
+    """
+    usual = good.groupBy("lang").agg(F.percentile_approx("f1", 0.5, 1000).alias("usual"))
+    groups = good.groupBy("lang", "source").count().withColumn(
+        "cohort", F.when(F.col("count") >= LEAST_GROUP, F.col("source")).otherwise("other"))
+    sizes = groups.groupBy("lang", "cohort").agg(F.sum("count").alias("members"))
+    large = F.col("members") >= LEAST_GROUP
+    own = F.struct(F.col("lang").alias("cohort_lang"), "cohort", F.lit(True).alias("judges"))
+    everyone = F.struct(F.lit("all").alias("cohort_lang"), F.lit("all").alias("cohort"), (~large).alias("judges"))
+    groups = groups.join(sizes, ["lang", "cohort"]).join(usual, "lang")
+    groups = work.side(groups.select("lang", "source", "usual", F.inline(F.when(large, F.array(own, everyone)).otherwise(F.array(everyone)))), "groups")
+    return groups.where("judges") if groups.where("judges and cohort_lang = 'all'").isEmpty() else groups
+
+
 def judge_documents(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                     source: str = "source") -> DataFrame:
     """Statistics and verdict of every document.
 
     Returns ``doc_id``, the counts of ``text_statistics``, ``base_failed`` (too short or too repetitive),
-    ``distance`` (null where not judged) and ``kept``. Null texts have no words. Null languages and sources
+    ``distance`` (null where ``base_failed``) and ``kept``. Null texts have no words. Null languages and sources
     form groups of their own. Repeated rows each get a row; other columns are ignored.
     """
     work = Workspace(spark, "quality_rules")
@@ -140,14 +159,11 @@ def judge_documents(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     stats = work.save(text_statistics(known), "statistics")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed)
-    counts = stats.where("not base_failed").groupBy("lang", "source").count()
-    groups = counts.withColumn("cohort", F.when(F.col("count") >= LEAST_GROUP, F.col("source")).otherwise("other"))
-    sizes = groups.groupBy("lang", "cohort").agg(F.sum("count").alias("members")).where(F.col("members") >= LEAST_GROUP)
-    groups = work.save(groups.join(sizes, ["lang", "cohort"]).select("lang", "source", "cohort"), "groups")
-    judged = stats.where("not base_failed").join(groups, ["lang", "source"]).withColumns(_vector())
-    judged = robust_distances(work, work.save(judged, "vectors"), ["lang", "cohort"])
+    good = stats.where("not base_failed").withColumns(_vector())
+    members = good.join(_cohorts(work, good), ["lang", "source"]).withColumn("f1", F.col("f1") - F.col("usual"))
+    judged = robust_distances(work, work.save(members, "vectors"), ["cohort_lang", "cohort"]).where("judges")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    rest = stats.join(groups, ["lang", "source"], "left").where("base_failed or cohort is null").select(*columns)
+    rest = stats.where("base_failed").select(*columns)
     out = judged.select(*columns, "distance").unionByName(rest.withColumn("distance", F.lit(None).cast("double")))
     return out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FAR_DISTANCE))
 

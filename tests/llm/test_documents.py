@@ -130,6 +130,16 @@ def test_menus_are_outliers(spark):
     assert {i for i, r in got.items() if not r.kept} == {i for i, *_ in menus}
 
 
+def test_small_languages_are_judged(spark):
+    # Invented texts; the words of the rare language are longer.
+    plain = [(i, " ".join(f"w{(i * 31 + k * k) % 997}" for k in range(100 + i % 50)), "en", "a") for i in range(300)]
+    rare = [(1000 + i, " ".join(f"longerword{(i * 31 + k * k) % 997}" for k in range(100 + i)), "fi", "a") for i in range(9)]
+    odd = [(2000, " ".join(f"longerword{k} |" for k in range(90)), "fi", "a")]
+    for docs in (plain + rare + odd, rare + odd):
+        got = by_id(quality_rules.judge_documents(spark, spark.createDataFrame(docs, "doc_id bigint, text string, lang string, source string")))
+        assert len(got) == len(docs) and {i for i, r in got.items() if not r.kept} == {2000}
+
+
 def test_licenses(spark):
     texts = ["Released under the MIT License.", "mit-license cc\nby cc by", None, "", "gnu general public",
              "x " * 900 + "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
