@@ -1,15 +1,16 @@
-"""License notices in documents: exact phrases, and blocks of text similar to known notices.
+"""License notices in documents: exact phrases, and passages similar to known notices.
 
 The similarity search is an exact set-similarity join by containment. A template's words are ordered by
-how many documents hold them, rarest first. A block that contains at least the threshold's share of
-them must hold one of the first few, so only blocks around such a word are looked at; the numbers of
-words left on either side bound the overlap further, and what remains is counted exactly. Blocks are
-lines; longer lines are searched in overlapping windows, so no notice is split.
+how many documents hold them, rarest first. A passage that contains at least the threshold's share of
+them must hold one of the first few, so only the surroundings of such a word are looked at, and what
+they contain is counted exactly. Passages run over line breaks, as notices are wrapped, and are at most
+twice as long as the template, which leaves room for comment marks and inserted names.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm.tables import share_package
-from ratelake.llm.text import ALPHANUMERIC, TextBlock, Words, find_words, hash_words, text_blocks
+from ratelake.llm.text import ALPHANUMERIC, TextBlock, find_words, hash_words, text_blocks
 
 #: Phrases whose words, standing consecutively, name a license, and the label of each.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -68,7 +69,7 @@ class _Templates:
         self.labels = [label for label, _ in templates]
         self.members = [np.sort(self.order[np.searchsorted(words, s)]) for s in sets]
         self.needed = [max(1, math.ceil(containment * len(m) - 1e-9)) for m in self.members]
-        self.window = 2 * max((len(_hashes(text)) for _, text in templates), default=1)
+        self.longest = [2 * len(_hashes(text)) for _, text in templates]
         self.by_prefix: dict[int, list[int]] = {}
         for k, (m, need) in enumerate(zip(self.members, self.needed)):
             for place in m[:len(m) - need + 1].tolist():
@@ -82,20 +83,26 @@ class _Templates:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), max(n - 1, 0))
         return np.where(self.vocabulary[at] == hashes, self.order[at], n) if n else np.zeros(len(hashes), np.int64)
 
-    def similar(self, block_places: np.ndarray) -> dict[int, float]:
-        """Templates that the block's words contain to the threshold, with the share contained."""
-        held = np.unique(block_places[block_places < len(self.vocabulary)])
-        found = {}
-        for at, place in enumerate(held.tolist()):
-            for k in self.by_prefix.get(place, ()):
-                members = self.members[k]
-                after = min(len(members) - int(np.searchsorted(members, place)), len(held) - at)
-                before = min(int(np.searchsorted(members, place)), at)
-                if k not in found and before + after >= self.needed[k]:
-                    common = len(np.intersect1d(held, members, assume_unique=True))
-                    if common >= self.needed[k]:
-                        found[k] = common / len(members)
-        return found
+    def passage(self, k: int, places: list[int]) -> tuple[int, int, int] | None:
+        """First and last word of the passage that holds most of template ``k``, of such the shortest and first, and how many.
+
+        None if no passage holds enough.
+        """
+        members, held, begin = set(self.members[k].tolist()), Counter(), 0
+        at = [i for i, place in enumerate(places) if place in members]
+        if len({places[i] for i in at}) < self.needed[k]:
+            return None
+        best = (0, 0, 0)
+        for end in at:
+            held[places[end]] += 1
+            while end - at[begin] >= self.longest[k] or held[places[at[begin]]] > 1:
+                held[places[at[begin]]] -= 1
+                if not held[places[at[begin]]]:
+                    del held[places[at[begin]]]
+                begin += 1
+            best = max(best, (len(held), at[begin] - end, -end))
+        common, length, end = best[0], -best[1], -best[2]
+        return (end - length, end, common) if common >= self.needed[k] else None
 
 
 def _phrase_places(hashes: np.ndarray, rows: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -123,19 +130,12 @@ def _template_words(vocabulary):
     return run
 
 
-def _lines(block: TextBlock, words: Words) -> np.ndarray:
-    """A number for each word that rises with every line break and every new row."""
-    breaks = np.cumsum(block.data == 10)
-    row = np.repeat(np.arange(len(block.offsets) - 1), words.counts)
-    return (breaks[words.starts] if len(words.starts) else np.zeros(0, np.int64)) + row
-
-
 def find_licenses(spark: SparkSession, docs: DataFrame, *, phrases: dict[str, str] | None = None,
                   templates: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_words, spans)`` for every document.
 
-    Spans are the places of license phrases (``phrase`` true) and the blocks similar to a template. Words
+    Spans are the places of license phrases (``phrase`` true) and the passages similar to a template. Words
     are runs of letters, digits and non-ASCII characters, A-Z lower-cased, counted from 0. Null and empty
     texts have no words and no spans. Repeated rows each get a row; other columns are ignored.
     """
@@ -167,19 +167,18 @@ def find_licenses(spark: SparkSession, docs: DataFrame, *, phrases: dict[str, st
             for phrase, label in names:
                 for at in _phrase_places(hashes, rows, phrase).tolist():
                     add(at, at + len(phrase) - 1, label, True, 1.0)
-            places, lines = notices.places(hashes), _lines(block, words)
+            places = notices.places(hashes)
             hits = np.flatnonzero(notices.prefix[places]) if len(notices.vocabulary) else np.zeros(0, np.int64)
-            begin, end = np.searchsorted(lines, lines[hits], "left"), np.searchsorted(lines, lines[hits], "right")
-            half, windows = notices.window // 2, set()
-            for hit, lo, hi in zip(hits.tolist(), begin.tolist(), end.tolist()):
-                if hi - lo <= notices.window:
-                    windows.add((lo, hi))
-                else:
-                    step = (hit - lo) // half
-                    windows.update((lo + k * half, min(lo + (k + 2) * half, hi)) for k in (step - 1, step) if k >= 0)
-            for lo, hi in sorted(windows):
-                for k, share in notices.similar(places[lo:hi]).items():
-                    add(lo, hi - 1, notices.labels[k], False, share)
+            done = [-1] * len(notices.labels)
+            for hit, row in zip(hits.tolist(), rows[hits].tolist()):
+                for k in notices.by_prefix[int(places[hit])]:
+                    if hit > done[k]:
+                        reach = notices.longest[k]
+                        lo, hi = max(int(words.first[row]), hit - reach + 1, done[k] + 1), min(int(words.first[row + 1]), hit + reach)
+                        if found := notices.passage(k, places[lo:hi].tolist()):
+                            first, last, common = found
+                            add(lo + first, lo + last, notices.labels[k], False, common / len(notices.members[k]))
+                            done[k] = lo + last
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("doc_id"), pa.array(words.counts.astype(np.int64)),
                  pa.array(spans, pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("label", pa.string()),

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -150,6 +151,17 @@ def test_licenses(spark):
     assert "mit" in {s.label for s in got[5].spans} and not got[4].spans and got[2].n_words == 0
 
 
+def test_wrapped_notices(spark):
+    texts = ["\n".join(f"{mark} {line}" for line in textwrap.wrap(notice, 60)) for _, notice in licenses.TEMPLATES for mark in ("#", " *", "//")]
+    labels = [label for label, _ in licenses.TEMPLATES for _ in range(3)]
+    apart = " ".join("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                     "documentation files, to deal in the Software without restriction".replace(" ", " and so on ").split())
+    docs = [f"int a;\n{t}\nint b;" for t in texts] + [apart]
+    got = by_id(licenses.find_licenses(spark, spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string")))
+    assert [label in {s.label for s in got[i].spans if not s.phrase} for i, label in enumerate(labels)] == [True] * len(labels)
+    assert not got[len(labels)].spans
+
+
 def test_personal_data(spark):
     # Invented addresses, numbers and keys.
     texts = ["Mail a.b@c.example.org, call +49 (30) 1234-567 now", "1.2.3.4 999.1.1.1, 4111 1111 1111 1111", None, "", "a@b @@ x@", "9" * 30_000]
