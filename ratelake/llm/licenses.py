@@ -41,6 +41,7 @@ TEMPLATES = [
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("all-rights-reserved", "All rights reserved"),
     ("all-rights-reserved", "All rights reserved. No part of this publication may be reproduced, distributed or "
                             "transmitted in any form or by any means without the prior written permission of the publisher"),
 ]

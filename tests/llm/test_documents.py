@@ -162,6 +162,12 @@ def test_wrapped_notices(spark):
     assert not got[len(labels)].spans
 
 
+def test_short_notices(spark):
+    texts = ["Some prose.\nAll rights reserved.", "All of us have rights, and a table was reserved."]
+    got = by_id(licenses.find_licenses(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert {i: [(s.first_word, s.last_word, s.label) for s in r.spans] for i, r in got.items()} == {0: [(2, 4, "all-rights-reserved")], 1: []}
+
+
 def test_personal_data(spark):
     # Invented addresses, numbers and keys.
     texts = ["Mail a.b@c.example.org, call +49 (30) 1234-567 now", "1.2.3.4 999.1.1.1, 4111 1111 1111 1111", None, "", "a@b @@ x@", "9" * 30_000]
