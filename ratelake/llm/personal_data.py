@@ -1,7 +1,8 @@
 """Personal data in documents: exact patterns, and a skip-chain conditional random field.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. The random field then labels every
-token that holds a digit or an at sign, the only ones that such data consist of. Its nodes are tied to
+token that holds a digit, an at sign or an assigned value (``name: value``, ``name=value``), or equals such
+a value elsewhere in the document, as secrets may consist of letters only. Its nodes are tied to
 their neighbours in the text and, over any distance, to the previous token that is equal or alike, so
 that evidence for one occurrence carries over to all others in the document. Labels are inferred by
 loopy message passing over all documents of a block at once.
@@ -13,6 +14,7 @@ logistic model for single tokens, and log ratios of how often tied tokens share
 from __future__ import annotations
 
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -33,9 +35,13 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Contexts whose value is a secret, for labelling the training sample.
+#: Contexts whose value is a secret, wherever it stands in the document.
 _SECRET = re.compile(r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[:=]\s{0,3}[\"']?([^\s\"']{8,200})|\b(AKIA[0-9A-Z]{16})\b")
 _TOKEN = re.compile(r"\S+")
+_TELLING = re.compile(r"[0-9@]|[:=][\"']?\w|AKIA")
+_ASSIGNED = re.compile(r"[:=]+\s*([^\s:=]+)")
+
+_TELLING_BYTES = np.isin(np.arange(256), list(b"0123456789@:="))
 
 #: Documents expected in the training sample, and most nodes that one of them adds.
 SAMPLE_DOCUMENTS, SAMPLE_NODES = 20_000, 200
@@ -87,13 +93,16 @@ class Graph:
     alike: list[tuple[int, int]] = field(default_factory=list)
 
     def add(self, row: int, text: str, known: list[tuple[str, int, int]], most: int | None = None) -> None:
-        """Add one document's nodes; ``known`` spans give their tokens a seed label."""
-        marks = sorted((a, b, LABELS.index(kind)) for kind, a, b in known)
+        """Add one document's nodes; ``known`` spans and secrets give their tokens a seed label."""
+        secrets = [("secret", *m.span(1 if m[1] else 2)) for m in _SECRET.finditer(text)]
+        marks = sorted((a, b, LABELS.index(kind)) for kind, a, b in known + secrets)
+        secret = {text[a:b].strip(string.punctuation) for _, a, b in secrets} - {""}
         seen: dict[str, int] = {}
         previous, last, at, before = "", None, 0, len(self.spans)
+        values = {v.strip(string.punctuation) for v in _ASSIGNED.findall(text)} - {""}
         for n, m in enumerate(_TOKEN.finditer(text)):
             word = m[0]
-            if "@" in word or any(c in word for c in "0123456789"):
+            if _TELLING.search(word) or (values and word.strip(string.punctuation) in values):
                 lo, hi = m.span()
                 while hi > lo + 1 and not text[hi - 1].isalnum():
                     hi -= 1
@@ -104,7 +113,8 @@ class Graph:
                 node, core = len(self.spans), text[lo:min(hi, lo + 64)]
                 self.spans.append((row, lo, hi))
                 self.features.append(_describe(core, hi - lo, previous))
-                self.seeds.append(marks[at][2] if at < len(marks) and marks[at][0] < hi else 0)
+                repeated = LABELS.index("secret") if word.strip(string.punctuation) in secret else 0
+                self.seeds.append(marks[at][2] if at < len(marks) and marks[at][0] < hi else repeated)
                 if last is not None and n - last[1] <= 1:
                     self.near.append((last[0], node))
                 for key in (core.lower(), "~" + _shape(core) + core[:4].lower()):
@@ -112,6 +122,8 @@ class Graph:
                         self.alike.append((seen[key], node))
                         break
                 seen[core.lower()] = seen["~" + _shape(core) + core[:4].lower()] = node
+                if assigned := _ASSIGNED.search(core):
+                    seen[assigned[1].strip(string.punctuation).lower()] = node
                 last = (node, n)
                 if most and node + 1 - before >= most:
                     break
@@ -170,10 +182,10 @@ class FieldModel:
 
 
 def _texts_with_data(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, str]]]]:
-    """Blocks of rows, and the number and text of those with a digit or an at sign."""
+    """Blocks of rows, and the number and text of those with a digit, an at sign or an assignment."""
     for block in text_blocks(batches, "text"):
-        telling = np.concatenate([[0], np.cumsum(((block.data >= 48) & (block.data <= 57)) | (block.data == 64))])
-        rows = np.flatnonzero(telling[block.offsets[1:]] > telling[block.offsets[:-1]])
+        telling = np.concatenate([[0], np.cumsum(_TELLING_BYTES[block.data])])
+        rows = np.flatnonzero((telling[block.offsets[1:]] > telling[block.offsets[:-1]]) | (b"AKIA" in block.data.tobytes()))
         yield block.rows, [(i, block.text(i).decode("utf-8", "replace")) for i in rows.tolist()]
 
 
@@ -181,8 +193,7 @@ def _sample_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for _, texts in _texts_with_data(batches):
         for row, text in texts:
             graph = Graph()
-            secrets = [("secret", *m.span(1 if m[1] else 2)) for m in _SECRET.finditer(text)]
-            graph.add(row, text, pattern_spans(text) + secrets, SAMPLE_NODES)
+            graph.add(row, text, pattern_spans(text), SAMPLE_NODES)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([np.array(x, dtype=np.int32).tobytes()], pa.binary())
                  for x in (graph.features, graph.seeds, graph.near, graph.alike)], names=["features", "seeds", "near", "alike"])
@@ -244,7 +255,7 @@ def label_block(model: FieldModel, texts: list[tuple[int, str]]) -> dict[int, li
         return out
     belief = model.beliefs(graph)
     best, seeds = belief.argmax(axis=1), np.array(graph.seeds)
-    for node in np.flatnonzero((best > 0) & (seeds == 0) & (belief.max(axis=1) >= CERTAIN)).tolist():
+    for node in np.flatnonzero((best > 0) & ((seeds == 0) | (seeds == LABELS.index("secret"))) & (belief.max(axis=1) >= CERTAIN)).tolist():
         row, lo, hi = graph.spans[node]
         if not any(a < hi and lo < b for _, a, b, _ in out[row]):
             out[row].append((LABELS[best[node]], lo, hi, False))

@@ -189,6 +189,17 @@ def test_field_finds_secrets(spark):
     assert {r.kind: r["count"] for r in kinds}.get("secret", 0) >= 390
 
 
+def test_secrets_of_letters(spark):
+    # Invented passwords of letters only; one in three stands again without its context.
+    words = ["".join(chr(97 + b % 26) for b in hashlib.sha1(str(i).encode()).digest()[:12]) for i in range(400)]
+    texts = [f"note: some words here{('=', ' = ', ': ')[i % 3].join([' password', w])} and more words" + f", so type {w} there" * (i % 3 == 0)
+             for i, w in enumerate(words)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    redacted = by_id(personal_data.redact_personal_data(docs, personal_data.fit_personal_data(docs)))
+    assert sum(w in redacted[i].text for i, w in enumerate(words)) <= 4
+    assert all(redacted[i].text.startswith("note: some words here ") and redacted[i].text.count("[") <= 2 for i in redacted)
+
+
 @pytest.mark.parametrize("run", [
     near_duplicates.near_duplicates, packing.pack_documents, quality_rules.judge_documents, repeats.remove_repeats, licenses.find_licenses,
     lambda s, d: decontamination.find_benchmark_passages(s, d, s.createDataFrame([], "item_id bigint, text string")),
