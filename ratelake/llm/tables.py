@@ -33,10 +33,10 @@ class Workspace:
         self.path = run_folder(spark, job)
         self._written: set[str] = set()
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
+    def save(self, df: DataFrame, name: str, **options) -> DataFrame:
         """Write ``df`` as table ``name`` of this run and return it as read from there."""
         target = f"{self.path}/{name}"
-        df.write.parquet(target)
+        df.write.options(**options).parquet(target)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(target)
 

@@ -44,7 +44,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n of the hash base and of its inverse modulo 2^64."""
     if len(_powers.get("up", ())) <= n:
         size = max(n + 1, 2 * BLOCK_BYTES)
@@ -100,7 +100,11 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLO
 
 def find_words(block: TextBlock, word_bytes: np.ndarray) -> Words:
     """Maximal runs of word bytes, never across rows."""
-    inside = word_bytes[block.data]
+    return find_runs(block, word_bytes[block.data])
+
+
+def find_runs(block: TextBlock, inside: np.ndarray) -> Words:
+    """Maximal runs of bytes marked in ``inside``, never across rows."""
     n = len(inside)
     edges = np.zeros(n + 1, dtype=bool)
     edges[0] = edges[n] = True
@@ -123,7 +127,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
         lo = int(starts[at])
         to = max(at + 1, int(np.searchsorted(ends, lo + BLOCK_BYTES, "right")))
         part = data[lo:int(ends[to - 1])]
-        up, down = _power_tables(len(part))
+        up, down = power_tables(len(part))
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(codes[part] * up[:len(part)], out=sums[1:])
         s, e = starts[at:to] - lo, ends[at:to] - lo
