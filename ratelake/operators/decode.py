@@ -106,10 +106,10 @@ def usable_records(classified: DataFrame, entity: Entity, keep: tuple[str, ...]
     return c.select(*keep, *fields)
 
 
-def rejected_records(classified: DataFrame, entity: Entity) -> DataFrame:
-    """Quarantine rows (topic, msg_id, reason, value) from a ``classify`` result."""
+def rejected_records(classified: DataFrame, entity: Entity, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+    """Quarantine rows (topic, the columns in ``keep``, reason, value) from a ``classify`` result."""
     return (classified.where(F.col("_reason").isNotNull())
-            .select(F.lit(entity.topic).alias("topic"), "msg_id", F.col("_reason").alias("reason"), "value"))
+            .select(F.lit(entity.topic).alias("topic"), *keep, F.col("_reason").alias("reason"), "value"))
 
 
 def decode_messages(messages: DataFrame, entity: Entity, keep: tuple[str, ...] = ("msg_id", "ts")) -> DataFrame:

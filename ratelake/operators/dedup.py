@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by_key(df: DataFrame, keys: str | Sequence[str], order: str) -> DataFrame:
-    """One row per key: the one with the greatest ``order`` value.
+def latest_by_key(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str]) -> DataFrame:
+    """One row per key: the one with the greatest ``order``, compared column by column if there are several.
 
     Written as a grouped ``max_by`` rather than a ranking window, so Spark combines rows map-side
     before the shuffle and a hot key never gathers all its rows in one task.
@@ -17,7 +17,8 @@ def latest_by_key(df: DataFrame, keys: str | Sequence[str], order: str) -> DataF
     keys = [keys] if isinstance(keys, str) else list(keys)
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in others])
-    return (df.groupBy(*keys).agg(F.max_by(packed, F.col(order)).alias("_row"))
+    rank = F.col(order) if isinstance(order, str) else F.struct(*order)
+    return (df.groupBy(*keys).agg(F.max_by(packed, rank).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
             .select(*df.columns))
 

@@ -14,36 +14,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratelake.entities import REVIEW
 from ratelake.functions import parse_timestamp_ntz, snapshot_id
 from ratelake.operators.changes import change_capture, daily_changes, rows_differ
 from ratelake.plans import messages
-from ratelake.plans.curate import (BUSINESS_STORE_COLUMNS, REVIEW_STORE_COLUMNS, USER_STORE_COLUMNS,
-                                   clean_store_rows)
+from ratelake.plans.curate import (BUSINESS_STORE_COLUMNS, BUSINESS_STORE_SCHEMA, REVIEW_STORE_COLUMNS,
+                                   REVIEW_STORE_SCHEMA, USER_STORE_SCHEMA, clean_store_rows)
 from ratelake.plans.ingest import (review_file_backfill, run_business_ingest, run_review_ingest,
                                    run_user_ingest)
 from ratelake.operators.dedup import latest_by_key
 from ratelake.plans.ranking import dense_rank_desc
-from ratelake.session import run_folder, shared_root
+from ratelake.session import run_folder
 from ratelake.sources.files import read_table
+from ratelake.sources.keyed_table import KeyedTable
 from ratelake.sources.snapshots import read_tagged, snapshot_export, tagged_json_import
 from ratelake.sources.warehouse import WarehouseTable, read_warehouse, warehouse_load
 
 AS_OF = dt.datetime(2026, 11, 8, 0, 0, 0)
 LATEST_BUSINESS_SNAPSHOT = "2026-11-04-01-00-00"
 
-BUSINESS_STORE_SCHEMA = T.StructType([
-    T.StructField("business_id", T.StringType()), T.StructField("name", T.StringType()),
-    T.StructField("city", T.StringType()), T.StructField("state", T.StringType()),
-    T.StructField("latitude", T.DecimalType(13, 10)), T.StructField("longitude", T.DecimalType(13, 10)),
-    T.StructField("stars", T.DecimalType(2, 1)), T.StructField("review_count", T.IntegerType()),
-    T.StructField("is_open", T.IntegerType()), T.StructField("category", T.StringType()),
-])
-REVIEW_STORE_SCHEMA = T.StructType([T.StructField(n, T.IntegerType() if t == "int" else T.StringType())
-                                    for n, t in REVIEW.fields])
-USER_STORE_SCHEMA = T.StructType(
-    [T.StructField(n, T.DecimalType(3, 2) if n == "average_stars" else
-                   (T.StringType() if n in ("user_id", "name") else T.IntegerType())) for n in USER_STORE_COLUMNS])
+STORE_SCHEMAS = {"business": BUSINESS_STORE_SCHEMA, "review": REVIEW_STORE_SCHEMA, "user": USER_STORE_SCHEMA}
 _BUSINESS_VALUES = [c for c in BUSINESS_STORE_COLUMNS if c != "business_id"]
 
 
@@ -80,12 +69,12 @@ def stored_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return tagged_json_import(items, BUSINESS_STORE_SCHEMA, keep=("snapshot_id",))
 
 
-def stored_items(spark: SparkSession, root: str, table: str, schema: T.StructType, key: str) -> DataFrame:
-    """Typed rows of every snapshot in ``table``: of the items that repeat a key within one, the last.
+def stored_items(items: DataFrame, schema: T.StructType, key: str) -> DataFrame:
+    """Typed rows of every snapshot in ``items``: of those that repeat a key within one, the last.
 
     Items without a key are left out.
     """
-    rows = tagged_json_import(read_table(spark, root, table), schema, keep=("snapshot_id", "item_id"))
+    rows = tagged_json_import(items, schema, keep=("snapshot_id", "item_id"))
     return latest_by_key(rows.where(F.col(key).isNotNull()), ["snapshot_id", key], "item_id").drop("item_id")
 
 
@@ -135,22 +124,20 @@ def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) ->
 
 def refresh_into(spark: SparkSession, root: str, base: str, as_of: dt.datetime) -> DataFrame:
     snap = snapshot_id(as_of)
-    stores = {"business": (run_business_ingest(spark, root, f"{base}/ingest/business"), BUSINESS_STORE_SCHEMA),
-              "review": (run_review_ingest(spark, root, f"{base}/ingest/review"), REVIEW_STORE_SCHEMA),
-              "user": (run_user_ingest(spark, root, f"{base}/ingest/user"), USER_STORE_SCHEMA)}
-    counts = []
-    for entity, (store, schema) in stores.items():
-        snapshot = export_snapshot(spark, store.current(spark), f"{base}/snapshots/{entity}", snap, schema) \
-            .drop("snapshot_id")
-        if entity == "review":
-            rows, table = fact_rows(snapshot), "fact_review"
-        else:
-            rows, table = clean_store_rows(snapshot), f"dim_{entity}"
-        loaded = _load(spark, rows, table, f"{base}/warehouse")
-        counts.append((entity, snap, loaded.count()))
+    stores = {"business": run_business_ingest(spark, root, f"{base}/ingest/business"),
+              "review": run_review_ingest(spark, root, f"{base}/ingest/review"),
+              "user": run_user_ingest(spark, root, f"{base}/ingest/user")}
+    counts = [(entity, snap, snapshot_and_load(spark, entity, store.current(spark), base, snap).count()) for entity, store in stores.items()]
     return spark.createDataFrame(counts, "entity string, snapshot_id string, rows bigint")
 
 
+def snapshot_and_load(spark: SparkSession, entity: str, current: DataFrame, base: str, snap: str) -> DataFrame:
+    """Write a snapshot of an entity's store and load it into its warehouse table, which is returned."""
+    snapshot = export_snapshot(spark, current, f"{base}/snapshots/{entity}", snap, STORE_SCHEMAS[entity]).drop("snapshot_id")
+    rows, table = (fact_rows(snapshot), "fact_review") if entity == "review" else (clean_store_rows(snapshot), f"dim_{entity}")
+    return _load(spark, rows, table, f"{base}/warehouse")
+
+
 def _numbered(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed snapshot rows with ``_k``, the snapshot's position in id order, and the id table."""
     ids = rows.select("snapshot_id").distinct()
@@ -186,13 +173,13 @@ def business_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def review_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Inserts, updates and deletes between consecutive review snapshots, written per snapshot."""
-    reviews = stored_items(spark, root, "review_snapshots", REVIEW_STORE_SCHEMA, "review_id")
+    reviews = stored_items(read_table(spark, root, "review_snapshots"), REVIEW_STORE_SCHEMA, "review_id")
     return _write_changes(spark, reviews, "review_id", "review_changes")
 
 
 def user_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Inserts, updates and deletes between consecutive user snapshots, written per snapshot."""
-    users = stored_items(spark, root, "user_snapshots", USER_STORE_SCHEMA, "user_id")
+    users = stored_items(read_table(spark, root, "user_snapshots"), USER_STORE_SCHEMA, "user_id")
     return _write_changes(spark, users, "user_id", "user_changes")
 
 
@@ -202,12 +189,12 @@ def review_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     Later snapshots add reviews and change none. Where that first snapshot lacks the business or the
     author, their columns are null.
     """
-    reviews = stored_items(spark, root, "review_snapshots", REVIEW_STORE_SCHEMA, "review_id")
+    reviews = stored_items(read_table(spark, root, "review_snapshots"), REVIEW_STORE_SCHEMA, "review_id")
     first = reviews.groupBy("review_id").agg(
         F.min_by(F.struct("snapshot_id", "user_id", "business_id", "stars"), "snapshot_id").alias("r")).select("review_id", "r.*")
-    businesses = stored_items(spark, root, "business_snapshots", BUSINESS_STORE_SCHEMA, "business_id").select(
+    businesses = stored_items(read_table(spark, root, "business_snapshots"), BUSINESS_STORE_SCHEMA, "business_id").select(
         "snapshot_id", "business_id", *[F.col(c).alias(f"business_{c}") for c in ("name", "city", "state", "stars", "is_open")])
-    users = stored_items(spark, root, "user_snapshots", USER_STORE_SCHEMA, "user_id").select(
+    users = stored_items(read_table(spark, root, "user_snapshots"), USER_STORE_SCHEMA, "user_id").select(
         "snapshot_id", "user_id", *[F.col(c).alias(f"user_{c}") for c in ("review_count", "fans", "average_stars")])
     joined = first.join(businesses, ["snapshot_id", "business_id"], "left").join(users, ["snapshot_id", "user_id"], "left")
     return joined.select(*first.columns, *businesses.columns[2:], *users.columns[2:])
@@ -215,23 +202,18 @@ def review_point_in_time(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_business_merge(spark: SparkSession, root: str) -> DataFrame:
     """The business dimension kept current by merging each day's changes, oldest first."""
-    rows, ids = _numbered(stored_snapshots(spark, root))
-    order = [r.snapshot_id for r in ids.orderBy("_k").collect()]
-    shared_root(spark)
-    changes = snapshot_changes(stored_snapshots(spark, root), "business_id").checkpoint()
-    base = run_folder(spark, "dim_business_merge")
-    table = rows.where(F.col("snapshot_id") == order[0]).select(*BUSINESS_STORE_COLUMNS, F.col("snapshot_id").alias("last_snapshot"))
-    path = f"{base}/v0"
-    table.write.mode("overwrite").parquet(path)
-    for i, snap in enumerate(order[1:], start=1):
-        current = spark.read.parquet(path)
-        day = changes.where(F.col("snapshot_id") == snap)
-        kept = current.join(day.select("business_id"), "business_id", "left_anti")
-        added = day.where(F.col("op") != "delete").select(
-            "business_id", *[F.col(f"after.{c}").alias(c) for c in _BUSINESS_VALUES], F.lit(snap).alias("last_snapshot"))
-        path = f"{base}/v{i}"
-        kept.unionByName(added).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*BUSINESS_STORE_COLUMNS, "last_snapshot")
+    rows = stored_snapshots(spark, root)
+    first, *later = sorted(r.snapshot_id for r in rows.select("snapshot_id").distinct().collect())
+    schema = T.StructType([*BUSINESS_STORE_SCHEMA.fields, T.StructField("last_snapshot", T.StringType())])
+    table = KeyedTable(f"{run_folder(spark, 'dim_business_merge')}/dim_business", "business_id", schema)
+    table.create(spark, rows.where(F.col("snapshot_id") == first).withColumnRenamed("snapshot_id", "last_snapshot"), first)
+    changes = snapshot_changes(rows, "business_id").checkpoint()
+    for snap in later:
+        day = changes.where(F.col("snapshot_id") == snap).select(
+            "business_id", *[F.col(f"after.{c}").alias(c) for c in _BUSINESS_VALUES], F.col("snapshot_id").alias("last_snapshot"),
+            (F.col("op") == "delete").alias("deleted"))
+        table.merge(spark, day, snap, deleted="deleted")
+    return table.read(spark)
 
 
 def business_history(spark: SparkSession, root: str) -> DataFrame:

@@ -15,9 +15,9 @@ from ratelake.plans.curate import (BUSINESS_STORE_COLUMNS, REVIEW_STORE_COLUMNS,
                                    business_pipeline, source_lines, user_pipeline)
 from ratelake.session import run_folder
 from ratelake.sources.store import KeyedStore
-from ratelake.sources.topics import parquet_topic
-from ratelake.streaming.ingest import (IngestLayout, gated_out, ingest_business, ingest_review, ingest_user,
-                                       read_rejects)
+from ratelake.sources.topics import TopicSource, parquet_topic
+from ratelake.streaming.ingest import (IngestLayout, gated_out, ingest_business, ingest_partitioned_review, ingest_review,
+                                       ingest_user, read_rejects)
 
 
 def topic_source(root: str, entity):
@@ -54,6 +54,12 @@ def user_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return run_user_ingest(spark, root).current(spark)
 
 
+def review_partitioned_ingest(spark: SparkSession, source: TopicSource) -> DataFrame:
+    """The keyed review store after consuming a topic as a broker delivers it, with offsets per partition."""
+    store = ingest_partitioned_review(spark, source, IngestLayout(run_folder(spark, "review_partitioned_ingest")))
+    return store.current(spark).withColumnRenamed("msg_id", "topic_offset")
+
+
 def _backfill(spark: SparkSession, rows: DataFrame, job: str, key: str, columns) -> DataFrame:
     store = KeyedStore(f"{run_folder(spark, job)}/store", key, "line_no", tuple(columns))
     store.upsert(rows, 0)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ratelake.entities import BUSINESS, ENTITIES, REVIEW, USER, Entity
 from ratelake.functions import parse_utc_instant
-from ratelake.operators.decode import decode_messages, field_quality, message_rejects as rejects_of
+from ratelake.operators.decode import classify, decode_messages, field_quality, message_rejects as rejects_of, typed_field
 from ratelake.operators.dedup import batch_key_counts, duplicate_gate, latest_by_key
 from ratelake.operators.late import delay_seconds, flag_late
+from ratelake.operators.successors import with_next
 from ratelake.session import run_folder
 from ratelake.sources.topics import parquet_topic, read_topic
 
@@ -124,6 +125,40 @@ def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
         F.max("msg_id").alias("last_msg_id"))
 
 
+def _judged(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
+    """Every message of a topic with its key and why the store did not accept it, null if it did."""
+    parsed = classify(topic_messages(spark, root, entity), entity)
+    usable = F.col("_reason").isNull()
+    outcome = F.when(~usable, F.lit("rejected"))
+    if entity is BUSINESS:
+        wanted = typed_field(F.col("_v"), "latitude", "double").isNotNull() & typed_field(F.col("_v"), "categories", "string").isNotNull()
+        outcome = outcome.when(~wanted, F.lit("dropped"))
+    rows = parsed.select(F.lit(entity.topic).alias("topic"), "msg_id",
+                         F.when(usable, typed_field(F.col("_v"), entity.key, "string")).alias("key"), outcome.alias("outcome"))
+    if entity is not USER:
+        return rows
+    rows = user_batches(rows)
+    skipped = batch_key_counts(rows.where("outcome is null"), "key", "batch_id").where("repeated_users > 0")
+    rows = rows.join(skipped.select("batch_id", F.lit("skipped").alias("_skipped")), "batch_id", "left")
+    return rows.select("topic", "msg_id", "key", F.coalesce("outcome", "_skipped").alias("outcome"))
+
+
+def message_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Every message of the three topics with what became of it.
+
+    A message is rejected, dropped or skipped where the stores do not accept it. Of the accepted ones, the
+    last of each key is stored and the others are superseded by the next.
+    """
+    judged = reduce(DataFrame.unionByName, [_judged(spark, root, e) for e in ENTITIES.values()])
+    path = f"{run_folder(spark, 'message_outcomes')}/judged"
+    judged.write.parquet(path)
+    judged = spark.read.schema(judged.schema).parquet(path)
+    accepted = with_next(judged.where("outcome is null"), "msg_id", ["topic", "key"], "superseded_by")
+    others = judged.where("outcome is not null").withColumn("superseded_by", F.lit(None).cast("bigint"))
+    ending = F.when(F.col("superseded_by").isNull(), F.lit("stored")).otherwise(F.lit("superseded"))
+    return accepted.withColumn("outcome", ending).unionByName(others)
+
+
 # Reference SQL (DuckDB) for the late-message jobs, over the topics registered as views.
 _ALL_TOPICS = """
 t AS (SELECT 'business' AS topic, * FROM business_topic UNION ALL SELECT 'users', * FROM user_topic

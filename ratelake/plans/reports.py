@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratelake.entities import BUSINESS, REVIEW, USER
 from ratelake.functions import (clean_text, fold_text, map_state, nan_to_null, parse_timestamp_ntz,
                                 trim_space)
+from ratelake.operators.nearest import nearest_in_groups
 from ratelake.operators.transforms import explode_delimited
 from ratelake.plans.curate import current_lines, source_lines
 from ratelake.plans.ranking import dense_rank_desc
@@ -114,6 +115,16 @@ def _distinct_categories(spark: SparkSession, root: str) -> DataFrame:
     return pairs.where(F.col("category") != "").select("business_id", "category").distinct()
 
 
+def business_nearest_competitors(spark: SparkSession, root: str) -> DataFrame:
+    """For every open business, the five nearest open ones that share a category with it."""
+    current = current_lines(spark, root, BUSINESS, "is_open", "latitude", "longitude")
+    placed = current.where((F.col("is_open") == 1) & nan_to_null("latitude").isNotNull() & nan_to_null("longitude").isNotNull())
+    points = placed.join(_distinct_categories(spark, root), "business_id").select(
+        F.col("business_id").alias("id"), F.col("category").alias("grp"), "latitude", "longitude")
+    return nearest_in_groups(spark, points, 5).select(
+        F.col("id").alias("business_id"), "position", F.col("neighbour").alias("competitor_id"), "distance_m")
+
+
 def category_monthly_trends(spark: SparkSession, root: str) -> DataFrame:
     """Per category and month: reviews and mean stars, with the change since the previous month."""
     reviews = current_lines(spark, root, REVIEW, "business_id", "stars", "date")

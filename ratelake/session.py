@@ -37,18 +37,13 @@ def shared_root(spark: SparkSession) -> str:
     On a cluster this must be set to storage every executor can reach. Only a local-mode session
     without the setting gets a fresh folder of its own, which is then also used for checkpoints.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        if not root and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="ratelake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="ratelake-"))
+    return (root or context._jsc.sc().getCheckpointDir().get()).rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratelake.entities import BUSINESS, REVIEW, USER, Entity
 from ratelake.operators.decode import classify, rejected_records, usable_records
 from ratelake.operators.dedup import duplicate_gate
-from ratelake.plans.curate import (BUSINESS_STORE_COLUMNS, REVIEW_STORE_COLUMNS, USER_STORE_COLUMNS,
-                                   accept_business, shape_business, shape_user)
+from ratelake.plans.curate import (BUSINESS_STORE_COLUMNS, BUSINESS_STORE_SCHEMA, REVIEW_STORE_COLUMNS, REVIEW_STORE_SCHEMA,
+                                   USER_STORE_COLUMNS, USER_STORE_SCHEMA, accept_business, shape_business, shape_user)
 from ratelake.sources.store import KeyedStore
 from ratelake.sources.topics import TopicSource, stream_subscribe
 from ratelake.streaming.runner import micro_batch
@@ -63,15 +64,15 @@ def read_rejects(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 
 def business_store(layout: IngestLayout) -> KeyedStore:
-    return KeyedStore(layout.store, "business_id", "msg_id", BUSINESS_STORE_COLUMNS)
+    return KeyedStore(layout.store, "business_id", "msg_id", BUSINESS_STORE_COLUMNS, schema=BUSINESS_STORE_SCHEMA)
 
 
 def review_store(layout: IngestLayout) -> KeyedStore:
-    return KeyedStore(layout.store, "review_id", "msg_id", REVIEW_STORE_COLUMNS)
+    return KeyedStore(layout.store, "review_id", "msg_id", REVIEW_STORE_COLUMNS, schema=REVIEW_STORE_SCHEMA)
 
 
 def user_store(layout: IngestLayout) -> KeyedStore:
-    return KeyedStore(layout.store, "user_id", "msg_id", USER_STORE_COLUMNS, accepted="_accepted")
+    return KeyedStore(layout.store, "user_id", "msg_id", USER_STORE_COLUMNS, accepted="_accepted", schema=USER_STORE_SCHEMA)
 
 
 def ingest_business(spark: SparkSession, source: TopicSource, layout: IngestLayout,
@@ -104,6 +105,32 @@ def ingest_review(spark: SparkSession, source: TopicSource, layout: IngestLayout
     return store
 
 
+def partitioned_review_store(layout: IngestLayout) -> KeyedStore:
+    """Reviews ordered by time, then partition, then offset, which together name a broker's message."""
+    schema = T.StructType([*REVIEW_STORE_SCHEMA.fields, T.StructField("topic_part", T.IntegerType()), T.StructField("msg_id", T.LongType())])
+    return KeyedStore(layout.store, "review_id", ("ts", "topic_part", "msg_id"), tuple(schema.fieldNames()), schema=schema)
+
+
+def ingest_partitioned_review(spark: SparkSession, source: TopicSource, layout: IngestLayout,
+                              trigger: dict | None = None) -> KeyedStore:
+    """Keep the latest version of every review from a topic whose ``msg_id`` is an offset within its partition.
+
+    Offsets repeat across partitions, so the order of versions is that of producer time; equal times go to
+    the higher partition, then the higher offset. The result is the same in whatever order partitions are
+    read, and however often messages are delivered.
+    """
+    store = partitioned_review_store(layout)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        c = classify(batch, REVIEW).persist()
+        rejected_records(c, REVIEW, ("topic_part", "msg_id")).write.mode("overwrite").parquet(f"{layout.rejects}/_batch_id={batch_id}")
+        store.upsert(usable_records(c, REVIEW, ("topic_part", "msg_id", "ts")), batch_id)
+        c.unpersist()
+
+    micro_batch(stream_subscribe(spark, source), process, layout.checkpoint, trigger)
+    return store
+
+
 def ingest_user(spark: SparkSession, source: TopicSource, layout: IngestLayout, batch_size: int = USER_BATCH_SIZE,
                 policy: str = "skip_batch", trigger: dict | None = None,
                 batches_per_folder: int = BATCHES_PER_FOLDER) -> KeyedStore:
