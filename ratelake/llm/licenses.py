@@ -85,25 +85,28 @@ class _Templates:
         return np.where(self.vocabulary[at] == hashes, self.order[at], n) if n else np.zeros(len(hashes), np.int64)
 
     def passage(self, k: int, places: list[int]) -> tuple[int, int, int] | None:
-        """First and last word of the passage that holds most of template ``k``, of such the shortest and first, and how many.
+        """First and last word of the first passage that holds enough of template ``k``, and how many of its words.
 
-        None if no passage holds enough.
+        It goes on as long as every further word of the template is a new one. None if no passage holds enough.
         """
         members, held, begin = set(self.members[k].tolist()), Counter(), 0
         at = [i for i, place in enumerate(places) if place in members]
         if len({places[i] for i in at}) < self.needed[k]:
             return None
-        best = (0, 0, 0)
-        for end in at:
+        for n, end in enumerate(at):
             held[places[end]] += 1
             while end - at[begin] >= self.longest[k] or held[places[at[begin]]] > 1:
                 held[places[at[begin]]] -= 1
                 if not held[places[at[begin]]]:
                     del held[places[at[begin]]]
                 begin += 1
-            best = max(best, (len(held), at[begin] - end, -end))
-        common, length, end = best[0], -best[1], -best[2]
-        return (end - length, end, common) if common >= self.needed[k] else None
+            if len(held) >= self.needed[k]:
+                for more in at[n + 1:]:
+                    if places[more] in held or more - at[begin] >= self.longest[k]:
+                        break
+                    held[places[more]], end = 1, more
+                return at[begin], end, len(held)
+        return None
 
 
 def _phrase_places(hashes: np.ndarray, rows: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -173,13 +176,15 @@ def find_licenses(spark: SparkSession, docs: DataFrame, *, phrases: dict[str, st
             done = [-1] * len(notices.labels)
             for hit, row in zip(hits.tolist(), rows[hits].tolist()):
                 for k in notices.by_prefix[int(places[hit])]:
-                    if hit > done[k]:
-                        reach = notices.longest[k]
+                    reach = notices.longest[k]
+                    while hit > done[k]:
                         lo, hi = max(int(words.first[row]), hit - reach + 1, done[k] + 1), min(int(words.first[row + 1]), hit + reach)
-                        if found := notices.passage(k, places[lo:hi].tolist()):
-                            first, last, common = found
-                            add(lo + first, lo + last, notices.labels[k], False, common / len(notices.members[k]))
-                            done[k] = lo + last
+                        found = notices.passage(k, places[lo:hi].tolist())
+                        if not found:
+                            break
+                        first, last, common = found
+                        add(lo + first, lo + last, notices.labels[k], False, common / len(notices.members[k]))
+                        done[k] = lo + last
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("doc_id"), pa.array(words.counts.astype(np.int64)),
                  pa.array(spans, pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("label", pa.string()),
