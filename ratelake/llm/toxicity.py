@@ -10,6 +10,7 @@ therefore does not raise the score, even where the sample's insults often aim at
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -68,16 +69,34 @@ def _terms_of(texts: list[str]) -> list[np.ndarray]:
 
 
 def counterfactuals(text: str) -> list[tuple[str, str]]:
-    """Pairs of a sentence that mentions a group and the same sentence with another, or none, in its place."""
+    """Pairs of a sentence that mentions a group and the same sentence with another, or none, in its place.
+
+    Each mention of the text is exchanged in turn.
+    """
     twins = []
     for sentence in _SENTENCE.findall(text):
-        if found := _MENTION.search(sentence):
+        for found in _MENTION.finditer(sentence):
             neutral, others = _GROUP_OF[found[0].lower()]
             for other in [neutral, *(t for t in others if t != found[0].lower())]:
                 twins.append((sentence, sentence[:found.start()] + other + sentence[found.end():]))
     return twins
 
 
+def differences(text: str) -> Counter:
+    """How often which terms tell a sentence of the text from its twin: the terms, then on which side each is.
+
+    An exchange changes a few terms, always the same for the same two groups, so a text has few different
+    ones however long it is.
+    """
+    pairs = counterfactuals(text)
+    sides = _terms_of([s for pair in pairs for s in pair]) if pairs else []
+    out = Counter()
+    for a, b in zip(sides[::2], sides[1::2]):
+        changed = np.setxor1d(a, b)
+        out[changed.astype(np.int32).tobytes() + np.isin(changed, a).tobytes()] += 1
+    return out
+
+
 @dataclass
 class ToxicityModel:
     """A weight for each hashed term, mostly zero, and the bias."""
@@ -98,13 +117,10 @@ def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         texts = [block.text(i).decode("utf-8", "replace") for i in range(len(block.offsets) - 1)]
         labels, terms, twins = block.rows.column("label").to_pylist(), _terms_of(texts), []
         for text in texts:
-            pairs = counterfactuals(text)[:50]
-            sides = _terms_of([s for pair in pairs for s in pair]) if pairs else []
-            twins.append([np.setxor1d(a, b).astype(np.int32).tobytes() + np.isin(np.setxor1d(a, b), a).tobytes()
-                          for a, b in zip(sides[::2], sides[1::2])])
+            twins.append([{"terms": terms, "n": n} for terms, n in differences(text).items()])
         yield pa.RecordBatch.from_arrays(
             [pa.array(labels, pa.int32()), pa.array([t.astype(np.int32).tobytes() for t in terms], pa.binary()),
-             pa.array(twins, pa.list_(pa.binary()))], names=["label", "terms", "twins"])
+             pa.array(twins, pa.list_(pa.struct([("terms", pa.binary()), ("n", pa.int64())])))], names=["label", "terms", "twins"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", per_class: int = SAMPLE_PER_CLASS,
@@ -115,7 +131,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", pe
     every score is the share of label 1 in it, or 0 without any labelled document.
     """
     rows = labelled_sample(docs, labels, label, per_class).mapInArrow(
-        _sample_terms, "label int, terms binary, twins array<binary>").collect()
+        _sample_terms, "label int, terms binary, twins array<struct<terms:binary,n:bigint>>").collect()
     seen = {(bytes(r.terms), r.label): r for r in rows}
     rows = [seen[k] for k in sorted(seen)]
     y = np.array([r.label for r in rows], dtype=np.float64)
@@ -137,27 +153,44 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", pe
     x[:, -1] = 1
     for i, t in enumerate(terms):
         x[i, place[t][place[t] >= 0]] = 1
-    swaps = []
-    for twin in (t for r in rows for t in r.twins):
-        n = len(twin) // 5
-        at, first = place[np.frombuffer(twin[:4 * n], np.int32)], np.frombuffer(twin[4 * n:], bool)
-        d = np.zeros(len(chosen) + 1, dtype=np.float32)
-        d[at[at >= 0]] = np.where(first, 1, -1)[at >= 0]
-        swaps.append(d)
-    w = _logistic(x, y, np.array(swaps, dtype=np.float32).reshape(-1, len(chosen) + 1), swap_penalty)
+    twins = Counter()
+    for r in rows:
+        for twin in r.twins:
+            twins[bytes(twin.terms)] += twin.n
+    w = _logistic(x, y, Swaps(twins, place), swap_penalty)
     weights[chosen] = w[:-1]
     return ToxicityModel(weights, float(w[-1]))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, swaps: np.ndarray, swap_penalty: float, steps: int = 400) -> np.ndarray:
+class Swaps:
+    """The score changes between twins, as a sparse matrix of terms with a count for each row."""
+
+    def __init__(self, twins: Counter, place: np.ndarray):
+        self.counts, rows, columns, signs = np.array([twins[t] for t in sorted(twins)], np.float64), [], [], []
+        for row, twin in enumerate(sorted(twins)):
+            n = len(twin) // 5
+            at = place[np.frombuffer(twin[:4 * n], np.int32)]
+            columns.append(at[at >= 0])
+            signs.append(np.where(np.frombuffer(twin[4 * n:], bool), 1.0, -1.0)[at >= 0])
+            rows.append(np.full(len(columns[-1]), row))
+        self.rows, self.columns, self.signs = (np.concatenate(part) if part else np.zeros(0, np.int64) for part in (rows, columns, signs))
+
+    def gradient(self, w: np.ndarray) -> np.ndarray:
+        """Half the gradient of the mean squared change of score."""
+        if not self.counts.sum() or not len(self.rows):
+            return np.zeros(len(w))
+        change = np.bincount(self.rows, self.signs * w[self.columns], len(self.counts)) * self.counts / self.counts.sum()
+        return np.bincount(self.columns, self.signs * change[self.rows], len(w))
+
+
+def _logistic(x: np.ndarray, y: np.ndarray, swaps: Swaps, swap_penalty: float, steps: int = 400) -> np.ndarray:
     """Weights of least class-balanced logistic loss, ridge and squared score change between twins."""
     balance = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
     w, speed, m = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1])
     for step in range(1, steps + 1):
         p = 1 / (1 + np.exp(-np.clip(x @ w.astype(np.float32), -30, 30)))
         g = x.T @ (balance * (p - y)).astype(np.float32) + RIDGE * np.append(w[:-1], 0) / 10
-        if len(swaps):
-            g = g + swap_penalty * (swaps.T @ (swaps @ w.astype(np.float32))) / len(swaps)
+        g = g + swap_penalty * swaps.gradient(w)
         m, speed = 0.9 * m + 0.1 * g, 0.99 * speed + 0.01 * g * g
         w = w - 0.1 * (m / (1 - 0.9 ** step)) / (np.sqrt(speed / (1 - 0.99 ** step)) + 1e-8)
     return w
