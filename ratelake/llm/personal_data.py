@@ -36,7 +36,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Contexts whose value is a secret, wherever it stands in the document.
-_SECRET = re.compile(r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[:=]\s{0,3}[\"']?([^\s\"']{8,200})|\b(AKIA[0-9A-Z]{16})\b")
+_SECRET = re.compile(r"(?i:password|passwd|api[_-]?key|(secret|token))\s{0,3}([:=]\s{0,3}[\"']?)([^\s\"']{8,200})|\b(AKIA[0-9A-Z]{16})\b")
 _TOKEN = re.compile(r"\S+")
 _TELLING = re.compile(r"[0-9@]|[:=][\"']?\w|AKIA")
 _ASSIGNED = re.compile(r"[:=]+\s*([^\s:=]+)")
@@ -82,6 +82,16 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def _secrets(text: str) -> Iterator[tuple[int, int]]:
+    """Places of values whose context says that they are secrets.
+
+    A plain word after "secret:" or "token:" is prose, as in a list of ingredients.
+    """
+    for m in _SECRET.finditer(text):
+        if not (m[1] and m[2].rstrip() == ":" and m[3].strip(string.punctuation).isalpha()):
+            yield m.span(3 if m[3] else 4)
+
+
 @dataclass
 class Graph:
     """Tokens of many documents as nodes, and the ties between them."""
@@ -91,10 +101,15 @@ class Graph:
     seeds: list[int] = field(default_factory=list)
     near: list[tuple[int, int]] = field(default_factory=list)
     alike: list[tuple[int, int]] = field(default_factory=list)
+    bare: list[list[int]] = field(default_factory=list)
 
     def add(self, row: int, text: str, known: list[tuple[str, int, int]], most: int | None = None) -> None:
-        """Add one document's nodes; ``known`` spans and secrets give their tokens a seed label."""
-        secrets = [("secret", *m.span(1 if m[1] else 2)) for m in _SECRET.finditer(text)]
+        """Add one document's nodes; ``known`` spans and secrets give their tokens a seed label.
+
+        ``bare`` describes secrets without their context: training counts these as harmless, so that a
+        checksum or an order number is no secret by its looks alone.
+        """
+        secrets = [("secret", *span) for span in _secrets(text)]
         marks = sorted((a, b, LABELS.index(kind)) for kind, a, b in known + secrets)
         secret = {text[a:b].strip(string.punctuation) for _, a, b in secrets} - {""}
         seen: dict[str, int] = {}
@@ -115,6 +130,8 @@ class Graph:
                 self.features.append(_describe(core, hi - lo, previous))
                 repeated = LABELS.index("secret") if word.strip(string.punctuation) in secret else 0
                 self.seeds.append(marks[at][2] if at < len(marks) and marks[at][0] < hi else repeated)
+                if self.seeds[-1] == LABELS.index("secret"):
+                    self.bare.append(_describe(core[assigned.start(1):] if (assigned := _ASSIGNED.search(core)) else core, hi - lo, ""))
                 if last is not None and n - last[1] <= 1:
                     self.near.append((last[0], node))
                 for key in (core.lower(), "~" + _shape(core) + core[:4].lower()):
@@ -189,32 +206,35 @@ def _texts_with_data(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Rec
         yield block.rows, [(i, block.text(i).decode("utf-8", "replace")) for i in rows.tolist()]
 
 
-def _sample_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in _texts_with_data(batches):
-        for row, text in texts:
+def _sample_graph(most: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, text in (t for _, texts in _texts_with_data(batches) for t in texts):
             graph = Graph()
-            graph.add(row, text, pattern_spans(text), SAMPLE_NODES)
+            graph.add(row, text, pattern_spans(text), most)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([np.array(x, dtype=np.int32).tobytes()], pa.binary())
-                 for x in (graph.features, graph.seeds, graph.near, graph.alike)], names=["features", "seeds", "near", "alike"])
+                 for x in (graph.features, graph.seeds, graph.near, graph.alike, graph.bare)], names=["features", "seeds", "near", "alike", "bare"])
+    return run
 
 
-def fit_personal_data(docs: DataFrame, *, sample_documents: int = SAMPLE_DOCUMENTS) -> FieldModel:
-    """Learn the potentials from about ``sample_documents`` documents, chosen by a hash of their id.
+def fit_personal_data(docs: DataFrame, *, sample_documents: int = SAMPLE_DOCUMENTS, sample_nodes: int = SAMPLE_NODES) -> FieldModel:
+    """Learn the potentials from about ``sample_documents`` documents, chosen by a hash of id and text.
 
-    The size of the sample and the nodes that a document may add are bounded; the patterns label it.
+    Each adds its first ``sample_nodes`` nodes at most; the patterns label them.
     """
     share_package(docs.sparkSession)
     n = docs.count()
     share = min(1.0, sample_documents / max(n, 1))
-    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share)).select("text")
-    rows = picked.mapInArrow(_sample_graph, "features binary, seeds binary, near binary, alike binary").collect()
+    picked = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(1_000_000 * share)).select("text")
+    rows = picked.mapInArrow(_sample_graph(sample_nodes), "features binary, seeds binary, near binary, alike binary, bare binary").collect()
     features, labels = [np.zeros((0, 10), np.int32)], [np.zeros(0, np.int32)]
     joint = [np.full((len(LABELS), len(LABELS)), 0.5) for _ in range(2)]
     for r in sorted(rows, key=lambda r: (bytes(r.features), bytes(r.seeds))):
         y = np.frombuffer(r.seeds, np.int32)
         features.append(np.frombuffer(r.features, np.int32).reshape(-1, 10))
-        labels.append(y)
+        bare = np.frombuffer(r.bare, np.int32).reshape(-1, 10)
+        features.append(bare)
+        labels += [y, np.zeros(len(bare), np.int32)]
         for table, ties in zip(joint, (r.near, r.alike)):
             at = np.frombuffer(ties, np.int32).reshape(-1, 2)
             np.add.at(table, (y[at[:, 0]], y[at[:, 1]]), 1)
