@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm.tables import Workspace
+from ratelake.session import path_exists
 
 #: (host, beginning of the path, verdict); the longest that fits a page decides.
 RULES = [
@@ -23,8 +24,10 @@ RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-#: Sites to block where no rule decides.
-BLOCKED_SITES = [("ads-track.example.com", "/"), ("ads-track.example.net", "/"), ("ads-track.example.org", "/"),
+#: Table of ``(host, path)`` beside the pages that lists the sites to block where no rule decides.
+BLOCKED_TABLE = "blocked_sites"
+#: Sites to block without such a table: advertising, spam, gambling and adult sites.
+BLOCKED_SITES = [*[(f"{name}.example.{zone}", "/") for name in ("ads-track", "spam-farm", "casino-win", "adult-x") for zone in ("com", "net", "org")],
                  ("doubleclick.net", "/"), ("adservice.google.com", "/")]
 ENTRIES_PER_BLOCK = 16
 BLOCK_WORDS = 4
@@ -89,8 +92,19 @@ def filter_urls(spark: SparkSession, pages: DataFrame, entries: DataFrame, *, pa
         F.coalesce("e.verdict", F.lit("allow")).alias("verdict"))
 
 
+def blocked_sites(spark: SparkSession, root: str) -> DataFrame:
+    """The listed sites ``(host, path)``: those of the table ``blocked_sites``, or the default ones without it.
+
+    Hosts are put in lower case; a null path means the whole site, and rows without a host are left out.
+    """
+    if path_exists(spark, f"{root}/{BLOCKED_TABLE}.parquet"):
+        listed = spark.read.parquet(f"{root}/{BLOCKED_TABLE}.parquet")
+        return listed.where("host is not null").select(F.lower("host").alias("host"), F.coalesce("path", F.lit("/")).alias("path"))
+    return spark.createDataFrame(BLOCKED_SITES, "host string, path string")
+
+
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """The verdict on every page, by the default rules and blocked sites."""
-    entries = [(*rule, False) for rule in RULES] + [(host, path, "block", True) for host, path in BLOCKED_SITES]
-    table = spark.createDataFrame(entries, "host string, path string, verdict string, listed boolean")
-    return filter_urls(spark, spark.read.parquet(f"{root}/pages.parquet"), table)
+    """The verdict on every page, by the default rules and the listed sites."""
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string").withColumn("listed", F.lit(False))
+    listed = blocked_sites(spark, root).select("host", "path", F.lit("block").alias("verdict"), F.lit(True).alias("listed"))
+    return filter_urls(spark, spark.read.parquet(f"{root}/pages.parquet"), rules.unionByName(listed))
