@@ -44,6 +44,13 @@ def benchmark_windows(items: DataFrame, window_words: int) -> DataFrame:
             .groupBy("window", "size").agg(F.collect_set("item").alias("items")))
 
 
+def _stands(pos: Column, window: Column) -> Column:
+    """Whether a window stands in ``words`` with its rarest word at ``pos``."""
+    begin = pos - window["at"]
+    inside = (begin >= 0) & (begin + window["size"] <= F.size("words"))
+    return F.when(inside, _folded(F.concat_ws(" ", F.slice("words", begin + 1, window["size"]))) == window["window"]).otherwise(False)
+
+
 def find_benchmark_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, *, window_words: int = WINDOW_WORDS,
                             doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_words, n_hit, items)`` for every document.
@@ -66,23 +73,24 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, items: DataFra
     prefixes = work.side(rarest.groupBy(F.col("r.word").alias("word")).agg(
         F.collect_list(F.struct(F.col("r.at").alias("at"), "size", "window", "items")).alias("windows")), "prefixes")
 
-    numbered = source.withColumn("row", F.monotonically_increasing_id())
-    tokens = numbered.select("row", "doc_id", "words", F.posexplode_outer("words").alias("pos", "w"))
-    near = tokens.withColumn("word", F.lower("w")).join(prefixes, "word", "left")
-    near = near.where("windows is not null or coalesce(pos, 0) = 0")
-    begin = F.col("pos") - F.col("c.at")
-    exact = (begin >= 0) & (begin + F.col("c.size") <= F.size("words"))
-    exact &= _folded(F.concat_ws(" ", F.slice("words", F.greatest(begin, F.lit(0)) + 1, F.col("c.size")))) == F.col("c.window")
-    tried = near.select("row", "doc_id", "words", "pos", F.explode_outer("windows").alias("c")).withColumn("hit", F.coalesce(exact, F.lit(False)))
-    found = work.save(tried.where("hit or coalesce(pos, 0) = 0").select(
-        "row", "doc_id", F.coalesce(F.size("words"), F.lit(0)).alias("n_words"),
-        F.when(F.col("hit"), F.struct(begin.alias("start"), (begin + F.col("c.size")).alias("end"))).alias("span"),
-        F.when(F.col("hit"), F.col("c.items")).alias("items")), "found")
+    # Only single words meet the prefixes. A document's words are then compared where one of them stands.
+    # Documents are named by a hash of their words: copies share their places, and the comparison is exact.
+    named = source.withColumn("name", F.xxhash64("words"))
+    tokens = named.select("name", F.posexplode("words").alias("pos", "w")).select("name", "pos", F.lower("w").alias("word"))
+    places = tokens.join(prefixes.select("word"), "word").groupBy("name", "word").agg(F.collect_set("pos").alias("places"))
+    near = work.side(places.join(prefixes, "word").select("name", "places", F.explode("windows").alias("c")), "near")
+    tried = named.withColumn("row", F.monotonically_increasing_id()).join(near, "name", "left")
+    starts = F.transform(F.filter("places", lambda pos: _stands(pos, F.col("c"))), lambda pos: F.struct(
+        (pos - F.col("c.at")).alias("start"), (pos - F.col("c.at") + F.col("c.size")).alias("end")))
+    found = work.save(tried.select("row", "doc_id", F.coalesce(F.size("words"), F.lit(0)).alias("n_words"),
+                                   F.coalesce(starts, F.array()).alias("spans"), F.col("c.items").alias("items")), "found")
 
     covered = F.aggregate(F.array_sort("spans"), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda a, s: F.struct(
         F.greatest(a["end"], s["end"]).alias("end"),
         (a["n"] + F.greatest(s["end"] - F.greatest(a["end"], s["start"]), F.lit(0))).alias("n")), lambda a: a["n"])
-    per_doc = found.groupBy("row", "doc_id", "n_words").agg(F.collect_set("span").alias("spans"), F.collect_set("items").alias("items"))
+    hit = F.when(F.size("spans") > 0, F.col("items"))
+    per_doc = found.groupBy("row", "doc_id", "n_words").agg(
+        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"), F.collect_set(hit).alias("items"))
     return per_doc.select("doc_id", F.col("n_words").cast("bigint").alias("n_words"), covered.cast("bigint").alias("n_hit"),
                           F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratelake.llm import quality, toxicity, url_filter
+from ratelake.session import run_folder
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -40,6 +41,12 @@ def test_group_mentions_do_not_sway_the_score(spark):
     assert gap(10.0) < 0.5 * gap(0.0)
 
 
+def test_all_mentions_of_a_text_count():
+    text = "Women sing. " * 70 + "Muslims and women dance."
+    assert len(toxicity.counterfactuals(text)) == 72 * 11
+    assert sum(toxicity.differences(text).values()) == 72 * 11 and len(toxicity.differences(text)) <= 33
+
+
 def test_urls(spark):
     rules = spark.createDataFrame([(*r, False) for r in url_filter.RULES] + [("ads.org", "/", "block", True)], "host string, path string, verdict string, listed boolean")
     urls = {"http://A.com/x": "com/", "https://www.example.com/en/1?x=/": "www.example.com/en/", "http://m.example.com/en/": "example.com/en/",
@@ -52,6 +59,32 @@ def test_urls(spark):
     assert url_filter.filter_urls(spark, pages.limit(0), rules).collect() == []
 
 
+def test_blocked_sites_come_from_a_table(spark, root):
+    folder = run_folder(spark, "test_sites")
+    spark.createDataFrame([(1, "http://a.Ads.org/x"), (2, "http://ads.org/ok"), (3, "http://spam-farm.example.org/"), (4, "http://b.org/bad/1")],
+                          "page_id bigint, url string").write.parquet(f"{folder}/pages.parquet")
+
+    def blocked():
+        return {r.page_id for r in url_filter.page_verdicts(spark, folder).collect() if r.verdict == "block"}
+
+    assert blocked() == {3}
+    spark.createDataFrame([("A.ads.org", None), ("b.org", "/bad"), (None, "/")], "host string, path string").write.parquet(f"{folder}/blocked_sites.parquet")
+    assert blocked() == {1, 4}
+
+
+def test_pipeline_judges_rows_by_their_own_text(spark, root):
+    def prose(seed):
+        return " ".join(f"w{(seed * 7919 + k * k) % 9973}" for k in range(80))
+
+    passage = spark.read.parquet(f"{root}/benchmark.parquet").where("length(text) > 200").first().text
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (2, prose(1)), (None, prose(3)), (None, prose(4)), (5, None), (5, None), (6, ""), (7, passage), (7, prose(5))]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id bigint, text string, n_chars int")
+    kept = corpus_pipeline.near_deduplication(spark, docs, root).collect()
+    assert sorted(str(r.text)[:40] for r in kept) == sorted(str(t)[:40] for t in {t for _, t in rows})
+    clean = corpus_pipeline.decontamination(spark, docs, root).collect()
+    assert sorted(str((r.doc_id, r.text)) for r in clean) == sorted(str(row) for row in rows if row[1] != passage)
+
+
 def test_pipeline_stages_take_odd_tables(spark, root, odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         for name, stage in corpus_pipeline.STAGES[:-1]:

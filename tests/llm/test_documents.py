@@ -55,6 +55,20 @@ def test_benchmark_passages(spark, odd_docs, odd_texts):
         assert (got[i].n_words, got[i].n_hit, got[i].items) == (len(w), len(hit), sorted(found))
 
 
+def test_benchmark_passages_without_broadcasts(spark, odd_texts, monkeypatch):
+    monkeypatch.setattr("ratelake.llm.tables.BROADCAST_BYTES", 0)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = max(odd_texts, key=lambda t: len(t or "")) * 4
+        docs = spark.createDataFrame([(1, text), (1, text), (None, "short")], "doc_id bigint, text string")
+        items = spark.createDataFrame([(7, " ".join(text.split()[500:530]))], "item_id bigint, text string")
+        rows = decontamination.find_benchmark_passages(spark, docs, items).collect()
+        assert sorted((r.doc_id or 0, r.n_hit, r.items) for r in rows) == [(0, 0, []), (1, 120, ["7"]), (1, 120, ["7"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
 def test_repeated_passages(spark, odd_docs, odd_texts):
     seen, got = set(), by_id(repeats.remove_repeats(spark, odd_docs))
     for i, text in enumerate(odd_texts):
@@ -168,6 +182,40 @@ def test_short_notices(spark):
     assert {i: [(s.first_word, s.last_word, s.label) for s in r.spans] for i, r in got.items()} == {0: [(2, 4, "all-rights-reserved")], 1: []}
 
 
+def test_adjacent_and_incomplete_notices(spark):
+    """Every stretch of text that holds enough of a notice is found, as by trying all of them."""
+    label, notice = licenses.TEMPLATES[0]
+    w = words_of(notice, PLAIN)
+    texts = [notice * 2, f"{notice} {notice}. {notice}", " ".join(w[:9] + w[11:]) + " x y z " + " ".join(w), " ".join(w[:12]), " ".join(w[12:] + w[:12]),
+             " ".join(w[:-1]) + "\n" + " ".join(w[1:]), "a b c " + notice + " d e f g " * 20 + notice]
+    texts[0] = f"{notice}\n{notice}"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = by_id(licenses.find_licenses(spark, docs, templates=[(label, notice)], phrases={}))
+    needed = -(-9 * len(set(w)) // 10)
+    for i, text in enumerate(texts):
+        held, spans, at = words_of(text, PLAIN), [(s.first_word, s.last_word) for s in got[i].spans], 0
+        assert all(len(set(w) & set(held[a:b + 1])) >= needed for a, b in spans)
+        assert spans == sorted(spans) and all(b < c for (_, b), (c, _) in zip(spans, spans[1:]))
+        # No room that the passages leave holds another.
+        for a, b in [*spans, (len(held), 0)]:
+            assert all(len(set(w) & set(held[k:min(a, k + 2 * len(w))])) < needed for k in range(at, a))
+            at = b + 1
+        assert len(spans) == [2, 3, 2, 0, 1, 2, 2][i]
+
+
+def test_checksums_and_ingredients_are_no_secrets(spark):
+    # Invented keys and checksums of the same make.
+    def checksum(i):
+        return hashlib.sha1(str(i).encode()).hexdigest()
+
+    rows = [(i, f"some words here token = \"{checksum(i)}\" and more in 19{i % 90 + 10}") for i in range(400)]
+    rows += [(1000 + i, f"fixed in commit {checksum(-i)} last week") for i in range(9)] + [(2000, "Secret: ingredients of the sauce"), (2001, "password: ingredients")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = by_id(personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs.where("doc_id < 1000"))))
+    assert [i for i in found if i >= 1000 and found[i].spans] == [2001]
+    assert sum(any(s.kind == "secret" for s in found[i].spans) for i in range(400)) >= 390
+
+
 def test_personal_data(spark):
     # Invented addresses, numbers and keys.
     texts = ["Mail a.b@c.example.org, call +49 (30) 1234-567 now", "1.2.3.4 999.1.1.1, 4111 1111 1111 1111", None, "", "a@b @@ x@", "9" * 30_000]
