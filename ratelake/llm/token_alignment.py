@@ -15,6 +15,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm.tables import Workspace
-from ratelake.llm.text import text_blocks
+from ratelake.llm.text import TextBlock, hash_words, text_blocks
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: How the byte-level tokenizer splits text before merging.
@@ -31,8 +32,10 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 LONG_BLANK = 10_000
 #: Pairs of ids sent to every task: 12 bytes each.
 COMMON_PAIRS = 4_000_000
-#: Text of one step of a task.
-BLOCK = 4 << 20
+#: Stretches of text whose tokens a worker remembers; beyond that it starts afresh.
+REMEMBERED = 500_000
+#: Tokens of one side that a task links at a time.
+STEP = 500_000
 
 
 class ByteTokenizer:
@@ -80,7 +83,8 @@ def digits(count: int) -> np.ndarray:
 
 def links(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the overlapping tokens of either side, whose last tokens end together."""
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    ends = ends[np.diff(ends, prepend=0) > 0]
     return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
@@ -98,49 +102,106 @@ def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
         pointer = farther
 
 
+def ends_of(names: np.ndarray) -> np.ndarray:
+    """Whether each token is the last of its side in its group."""
+    return np.diff(names, append=-1) != 0
+
+
+def spread(at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indexes of the runs that begin ``at`` and have ``sizes``, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(at - np.cumsum(sizes) + sizes, sizes)
+
+
+def spaced(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """The block's texts with a space before each that is not empty, and the rows' offsets."""
+    filled = np.diff(block.offsets) > 0
+    return np.insert(block.data, block.offsets[:-1][filled], 32), block.offsets + np.concatenate([[0], np.cumsum(filled)])
+
+
+def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where to cut texts so that both tokenizers give the same tokens for the parts as for the whole.
+
+    No token holds a space after another character. So texts are cut before a space that follows one,
+    unless that may itself be white space or the space ends the text.
+    """
+    visible = (data > 32) & (data < 127)
+    visible[1:] |= data[:-1] == 0xC3
+    cut = data == 32
+    cut[1:] &= visible[:-1]
+    cut[offsets[1:][offsets[1:] > 0] - 1] = False
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(cut)
+
+
 class Aligner:
-    """Tokens, groups and links of text blocks, for one pair of tokenizers."""
+    """Tokens and groups of text blocks for one pair of tokenizers, encoding each distinct stretch once."""
 
     def __init__(self, byte_definition: str, piece_model: bytes):
-        self.a, self.b = ByteTokenizer(byte_definition), PieceTokenizer(piece_model)
-        self.a_sizes, self.b_sizes = (np.array([len(e) for e in side.entries]) for side in (self.a, self.b))
-        self.a_digits, self.b_digits = digits(len(self.a_sizes)), digits(len(self.b_sizes))
-
-    def _written(self, table: np.ndarray, ids: np.ndarray, separators: np.ndarray, width: int) -> np.ndarray:
-        out = np.zeros((len(ids), width), np.uint8)
-        out[:, :table.shape[1]] = table[ids]
-        out[np.arange(len(ids)), np.count_nonzero(out, axis=1)] = separators
-        return out
-
-    def align(self, texts: list[str]) -> tuple[list, list, list, list]:
-        """Ids of either side, number of groups, and digest of the groups, for each text."""
-        spaced = [" " + t if t else "" for t in texts]
-        a_ids, b_ids = self.a.encode(spaced), self.b.encode(texts)
-        a_entry, b_entry = self.a.entries.__getitem__, self.b.entries.__getitem__
-        for i, text in enumerate(spaced):
-            raw = text.encode()
-            if not raw or b"".join(map(a_entry, a_ids[i])) != raw or b"".join(map(b_entry, b_ids[i])) != raw:
-                a_ids[i] = b_ids[i] = []
-        a, b = (np.fromiter((t for ids in side for t in ids), np.int64) for side in (a_ids, b_ids))
-        if not len(a):
-            return a_ids, b_ids, [0] * len(texts), [""] * len(texts)
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        last = last_of_group(a_ends, b_ends)
-        a_group, b_group = last[:len(a)], last[len(a):]
-        a_last, b_last = np.diff(a_group, append=-1) != 0, np.diff(b_group, append=-1) != 0
-        width = max(self.a_digits.shape[1], self.b_digits.shape[1])
-        written = np.concatenate([self._written(self.a_digits, a, np.where(a_last, ord("|"), ord(",")), width),
-                                  self._written(self.b_digits, b, np.where(b_last, ord(";"), ord(",")), width)])
-        written = written[np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")]
-        a_stops = np.cumsum([len(ids) for ids in a_ids])
-        stops = a_stops + np.cumsum([len(ids) for ids in b_ids])
-        groups = np.diff(np.concatenate([[0], np.cumsum(a_last)])[np.concatenate([[0], a_stops])]).tolist()
-        sums, at = [], 0
-        for stop in stops.tolist():
-            part = written[at:stop].ravel()
-            sums.append(hashlib.sha256(part[part != 0][:-1]).hexdigest() if stop > at else "")
-            at = stop
-        return a_ids, b_ids, groups, sums
+        self.sides = ByteTokenizer(byte_definition), PieceTokenizer(piece_model)
+        self.sizes = [np.array([len(e) for e in side.entries]) for side in self.sides]
+        self.kinds = [np.min_scalar_type(len(sizes)) for sizes in self.sizes]
+        self.digits = [digits(len(sizes)) for sizes in self.sizes]
+        self.lengths = [np.count_nonzero(d, axis=1) for d in self.digits]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.whole = np.zeros(0, np.uint64), np.zeros(0, bool)
+        self.at, self.counts, self.ids = ([np.zeros(0, np.int64)] * 2 for _ in range(3))
+
+    def _learn(self, keys: np.ndarray, texts: list[bytes]) -> None:
+        """Encode new stretches, each beginning with a space."""
+        strings, place, whole = [t.decode() for t in texts], np.searchsorted(self.keys, keys), np.ones(len(keys), bool)
+        for k, side in enumerate(self.sides):
+            ids = side.encode([t[k:] for t in strings])
+            whole &= [b"".join(map(side.entries.__getitem__, i)) == t for i, t in zip(ids, texts)]
+            counts = np.array([len(i) for i in ids], np.int64)
+            self.at[k] = np.insert(self.at[k], place, len(self.ids[k]) + np.cumsum(counts) - counts)
+            self.counts[k] = np.insert(self.counts[k], place, counts)
+            self.ids[k] = np.concatenate([self.ids[k], np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())])
+        self.keys, self.whole = np.insert(self.keys, place, keys), np.insert(self.whole, place, whole)
+
+    def encode(self, block: TextBlock) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids by either side, and where each row's begin and the last ends."""
+        data, offsets = spaced(block)
+        starts = stretches(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        hashes, first, which = np.unique(hash_words(data, starts, ends, fold_case=False), return_index=True, return_inverse=True)
+        if len(self.keys) > REMEMBERED:
+            self._forget()
+        new = np.searchsorted(self.keys, hashes, "right") == np.searchsorted(self.keys, hashes)
+        if new.any():
+            raw = data.tobytes()
+            self._learn(hashes[new], [raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        place = np.searchsorted(self.keys, hashes)[which]
+        row = np.searchsorted(offsets, starts, "right") - 1
+        lost = np.zeros(len(offsets) - 1, bool)
+        lost[row[~self.whole[place]]] = True
+        ids, stops = [], []
+        for k in range(2):
+            counts = np.where(lost[row], 0, self.counts[k][place])
+            ids.append(self.ids[k][spread(self.at[k][place], counts)])
+            stops.append(np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)])
+        return ids, stops
+
+    def groups(self, ids: list[np.ndarray], stops: list[np.ndarray]) -> tuple[np.ndarray, list[str]]:
+        """Number and digest of each row's groups."""
+        rows = len(stops[0]) - 1
+        if not len(ids[0]):
+            return np.zeros(rows, np.int64), [""] * rows
+        last = last_of_group(*(np.cumsum(sizes[i]) for sizes, i in zip(self.sizes, ids)))
+        names = last[:len(ids[0])], last[len(ids[0]):]
+        width, written = max(d.shape[1] for d in self.digits), []
+        for k, separator in enumerate(b"|;"):
+            part = np.zeros((len(ids[k]), width), np.uint8)
+            part[:, :self.digits[k].shape[1]] = self.digits[k][ids[k]]
+            part[np.arange(len(part)), self.lengths[k][ids[k]]] = np.where(ends_of(names[k]), separator, ord(","))
+            written.append(part)
+        text = np.concatenate(written)[np.argsort(np.concatenate([2 * names[0], 2 * names[1] + 1]), kind="stable")]
+        sums, bounds = [], (stops[0] + stops[1]).tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            part = text[a:b].ravel()
+            sums.append(hashlib.sha256(part[part != 0][:-1]).hexdigest() if b > a else "")
+        return np.diff(np.concatenate([[0], np.cumsum(ends_of(names[0]))])[stops[0]]), sums
 
 
 _aligners: dict[int, Aligner] = {}
@@ -161,31 +222,43 @@ TOKENS = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256
 def _tokens(definitions):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definitions)
-        for block in text_blocks(batches, "text", BLOCK):
-            texts = [t or "" for t in block.rows.column("text").to_pylist()]
-            a_ids, b_ids, groups, sums = aligner.align(texts)
-            packed = [pa.array([np.array(ids, "<i4").tobytes() for ids in side], pa.binary()) for side in (a_ids, b_ids)]
+        for block in text_blocks(batches, "text"):
+            ids, stops = aligner.encode(block)
+            groups, sums = aligner.groups(ids, stops)
+            packed = []
+            for side, at, kind in zip(ids, stops, aligner.kinds):
+                raw, at = side.astype(kind).tobytes(), (kind.itemsize * at).tolist()
+                packed.append(pa.array([raw[a:b] for a, b in zip(at, at[1:])], pa.binary()))
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("doc_id"), pa.array([len(x) for x in a_ids], pa.int64()), pa.array([len(x) for x in b_ids], pa.int64()),
-                 pa.array(groups, pa.int64()), pa.array(sums), *packed],
+                [block.rows.column("doc_id"), *(pa.array(np.diff(at)) for at in stops), pa.array(groups), pa.array(sums), *packed],
                 names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "a_ids", "b_ids"])
     return run
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of tokenised rows so that each part holds about ``STEP`` tokens."""
+    for batch in batches:
+        ends, at = np.cumsum(batch.column("n_a").to_numpy()), 0
+        while at < len(ends):
+            to = max(at + 1, int(np.searchsorted(ends, STEP + (ends[at - 1] if at else 0), "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def _linked(definitions, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Each link's pair of ids as one number, and the offsets of the batch's rows in them."""
     aligner = _aligner(definitions)
-    a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<i4") for c in ("a_ids", "b_ids"))
-    a_ends, b_ends = np.cumsum(aligner.a_sizes[a]), np.cumsum(aligner.b_sizes[b])
+    a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), kind) for c, kind in zip(("a_ids", "b_ids"), aligner.kinds))
+    a_ends, b_ends = np.cumsum(aligner.sizes[0][a]), np.cumsum(aligner.sizes[1][b])
     i, j = links(a_ends, b_ends)
-    pairs = b[j].astype(np.int64) << 32 | a[i]
+    pairs = b[j].astype(np.int64) << 32 | a[i].astype(np.int64)
     stops = np.concatenate([[0], np.cumsum(batch.column("n_a").to_numpy())])
     return pairs, np.searchsorted(i, stops)
 
 
 def _pair_counts(definitions):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _steps(batches):
             pairs, n = np.unique(_linked(definitions, batch)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
     return run
@@ -197,7 +270,7 @@ SCORES = "row bigint, n_links bigint, n_best bigint, count_sum bigint, rest arra
 def _scores(definitions, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = common.value
-        for batch in batches:
+        for batch in _steps(batches):
             pairs, stops = _linked(definitions, batch)
             distinct, which = np.unique(pairs, return_inverse=True)
             place = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
