@@ -3,29 +3,30 @@
 Two patterns are used. Aggregations Spark can keep in its own state store (windowed counts,
 approximate distinct counts, the first copy of each body) run as streaming aggregations in update
 mode; each batch of changed result rows is written under its batch id, and the view is the
-newest row per result key. Views that need message order or a replaced contribution (late flags,
-sessions, ratings over the latest review versions) run in ``foreachBatch`` against durable tables
+newest row per result key. Sessions use a state of their own per user. Views that need message order or
+a replaced contribution (late flags, ratings over the latest review versions) run in ``foreachBatch`` against durable tables
 kept beside the checkpoint. No watermark is set, because no message may be dropped for lateness.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ratelake.entities import REVIEW
 from ratelake.operators.decode import classify, decode_messages
 from ratelake.operators.dedup import latest_by_key
 from ratelake.operators.late import flag_late
-from ratelake.operators.sessions import sessionize
+from ratelake.operators.sessions import SESSION_ROW, SESSION_STATE, session_updates
 from ratelake.sources.store import KeyedStore
 from ratelake.sources.topics import TopicSource, stream_subscribe
 from ratelake.streaming.runner import micro_batch, run_aggregation
 
-SESSION_GAP = "30 minutes"
-USER_BUCKETS = 64
+SESSION_GAP = dt.timedelta(minutes=30)
 
 
 @dataclass(frozen=True)
@@ -50,15 +51,19 @@ def newest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]))
 
 
-def review_velocity(spark: SparkSession, source: TopicSource, layout: ViewLayout) -> DataFrame:
-    """Messages per business in 24-hour windows sliding by one hour, from the review stream."""
+def review_velocity(spark: SparkSession, source: TopicSource, layout: ViewLayout, hours: int = 24) -> DataFrame:
+    """Messages per business in windows of ``hours`` that slide by one hour, from the review stream.
+
+    The stream counts each message once, in the pane of its hour. Windows add up the panes that they share
+    when the view is read.
+    """
     d = decode_messages(stream_subscribe(spark, source), REVIEW).where(F.col("business_id").isNotNull())
-    agg = d.groupBy("business_id", F.window("ts", "24 hours", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"))
-    out = agg.select("business_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                     "messages")
-    run_aggregation(out, layout.checkpoint, _epoch_writer(layout.updates))
-    return newest_rows(spark, layout.updates, ["business_id", "window_start"])
+    panes = d.groupBy("business_id", F.window("ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("messages"))
+    run_aggregation(panes.select("business_id", F.col("w.start").alias("hour"), "messages"), layout.checkpoint, _epoch_writer(layout.updates))
+    start = F.explode(F.sequence(F.col("hour") - F.expr(f"INTERVAL {hours - 1} HOURS"), F.col("hour"), F.expr("INTERVAL 1 HOUR")))
+    windows = newest_rows(spark, layout.updates, ["business_id", "hour"]).select("business_id", start.alias("window_start"), "messages")
+    return windows.groupBy("business_id", "window_start").agg(F.sum("messages").alias("messages")).select(
+        "business_id", "window_start", (F.col("window_start") + F.expr(f"INTERVAL {hours} HOURS")).alias("window_end"), "messages")
 
 
 def daily_active_reviewers(spark: SparkSession, source: TopicSource, layout: ViewLayout, lg_k: int = 14) -> DataFrame:
@@ -164,40 +169,20 @@ def hourly_arrivals(spark: SparkSession, source: TopicSource, layout: ViewLayout
         *[F.sum(c).cast("bigint").alias(c) for c in ("messages", "usable", "late")])
 
 
-def sessions_of(messages: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Activity sessions per user: runs of messages each within ``gap`` of the previous one."""
-    t = sessionize(messages, "user_id", "ts", gap)
-    per_review = t.groupBy("user_id", "session_start", "review_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last"))
-    return per_review.groupBy("user_id", "session_start").agg(
-        (F.max("_last") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
-        F.sum("_n").cast("bigint").alias("messages"), F.count("review_id").alias("reviews"))
-
-
-def review_sessions(spark: SparkSession, source: TopicSource, layout: ViewLayout) -> DataFrame:
-    """User sessions over the review stream, re-derived for the users each micro-batch touches.
+def review_sessions(spark: SparkSession, source: TopicSource, layout: ViewLayout, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """User sessions over the review stream, from a state that holds each user's sessions.
 
-    Messages are kept in a log partitioned by a hash bucket of the user, so a batch reads only the
-    buckets of its own users; the sessions of those users are rewritten under the batch id.
+    A micro-batch reads the sessions of its own users from the state, never old messages. A late message may
+    extend an old session or join two; the one that is taken over is then written with 0 messages. Spark keeps
+    the state beside the checkpoint, in step with the messages taken in.
     """
-    def process(batch: DataFrame, epoch: int) -> None:
-        d = decode_messages(batch, REVIEW, ("msg_id", "topic_part", "ts")).where(F.col("user_id").isNotNull()) \
-            .select("msg_id", "topic_part", "ts", "user_id", "review_id") \
-            .withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)))
-        d.repartition("_ub").write.mode("overwrite").partitionBy("_ub").parquet(f"{layout.log}/_batch_id={epoch}")
-        written = spark.read.schema(d.schema).parquet(f"{layout.log}/_batch_id={epoch}")
-        touched = written.select("user_id").distinct()
-        buckets = [r._ub for r in written.select("_ub").distinct().collect()]
-        log = spark.read.schema(d.withColumn("_batch_id", F.lit(0).cast("bigint")).schema) \
-            .option("basePath", layout.log).parquet(layout.log).where(F.col("_ub").isin(buckets))
-        mine = log.join(touched, "user_id", "left_semi").drop("_ub", "_batch_id").dropDuplicates(["topic_part", "msg_id"])
-        sessions_of(mine).write.mode("overwrite").parquet(f"{layout.sessions}/_batch_id={epoch}")
-
-    micro_batch(stream_subscribe(spark, source), process, layout.checkpoint)
-    hist = spark.read.option("basePath", layout.sessions).parquet(layout.sessions) \
-        .withColumn("_batch_id", F.col("_batch_id").cast("bigint"))
-    newest = hist.groupBy("user_id").agg(F.max("_batch_id").alias("_batch_id"))
-    return hist.join(newest, ["user_id", "_batch_id"]).drop("_batch_id")
+    d = decode_messages(stream_subscribe(spark, source), REVIEW).where(F.col("user_id").isNotNull())
+    changed = d.select("user_id", F.unix_micros("ts").alias("at"), "review_id").groupBy("user_id").applyInPandasWithState(
+        session_updates(gap // dt.timedelta(microseconds=1)), SESSION_ROW, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+    run_aggregation(changed, layout.checkpoint, _epoch_writer(layout.updates))
+    newest = newest_rows(spark, layout.updates, ["user_id", "first"]).where("messages > 0")
+    return newest.select("user_id", F.timestamp_micros("first").alias("session_start"),
+                         (F.timestamp_micros("last") + F.lit(gap)).alias("session_end"), "messages", "reviews")
 
 
 def live_rating(spark: SparkSession, source: TopicSource, layout: ViewLayout) -> DataFrame:
