@@ -12,7 +12,7 @@ other message gets a reject reason: ``null``, ``empty``, ``malformed``, ``not_ob
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.entities import Entity
@@ -136,8 +136,11 @@ def field_quality(messages: DataFrame, entity: Entity) -> DataFrame:
     objs = (messages.select("value", parse_body(F.col("value")).alias("v"), nan_fields(F.col("value")).alias("nans"))
             .where(F.col("v").isNotNull() & is_object_text(F.col("value"))))
     kinds = F.create_map(*[F.lit(x) for n, t in entity.fields for x in (n, t)])
-    pairs = objs.select("nans", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "fv"))
-    pairs = pairs.where(F.col("field").isNotNull())
+    # Each object also gives one row without a field, which counts the objects in the same pass.
+    entries = F.map_entries(F.try_variant_get("v", "$", "map<string,variant>"))
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
+    pairs = objs.select("nans", F.explode(F.concat(whole, F.coalesce(entries, F.slice(whole, 1, 0)))).alias("e"))
+    pairs = pairs.select("nans", F.col("e.key").alias("field"), F.col("e.value").alias("fv"))
     t = json_type(F.col("fv"))
     kind = F.try_element_at(kinds, F.col("field"))
     d = F.try_variant_get(F.col("fv"), "$", "double")
@@ -157,9 +160,10 @@ def field_quality(messages: DataFrame, entity: Entity) -> DataFrame:
         F.count_if(F.coalesce(wrong, F.lit(False))).alias("wrong_type"),
     )
     schema_fields = messages.sparkSession.createDataFrame([(n,) for n in entity.field_names], "field string")
-    names = schema_fields.join(per_field.select("field"), "field", "full_outer")
-    objects = objs.count()
-    out = (names.join(per_field, "field", "left").withColumn("objects", F.lit(objects))
+    # One row per field name from here on.
+    every = schema_fields.join(per_field, "field", "full_outer")
+    objects = F.coalesce(F.max(F.when(F.col("field").isNull(), F.col("present"))).over(Window.partitionBy()), F.lit(0))
+    out = (every.withColumn("objects", objects).where(F.col("field").isNotNull())
            .select(F.lit(entity.topic).alias("topic"), "field",
                    F.col("field").isin(entity.field_names).alias("in_schema"),
                    F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),

@@ -77,11 +77,10 @@ def late_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_partition_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: messages, rejects, time and id spans, late messages."""
-    flagged = late_flags(spark, root)
-    rej = all_rejects(spark, root).select("topic", "msg_id", F.lit(True).alias("_rej"))
-    j = flagged.join(rej, ["topic", "msg_id"], "left")
-    return j.groupBy("topic", "topic_part").agg(
-        F.count(F.lit(1)).alias("messages"), F.count("_rej").alias("rejected"),
+    judged = [classify(topic_messages(spark, root, e), e).select(F.lit(e.topic).alias("topic"), "topic_part", "msg_id", "ts", "_reason")
+              for e in ENTITIES.values()]
+    return flag_late(reduce(DataFrame.unionByName, judged), by=["topic"]).groupBy("topic", "topic_part").agg(
+        F.count(F.lit(1)).alias("messages"), F.count("_reason").alias("rejected"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.min("msg_id").alias("first_msg_id"), F.max("msg_id").alias("last_msg_id"),
         F.count_if("is_late").alias("late"))

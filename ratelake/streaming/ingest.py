@@ -25,7 +25,7 @@ from ratelake.sources.topics import TopicSource, stream_subscribe
 from ratelake.streaming.runner import micro_batch
 
 USER_BATCH_SIZE = 2000
-BATCHES_PER_FOLDER = 1024
+BATCHES_PER_FOLDER = 128
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ from ratelake.operators.dedup import latest_by_key
 from ratelake.operators.late import flag_late
 from ratelake.operators.sessions import SESSION_ROW, SESSION_STATE, session_updates
 from ratelake.sources.store import KeyedStore
-from ratelake.sources.topics import TopicSource, stream_subscribe
+from ratelake.sources.topics import TopicSource, read_topic, stream_subscribe
 from ratelake.streaming.runner import micro_batch, run_aggregation
 
 SESSION_GAP = dt.timedelta(minutes=30)
@@ -88,15 +88,16 @@ def daily_active_reviewers(spark: SparkSession, source: TopicSource, layout: Vie
 def resend_dedup(spark: SparkSession, source: TopicSource, layout: ViewLayout) -> DataFrame:
     """The first copy (lowest msg_id) of every distinct message body, with its number of copies.
 
-    Bodies are grouped by their SHA-256 digest, so the state store and shuffles key on 32 bytes
-    rather than on the whole text.
+    The state holds a digest, the first id and a count for each body; the texts are fetched from the topic
+    when the view is read.
     """
+    body = F.sha2("value", 256).alias("_body")
     s = stream_subscribe(spark, source).where(F.col("value").isNotNull())
-    agg = s.groupBy(F.sha2("value", 256).alias("_body")).agg(
-        F.min("msg_id").alias("msg_id"), F.min_by("ts", "msg_id").alias("ts"),
-        F.min_by("value", "msg_id").alias("value"), F.count(F.lit(1)).alias("copies"))
-    run_aggregation(agg, layout.checkpoint, _epoch_writer(layout.updates))
-    return newest_rows(spark, layout.updates, ["_body"]).select("msg_id", "ts", "value", "copies")
+    agg = s.groupBy(body).agg(F.min(F.struct("msg_id", "topic_part")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    run_aggregation(agg.select("_body", "first.*", "copies"), layout.checkpoint, _epoch_writer(layout.updates))
+    first = newest_rows(spark, layout.updates, ["_body"])
+    texts = read_topic(spark, source).where(F.col("value").isNotNull()).select("msg_id", "topic_part", "ts", "value", body)
+    return texts.join(first, ["_body", "msg_id", "topic_part"]).dropDuplicates(["_body"]).select("msg_id", "ts", "value", "copies")
 
 
 def enrich_reviews(spark: SparkSession, source: TopicSource, businesses: DataFrame, layout: ViewLayout) -> DataFrame:
