@@ -51,6 +51,15 @@ def _stands(pos: Column, window: Column) -> Column:
     return F.when(inside, _folded(F.concat_ws(" ", F.slice("words", begin + 1, window["size"]))) == window["window"]).otherwise(False)
 
 
+def _hits() -> Column:
+    """Every place ``(start, end, items)`` of ``words`` where one of the windows to try stands."""
+    def of_window(places: Column, window: Column) -> Column:
+        begin = F.transform(F.filter(places, lambda pos: _stands(pos, window)), lambda pos: pos - window["at"])
+        return F.transform(begin, lambda b: F.struct(b.alias("start"), (b + window["size"]).alias("end"), window["items"].alias("items")))
+
+    return F.flatten(F.transform("tries", lambda t: F.flatten(F.transform(t["windows"], lambda w: of_window(t["places"], w)))))
+
+
 def find_benchmark_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, *, window_words: int = WINDOW_WORDS,
                             doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_words, n_hit, items)`` for every document.
@@ -63,7 +72,8 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, items: DataFra
 
     windows = work.save(benchmark_windows(items, window_words), "windows")
     words = work.side(windows.select(F.explode(F.split("window", " ")).alias("w")).select(F.lower("w").alias("word")).distinct(), "words")
-    source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), _words(F.col(text)).alias("words"))
+    source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), _words(F.col(text)).alias("words"),
+                         F.xxhash64(F.col(text)).alias("name"))
 
     spoken = source.select(F.explode("words").alias("w")).select(F.lower("w").alias("word"))
     counts = spoken.join(words, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -74,25 +84,18 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, items: DataFra
         F.collect_list(F.struct(F.col("r.at").alias("at"), "size", "window", "items")).alias("windows")), "prefixes")
 
     # Only single words meet the prefixes. A document's words are then compared where one of them stands.
-    # Documents are named by a hash of their words: copies share their places, and the comparison is exact.
-    named = source.withColumn("name", F.xxhash64("words"))
-    tokens = named.select("name", F.posexplode("words").alias("pos", "w")).select("name", "pos", F.lower("w").alias("word"))
+    # Documents are named by a hash of their text: copies share their places, and the comparison is exact.
+    tokens = source.select("name", F.posexplode("words").alias("pos", "w")).select("name", "pos", F.lower("w").alias("word"))
     places = tokens.join(prefixes.select("word"), "word").groupBy("name", "word").agg(F.collect_set("pos").alias("places"))
-    near = work.side(places.join(prefixes, "word").select("name", "places", F.explode("windows").alias("c")), "near")
-    tried = named.withColumn("row", F.monotonically_increasing_id()).join(near, "name", "left")
-    starts = F.transform(F.filter("places", lambda pos: _stands(pos, F.col("c"))), lambda pos: F.struct(
-        (pos - F.col("c.at")).alias("start"), (pos - F.col("c.at") + F.col("c.size")).alias("end")))
-    found = work.save(tried.select("row", "doc_id", F.coalesce(F.size("words"), F.lit(0)).alias("n_words"),
-                                   F.coalesce(starts, F.array()).alias("spans"), F.col("c.items").alias("items")), "found")
-
-    covered = F.aggregate(F.array_sort("spans"), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda a, s: F.struct(
+    near = work.side(places.join(prefixes, "word").groupBy("name").agg(F.collect_list(F.struct("places", "windows")).alias("tries")), "near")
+
+    found = source.join(near, "name", "left").select("doc_id", F.coalesce(F.size("words"), F.lit(0)).cast("bigint").alias("n_words"),
+                                                     F.coalesce(_hits(), F.array()).alias("hits"))
+    covered = F.aggregate(F.array_sort("hits"), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda a, s: F.struct(
         F.greatest(a["end"], s["end"]).alias("end"),
         (a["n"] + F.greatest(s["end"] - F.greatest(a["end"], s["start"]), F.lit(0))).alias("n")), lambda a: a["n"])
-    hit = F.when(F.size("spans") > 0, F.col("items"))
-    per_doc = found.groupBy("row", "doc_id", "n_words").agg(
-        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"), F.collect_set(hit).alias("items"))
-    return per_doc.select("doc_id", F.col("n_words").cast("bigint").alias("n_words"), covered.cast("bigint").alias("n_hit"),
-                          F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
+    return found.select("doc_id", "n_words", covered.cast("bigint").alias("n_hit"),
+                        F.array_sort(F.array_distinct(F.flatten("hits.items"))).alias("items"))
 
 
 def contaminated() -> Column:
