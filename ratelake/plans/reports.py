@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratelake.entities import BUSINESS, REVIEW, USER
 from ratelake.functions import (clean_text, fold_text, map_state, nan_to_null, parse_timestamp_ntz,
                                 trim_space)
+from ratelake.operators.near_names import near_names
 from ratelake.operators.nearest import nearest_in_groups
 from ratelake.operators.transforms import explode_delimited
 from ratelake.plans.curate import current_lines, source_lines
@@ -125,6 +126,15 @@ def business_nearest_competitors(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("business_id"), "position", F.col("neighbour").alias("competitor_id"), "distance_m")
 
 
+def business_duplicate_listings(spark: SparkSession, root: str, metres: int = 200) -> DataFrame:
+    """Pairs of businesses that are probably the same one: nearly equal names within ``metres``, or in one city."""
+    current = current_lines(spark, root, BUSINESS, "name", "city", "state", "latitude", "longitude")
+    records = current.select(F.col("business_id").alias("id"), *[fold_text(c).alias(c) for c in ("name", "city", "state")],
+                             nan_to_null("latitude").alias("latitude"), nan_to_null("longitude").alias("longitude"))
+    return near_names(records.where("name != ''"), metres).select(
+        F.col("id").alias("business_id"), F.col("other").alias("duplicate_id"), "same_name", "distance_m")
+
+
 def category_monthly_trends(spark: SparkSession, root: str) -> DataFrame:
     """Per category and month: reviews and mean stars, with the change since the previous month."""
     reviews = current_lines(spark, root, REVIEW, "business_id", "stars", "date")

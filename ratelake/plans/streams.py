@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratelake.entities import BUSINESS, ENTITIES, REVIEW
 from ratelake.functions import clean_text, map_state, trim_space
 from ratelake.operators.late import delay_seconds
-from ratelake.plans.curate import current_lines
+from ratelake.plans.curate import current_lines, source_lines
 from ratelake.session import run_folder
 from ratelake.sources.topics import parquet_topic
 from ratelake.streaming import views
@@ -67,3 +67,9 @@ def review_stream_enrichment(spark: SparkSession, root: str) -> DataFrame:
     b = current_lines(spark, root, BUSINESS, "city", "state").select(
         "business_id", clean_text("city").alias("city"), map_state(trim_space("state")).alias("state"))
     return views.enrich_reviews(spark, _review_source(root), b, ViewLayout(run_folder(spark, "enrichment")))
+
+
+def negative_review_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Three or more negative reviews in a row of a business, among the reviews that are new in the stream."""
+    known = source_lines(spark, root, REVIEW).select("review_id").distinct()
+    return views.negative_streaks(spark, _review_source(root), known, ViewLayout(run_folder(spark, "negative_streaks")))

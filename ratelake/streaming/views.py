@@ -3,8 +3,8 @@
 Two patterns are used. Aggregations Spark can keep in its own state store (windowed counts,
 approximate distinct counts, the first copy of each body) run as streaming aggregations in update
 mode; each batch of changed result rows is written under its batch id, and the view is the
-newest row per result key. Sessions use a state of their own per user. Views that need message order or
-a replaced contribution (late flags, ratings over the latest review versions) run in ``foreachBatch`` against durable tables
+newest row per result key. Sessions and streaks use states of their own per user and business. Late flags, which
+need message order, and ratings, where a new version replaces another, run in ``foreachBatch`` against durable tables
 kept beside the checkpoint. No watermark is set, because no message may be dropped for lateness.
 """
 
@@ -15,14 +15,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ratelake.entities import REVIEW
 from ratelake.operators.decode import classify, decode_messages
-from ratelake.operators.dedup import latest_by_key
 from ratelake.operators.late import flag_late
 from ratelake.operators.sessions import SESSION_ROW, SESSION_STATE, session_updates
-from ratelake.sources.store import KeyedStore
+from ratelake.operators.streaks import FIRST_MESSAGE, OPEN_RUN, STREAK_ROW, streak_updates
+from ratelake.operators.versions import RATING_ROW, VERSION_CHANGE, add_changes, last_counted, version_changes
+from ratelake.session import list_dirs
+from ratelake.sources.keyed_table import KeyedTable
 from ratelake.sources.topics import TopicSource, read_topic, stream_subscribe
 from ratelake.streaming.runner import micro_batch, run_aggregation
 
@@ -110,24 +113,23 @@ def enrich_reviews(spark: SparkSession, source: TopicSource, businesses: DataFra
     return spark.read.parquet(layout.enriched)
 
 
-class LateState:
-    """The greatest producer time of each processed micro-batch, kept beside the checkpoint."""
+class GreatestSeen:
+    """The greatest ``column`` (by default producer time) of each processed micro-batch, kept beside the checkpoint."""
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, column: str = "ts"):
+        self.path, self.column = path, column
 
     def before(self, spark: SparkSession, epoch: int):
-        from ratelake.session import list_dirs
         if not list_dirs(spark, self.path):
             return None
         st = spark.read.option("basePath", self.path).parquet(self.path)
-        return st.where(F.col("_batch_id").cast("bigint") < epoch).agg(F.max("max_ts")).first()[0]
+        return st.where(F.col("_batch_id").cast("bigint") < epoch).agg(F.max(f"max_{self.column}")).first()[0]
 
     def record(self, batch: DataFrame, epoch: int) -> None:
-        batch.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{self.path}/_batch_id={epoch}")
+        batch.agg(F.max(self.column).alias(f"max_{self.column}")).write.mode("overwrite").parquet(f"{self.path}/_batch_id={epoch}")
 
 
-def flag_stream_batch(spark: SparkSession, batch: DataFrame, state: LateState, epoch: int) -> DataFrame:
+def flag_stream_batch(spark: SparkSession, batch: DataFrame, state: GreatestSeen, epoch: int) -> DataFrame:
     """Late flags for one micro-batch, continuing the running maximum of earlier batches.
 
     Batches are taken to arrive in append order, as a topic's micro-batches do.
@@ -139,7 +141,7 @@ def flag_stream_batch(spark: SparkSession, batch: DataFrame, state: LateState, e
 
 def late_stream(spark: SparkSession, source: TopicSource, layout: ViewLayout) -> DataFrame:
     """Late messages of one topic stream (ts more than an hour behind the greatest earlier ts)."""
-    state = LateState(layout.late_state)
+    state = GreatestSeen(layout.late_state)
 
     def process(batch: DataFrame, epoch: int) -> None:
         flagged = flag_stream_batch(spark, batch, state, epoch)
@@ -153,7 +155,7 @@ def late_stream(spark: SparkSession, source: TopicSource, layout: ViewLayout) ->
 
 def hourly_arrivals(spark: SparkSession, source: TopicSource, layout: ViewLayout) -> DataFrame:
     """Per producer-time hour: messages, usable and late messages, summed over micro-batches."""
-    state = LateState(layout.late_state)
+    state = GreatestSeen(layout.late_state)
 
     def process(batch: DataFrame, epoch: int) -> None:
         flagged = flag_stream_batch(spark, batch, state, epoch)
@@ -189,33 +191,68 @@ def review_sessions(spark: SparkSession, source: TopicSource, layout: ViewLayout
 def live_rating(spark: SparkSession, source: TopicSource, layout: ViewLayout) -> DataFrame:
     """Per business: reviews, mean stars and last message id over the latest review versions.
 
-    Review versions live in a keyed store. Each micro-batch upserts its reviews, then recomputes
-    the rows of the businesses it touched, both those gaining a version and those losing one. Only
-    versions of reviews that ever named a touched business are shuffled to find their latest. The
-    touched businesses are found in earlier batches and checkpointed before the write, so a batch that
-    was stopped after it can run again.
+    A micro-batch compares its reviews with their counted versions, and writes down what enters and leaves the
+    counts. That is added to the rows of the touched businesses, in a table that is merged in place. Message ids are
+    looked through again only where a business loses its last message.
     """
-    store = KeyedStore(layout.reviews, "review_id", "msg_id", ("review_id", "business_id", "stars"))
+    schema = T.StructType.fromDDL(VERSION_CHANGE)
+    ratings = KeyedTable(layout.ratings, "business_id", T.StructType.fromDDL(RATING_ROW))
+    write = _epoch_writer(layout.changes)
+
+    def log(last: int) -> DataFrame:
+        names = [f"{layout.changes}/{n}" for n in list_dirs(spark, layout.changes) if int(n.split("=")[1]) <= last]
+        return spark.read.schema(schema).parquet(*names) if names else spark.createDataFrame([], schema)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        d = decode_messages(batch, REVIEW).select("review_id", "msg_id", "business_id", "stars")
-        hist = store.history(spark)
-        touched = d.select("business_id")
-        if hist is not None:
-            before = hist.where(F.col("_batch_id") < epoch)
-            old = before.join(d.select("review_id").distinct(), "review_id", "left_semi").select("business_id")
-            touched = touched.unionByName(old)
-        touched = touched.distinct().checkpoint()
-        store.upsert(d, epoch)
-        hist = store.history(spark).drop("_batch_id")
-        candidates = hist.join(touched, "business_id", "left_semi").select("review_id").distinct()
-        latest = latest_by_key(hist.join(candidates, "review_id", "left_semi"), "review_id", "msg_id")
-        mine = latest.join(touched, "business_id", "left_semi")
-        mine.groupBy("business_id").agg(
-            F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars"),
-            F.max("msg_id").alias("last_msg_id")).write.mode("overwrite").parquet(f"{layout.ratings}/_batch_id={epoch}")
+        write(version_changes(decode_messages(batch, REVIEW), log(epoch - 1)), epoch)
+        new = spark.read.schema(schema).parquet(f"{layout.changes}/_batch_id={epoch}")
+        rows = add_changes(ratings.read(spark), new).persist()
+        lost = rows.where("reviews > 0 and last_left >= last_msg_id").select("business_id")
+        if not lost.isEmpty():
+            last = last_counted(log(epoch), lost)
+            rows = rows.join(last, "business_id", "left").withColumn("last_msg_id", F.coalesce("_last", "last_msg_id"))
+        if ratings.state(spark) is None:
+            ratings.create(spark, rows, str(epoch))
+        else:
+            ratings.merge(spark, rows.withColumn("_gone", F.col("reviews") == 0), str(epoch), deleted="_gone")
+        rows.unpersist()
 
     micro_batch(stream_subscribe(spark, source), process, layout.checkpoint)
-    current = store.current(spark).select("business_id").distinct()
-    newest = newest_rows(spark, layout.ratings, ["business_id"])
-    return newest.join(current, "business_id", "left_semi")
+    return ratings.read(spark).select("business_id", "reviews", (F.col("stars") / F.nullif("rated", F.lit(0))).alias("avg_stars"), "last_msg_id")
+
+
+def negative_streaks(spark: SparkSession, source: TopicSource, known: DataFrame, layout: ViewLayout) -> DataFrame:
+    """Runs of three or more negative reviews of a business, over the reviews that ``known`` does not list.
+
+    A first stream passes on each new review once, by its first message; a second one follows the runs of each
+    business. A streak's alert is written to ``alerts`` by the micro-batch that brings its third review.
+    Messages are taken to arrive in append order, as a topic's micro-batches do: what a batch adds has greater ids
+    than all before it.
+    """
+    d = decode_messages(stream_subscribe(spark, source), REVIEW).join(known.select("review_id"), "review_id", "left_anti")
+    first = d.groupBy("review_id").agg(F.min(F.struct("msg_id", "business_id", "stars")).alias("first")).select("review_id", "first.*")
+    newest = GreatestSeen(layout.newest, "msg_id")
+
+    def pass_on(batch: DataFrame, epoch: int) -> None:
+        path = f"{layout.reviews}/_batch_id={epoch}"
+        batch.where(F.col("msg_id") > F.coalesce(F.lit(newest.before(spark, epoch)), F.lit(-1))).write.mode("overwrite").parquet(path)
+        newest.record(spark.read.schema(FIRST_MESSAGE).parquet(path), epoch)
+
+    run_aggregation(first, layout.reviews_checkpoint, pass_on)
+    if not list_dirs(spark, layout.reviews):
+        return spark.createDataFrame([], STREAK_ROW).drop("alerted")
+    rated = spark.readStream.schema(FIRST_MESSAGE).parquet(layout.reviews).where("business_id is not null and stars between 1 and 5")
+    runs = rated.groupBy("business_id").applyInPandasWithState(
+        streak_updates, STREAK_ROW, OPEN_RUN, "update", GroupStateTimeout.NoTimeout)
+    write, alert = _epoch_writer(layout.updates), _epoch_writer(layout.alerts)
+
+    def follow(batch: DataFrame, epoch: int) -> None:
+        write(batch, epoch)
+        seen = spark.read.schema(batch.schema).parquet(f"{layout.updates}/_batch_id={epoch}")
+        alert(seen.where("alerted").select("business_id", "first_msg_id", "alert_msg_id"), epoch)
+
+    run_aggregation(runs, layout.checkpoint, follow)
+    if not list_dirs(spark, layout.updates):
+        return spark.createDataFrame([], STREAK_ROW).drop("alerted")
+    return newest_rows(spark, layout.updates, ["business_id", "first_msg_id"]).select(
+        "business_id", "first_msg_id", "alert_msg_id", "last_msg_id", "reviews", "ended")

@@ -10,7 +10,7 @@ from ratelake.operators.decode import decode_messages
 from ratelake.plans import ingest, messages, publish
 from ratelake.plans.ranking import dense_rank_desc, row_index
 from ratelake.session import run_folder
-from ratelake.sources.store import KeyedStore
+from ratelake.sources.keyed_table import KeyedTable
 from ratelake.sources.topics import TopicSource, parquet_topic
 from ratelake.streaming.ingest import IngestLayout, ingest_user
 from ratelake.streaming.views import ViewLayout, live_rating, review_sessions
@@ -88,17 +88,19 @@ def test_sessions_keep_messages_of_all_partitions(spark):
     assert [(r.user_id, r.messages) for r in rows] == [("u", 2)]
 
 
-def test_live_rating_repeats_a_stopped_batch(spark, monkeypatch):
+@pytest.mark.parametrize("written", [False, True])
+def test_live_rating_repeats_a_stopped_batch(spark, monkeypatch, written):
     source = _topic(spark, [[_review(1, 0, "u", 5)], [_review(2, 0, "u", 1)]])
-    layout, upsert = ViewLayout(run_folder(spark, "test_rating")), KeyedStore.upsert
+    layout, merge = ViewLayout(run_folder(spark, "test_rating")), KeyedTable.merge
 
-    def stop_after_write(self, batch, batch_id):
-        upsert(self, batch, batch_id)
-        if batch_id == 1:
+    def stop(self, spark, changes, batch, **options):
+        if batch == "0" or written:
+            merge(self, spark, changes, batch, **options)
+        if batch == "1":
             raise RuntimeError("stopped")
 
-    monkeypatch.setattr(KeyedStore, "upsert", stop_after_write)
+    monkeypatch.setattr(KeyedTable, "merge", stop)
     with pytest.raises(Exception):
         live_rating(spark, source, layout)
-    monkeypatch.setattr(KeyedStore, "upsert", upsert)
+    monkeypatch.setattr(KeyedTable, "merge", merge)
     assert [(r.reviews, r.avg_stars) for r in live_rating(spark, source, layout).collect()] == [(2, 3.0)]
