@@ -19,6 +19,7 @@ from ratelake.operators.transforms import explode_delimited
 from ratelake.plans.curate import current_lines, source_lines
 from ratelake.plans.ranking import dense_rank_desc
 from ratelake.plans.sqltext import CURRENT, sql_clean, sql_map_state, sql_nan, sql_trim, sql_ts
+from ratelake.session import run_folder
 
 
 def _review_stats(reviews: DataFrame, *by: str) -> DataFrame:
@@ -135,6 +136,34 @@ def business_duplicate_listings(spark: SparkSession, root: str, metres: int = 20
         F.col("id").alias("business_id"), F.col("other").alias("duplicate_id"), "same_name", "distance_m")
 
 
+#: Businesses of one reviewer that a task pairs with the others at a time.
+PAIRED_AT_ONCE = 1000
+
+
+def business_shared_reviewers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every business, the ``k`` others whose reviewers overlap most with its own, for 'people also reviewed'.
+
+    Only pairs with two or more common reviewers count. The businesses of a busy reviewer are split into lots,
+    which are paired with the others in separate tasks.
+    """
+    reviews = current_lines(spark, root, REVIEW, "user_id", "business_id").where("user_id is not null and business_id is not null")
+    path = f"{run_folder(spark, 'shared_reviewers')}/pairs"
+    reviews.select("user_id", "business_id").distinct().write.parquet(path)
+    held = spark.read.parquet(path)
+    sizes = held.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    lots = held.groupBy("user_id").agg((1 + F.floor(F.count(F.lit(1)) / PAIRED_AT_ONCE)).alias("lots"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    busy = held.join(lots.drop("_n"), "user_id")
+    one = busy.select("user_id", F.col("business_id").alias("a"), F.pmod(F.xxhash64("business_id"), "lots").alias("lot"))
+    other = busy.select("user_id", F.col("business_id").alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lots") - 1)).alias("lot"))
+    shared = one.join(other, ["user_id", "lot"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).where("shared > 1")
+    sized = shared.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+    similar = sized.withColumn("similarity", F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared")))
+    sides = F.array(*[F.struct(F.col(x).alias("business_id"), F.col(y).alias("other_id")) for x, y in ("ab", "ba")])
+    both = similar.select(F.explode(sides).alias("p"), "shared", "similarity").select("p.*", "shared", "similarity")
+    rank = F.row_number().over(Window.partitionBy("business_id").orderBy(F.col("similarity").desc(), "other_id"))
+    return both.withColumn("position", rank).where(F.col("position") <= k).select("business_id", "position", "other_id", "shared", "similarity")
+
+
 def category_monthly_trends(spark: SparkSession, root: str) -> DataFrame:
     """Per category and month: reviews and mean stars, with the change since the previous month."""
     reviews = current_lines(spark, root, REVIEW, "business_id", "stars", "date")
@@ -492,3 +521,14 @@ g AS (SELECT c.category, count(DISTINCT r.business_id) AS businesses, count(*) A
       FROM cur_review r JOIN cats c USING (business_id) GROUP BY 1)
 SELECT *, CAST(dense_rank() OVER (ORDER BY avg_stars DESC NULLS LAST) AS INT) AS rank FROM g
 """
+
+BUSINESS_SHARED_REVIEWERS_SQL = """
+WITH current AS (SELECT arg_max({'u': user_id, 'b': business_id}, line_no) AS r FROM review_file GROUP BY review_id),
+held AS (SELECT DISTINCT r.u AS u, r.b AS b FROM current WHERE r.u IS NOT NULL AND r.b IS NOT NULL),
+sizes AS (SELECT b, count(*) AS n FROM held GROUP BY b),
+shared AS (SELECT x.b AS a, y.b AS b, count(*) AS shared FROM held x JOIN held y ON x.u = y.u AND x.b <> y.b GROUP BY 1, 2 HAVING count(*) > 1),
+scored AS (SELECT a, s.b, shared, shared / (m.n + o.n - shared) AS similarity
+            FROM shared s JOIN sizes m ON m.b = s.a JOIN sizes o ON o.b = s.b)
+SELECT a AS business_id, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS position, b AS other_id, shared, similarity
+FROM scored QUALIFY position <= 5
+"""
