@@ -3,8 +3,8 @@
 An item's windows are its runs of a few consecutive words. A document that contains a window holds all
 of its words, so also its rarest one: joining the documents' words with one word per window loses
 nothing. Rarity is counted over all documents, which leaves few chance hits. Where such a word occurs,
-its place in the window fixes where the window would have to begin; the bounds of the document and then
-the exact words decide.
+its place in the window fixes where the window would have to begin, and the exact words around it decide
+at once. What is gathered for a document is thus only what really stands in it.
 
 Words keep their case until a hit is verified: the join compares them in lower case, which can only find
 too much, and only A-Z are folded when the words are compared exactly.
@@ -44,22 +44,6 @@ def benchmark_windows(items: DataFrame, window_words: int) -> DataFrame:
             .groupBy("window", "size").agg(F.collect_set("item").alias("items")))
 
 
-def _stands(pos: Column, window: Column) -> Column:
-    """Whether a window stands in ``words`` with its rarest word at ``pos``."""
-    begin = pos - window["at"]
-    inside = (begin >= 0) & (begin + window["size"] <= F.size("words"))
-    return F.when(inside, _folded(F.concat_ws(" ", F.slice("words", begin + 1, window["size"]))) == window["window"]).otherwise(False)
-
-
-def _hits() -> Column:
-    """Every place ``(start, end, items)`` of ``words`` where one of the windows to try stands."""
-    def of_window(places: Column, window: Column) -> Column:
-        begin = F.transform(F.filter(places, lambda pos: _stands(pos, window)), lambda pos: pos - window["at"])
-        return F.transform(begin, lambda b: F.struct(b.alias("start"), (b + window["size"]).alias("end"), window["items"].alias("items")))
-
-    return F.flatten(F.transform("tries", lambda t: F.flatten(F.transform(t["windows"], lambda w: of_window(t["places"], w)))))
-
-
 def find_benchmark_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, *, window_words: int = WINDOW_WORDS,
                             doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_words, n_hit, items)`` for every document.
@@ -73,29 +57,41 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, items: DataFra
     windows = work.save(benchmark_windows(items, window_words), "windows")
     words = work.side(windows.select(F.explode(F.split("window", " ")).alias("w")).select(F.lower("w").alias("word")).distinct(), "words")
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), _words(F.col(text)).alias("words"),
-                         F.xxhash64(F.col(text)).alias("name"))
+                         F.xxhash64(F.col(text)).alias("name"), F.sha2(F.col(text), 256).alias("digest"))
 
     spoken = source.select(F.explode("words").alias("w")).select(F.lower("w").alias("word"))
     counts = spoken.join(words, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     placed = windows.select("window", "size", "items", F.posexplode(F.split("window", " ")).alias("at", "w")).withColumn("word", F.lower("w"))
     rarest = placed.join(counts, "word", "left").groupBy("window", "size").agg(
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at")).alias("r"), F.first("items").alias("items"))
-    prefixes = work.side(rarest.groupBy(F.col("r.word").alias("word")).agg(
-        F.collect_list(F.struct(F.col("r.at").alias("at"), "size", "window", "items")).alias("windows")), "prefixes")
+    prefixes = work.side(rarest.select("r.word", "r.at", "size", "window", "items"), "prefixes")
+    rare = work.side(prefixes.select("word").distinct(), "rare")
 
-    # Only single words meet the prefixes. A document's words are then compared where one of them stands.
-    # Documents are named by a hash of their text: copies share their places, and the comparison is exact.
+    # Only places of rare words are gathered, not the windows to try there, which may be many. Then the words
+    # around each place meet the windows. Documents are named by their text, so copies share what is found.
     tokens = source.select("name", F.posexplode("words").alias("pos", "w")).select("name", "pos", F.lower("w").alias("word"))
-    places = tokens.join(prefixes.select("word"), "word").groupBy("name", "word").agg(F.collect_set("pos").alias("places"))
-    near = work.side(places.join(prefixes, "word").groupBy("name").agg(F.collect_list(F.struct("places", "windows")).alias("tries")), "near")
+    near = work.side(tokens.join(rare, "word", "left_semi").groupBy("name").agg(F.collect_set("pos").alias("places")), "near")
+
+    def surroundings(pos: Column) -> Column:
+        ahead = F.least(pos, F.lit(window_words - 1))
+        return F.struct(pos.alias("pos"), ahead.alias("ahead"), F.slice("words", pos - ahead + 1, ahead + window_words).alias("around"))
+
+    around = source.join(near, "name").select("digest", F.explode(F.transform("places", surroundings)).alias("p")).select("digest", "p.*")
+    around = around.withColumn("word", F.lower(F.get("around", F.col("ahead"))))
+    skipped, start = F.col("ahead") - F.col("at"), F.col("pos") - F.col("at")
+    standing = _folded(F.concat_ws(" ", F.slice("around", F.greatest(skipped, F.lit(0)) + 1, F.col("size")))) == F.col("window")
+    places = around.join(prefixes, "word").where((skipped >= 0) & standing).select(
+        "digest", F.struct(start.alias("start"), (start + F.col("size")).alias("end")).alias("place"), "items")
 
-    found = source.join(near, "name", "left").select("doc_id", F.coalesce(F.size("words"), F.lit(0)).cast("bigint").alias("n_words"),
-                                                     F.coalesce(_hits(), F.array()).alias("hits"))
-    covered = F.aggregate(F.array_sort("hits"), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda a, s: F.struct(
+    covered = F.aggregate(F.array_sort("places"), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda a, s: F.struct(
         F.greatest(a["end"], s["end"]).alias("end"),
         (a["n"] + F.greatest(s["end"] - F.greatest(a["end"], s["start"]), F.lit(0))).alias("n")), lambda a: a["n"])
-    return found.select("doc_id", "n_words", covered.cast("bigint").alias("n_hit"),
-                        F.array_sort(F.array_distinct(F.flatten("hits.items"))).alias("items"))
+    found = places.groupBy("digest").agg(F.collect_set("place").alias("places"), F.collect_set("items").alias("items")).select(
+        "digest", covered.cast("bigint").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
+    sized = source.select("doc_id", "digest", F.coalesce(F.size("words"), F.lit(0)).cast("bigint").alias("n_words"))
+    return sized.join(work.side(found, "found"), "digest", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def contaminated() -> Column:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import textwrap
 import zlib
@@ -55,6 +56,20 @@ def test_benchmark_passages(spark, odd_docs, odd_texts):
         assert (got[i].n_words, got[i].n_hit, got[i].items) == (len(w), len(hit), sorted(found))
 
 
+def test_benchmark_passages_gather_no_windows_to_try(spark, monkeypatch):
+    """A word that many windows share costs a document without any of them no more than its place."""
+    sides, side = {}, decontamination.Workspace.side
+    monkeypatch.setattr(decontamination.Workspace, "side", lambda self, df, name: sides.setdefault(name, side(self, df, name)))
+    common = [f"common{k}" for k in range(12)]
+    items = [(i, " ".join(["rare"] + random.Random(i).sample(common, 12))) for i in range(100)]
+    docs = spark.createDataFrame([(i, " ".join(common * 3 + ["rare", str(i)])) for i in range(20)], "doc_id bigint, text string")
+    items = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = decontamination.find_benchmark_passages(spark, docs, items).collect()
+    assert [r.n_hit for r in rows] == [0] * 20
+    gathered = [r.n for r in sides["near"].select(F.length(F.to_json(F.struct("*"))).alias("n")).collect()]
+    assert len(gathered) == 20 and max(gathered) < 1000
+
+
 def test_benchmark_passages_without_broadcasts(spark, odd_texts, monkeypatch):
     monkeypatch.setattr("ratelake.llm.tables.BROADCAST_BYTES", 0)
     kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
