@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratelake.entities import ENTITIES
-from ratelake.operators.decode import decode_messages, message_rejects
+from ratelake.operators.decode import decode_messages, message_rejects, nan_fields
 from ratelake.plans import messages
 from tests import pyref
 from tests.frames import assert_same, rows_of_spark
@@ -121,3 +121,10 @@ def test_late_review_arrivals_brute_force(spark, sf001):
     got = [(r.msg_id, r.review_id, r.business_id, r.review_date.astimezone(dt.timezone.utc),
             r.ts.astimezone(dt.timezone.utc), r.lag_days) for r in messages.late_review_arrivals(spark, sf001).collect()]
     assert sorted(got) == sorted(want) and len(want) > 0
+
+
+def test_nan_beside_a_long_string(spark):
+    """The text is made up for the test."""
+    body = '{"friends": "' + "a, \\\\ " * 200_000 + '", "average_stars": NaN, "user_id": "u"}'
+    names = spark.createDataFrame([(body,)], "value string").select(nan_fields(F.col("value")).alias("names")).first().names
+    assert names == ["average_stars"]
