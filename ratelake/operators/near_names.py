@@ -3,6 +3,7 @@
 Two names at most one edit apart share a form: the name itself or the name without one of its code points. Records meet
 under such a form within a cell of a grid on the unit sphere. A record looks into every cell that its reach touches, which is
 mostly just its own, as cells are much wider than the reach. So neither a common name nor a crowded place alone brings records together.
+Equal names share all their forms, but meet only under the whole name. The forms are many times the records, so they are never broadcast.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ def near_names(records: DataFrame, metres: int) -> DataFrame:
     ``metres``; where a record has no coordinates, the cities must be equal and not empty, and the states equal or both null.
     """
     placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    records = records.withColumn("form", F.explode(name_forms(F.col("name"))))
+    # Hashes of forms bring the records together; the names themselves are compared when they have met.
+    records = records.withColumn("form", F.explode(F.transform(name_forms(F.col("name")), lambda form: F.xxhash64(form))))
+    once = (F.col("a.name") != F.col("b.name")) | (F.col("a.form") == F.xxhash64("a.name"))
     lat, lon, reach = F.radians("latitude"), F.radians("longitude"), (metres + 1) / EARTH_METRES
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
 
@@ -50,9 +53,9 @@ def near_names(records: DataFrame, metres: int) -> DataFrame:
     spot = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in ("form", "x", "y", "z")]
     apart = F.round(great_circle_metres(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude"))).cast("bigint")
     # Each side finds the other, so the lesser id alone needs to look; the distance is then the same for both.
-    near = looking.alias("a").join(on_map.alias("b"), [*spot, F.col("a.id") < F.col("b.id")]).withColumn("distance_m", apart).where(F.col("distance_m") <= metres)
+    near = looking.alias("a").hint("merge").join(on_map.alias("b"), [*spot, once, F.col("a.id") < F.col("b.id")]).withColumn("distance_m", apart).where(F.col("distance_m") <= metres)
 
-    town = [F.col("a.form") == F.col("b.form"), F.col("a.city") == F.col("b.city"), F.col("a.state").eqNullSafe(F.col("b.state"))]
+    town = [F.col("a.form") == F.col("b.form"), F.col("a.city") == F.col("b.city"), F.col("a.state").eqNullSafe(F.col("b.state")), once]
     in_town = records.where("city != ''")
-    unplaced = in_town.where(~placed).alias("a").join(in_town.alias("b"), town).withColumn("distance_m", F.lit(None).cast("bigint"))
+    unplaced = in_town.where(~placed).alias("a").hint("merge").join(in_town.alias("b"), town).withColumn("distance_m", F.lit(None).cast("bigint"))
     return _matched(near).unionByName(_matched(unplaced))

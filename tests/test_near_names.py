@@ -54,3 +54,8 @@ def test_duplicate_listings(spark, request, table):
     real = [[None if v is None or math.isnan(v) else v for v in (r.latitude, r.longitude)] for r in current.values()]
     records = [(b, fold_one(r.name), *place, fold_one(r.city), fold_one(r.state)) for (b, r), place in zip(current.items(), real) if b is not None]
     assert {tuple(r) for r in reports.business_duplicate_listings(spark, root).collect()} == brute(records, 200)
+
+
+def test_forms_are_not_broadcast(spark):
+    records = spark.createDataFrame([("a", "cafe", 1.0, 1.0, "x", "s")], "id string, name string, latitude double, longitude double, city string, state string")
+    assert "BroadcastExchange" not in near_names(records, 200)._jdf.queryExecution().executedPlan().toString()
