@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.entities import BUSINESS, REVIEW, USER, Entity
 from ratelake.plans.ranking import row_index
-from ratelake.session import run_folder
+from ratelake.session import list_dirs, move_folder, run_folder
 from ratelake.sources.files import read_table, scan_csv, scan_jsonl
 from ratelake.sources.topics import TopicSource, encode_messages, publish
 
@@ -47,23 +49,22 @@ def paced_replay(spark: SparkSession, lines: DataFrame, entity: Entity, sink_pat
     """Feed lines into a topic gradually: at most ``limit`` lines per trigger, in line order.
 
     Lines are staged in one folder per trigger, by their position in line order. A ``rate-micro-batch``
-    stream then counts the triggers, and each publishes the lines of its folder under its number. Nothing
-    is lost or reordered, and a restart resumes at the next trigger from the checkpoint.
+    stream then counts the triggers, and each moves its folder into the topic, which takes no Spark job
+    however many triggers there are. Nothing is lost or reordered, and a restart resumes at the next trigger
+    from the checkpoint. Staged folders lie in the topic's own folder under a name that readers skip.
     """
     messages = encode_messages(lines, entity.key, entity.field_names, "line_no").withColumnRenamed("seq", "line_no")
     placed = row_index(messages, "line_no", "_pos").select("line_no", "key", "value", F.expr(f"_pos div {limit}").alias("trigger"))
-    staging = run_folder(spark, "replay_lines")
+    staging = f"{sink_path}/_staged/{uuid.uuid4().hex}"
     placed.repartition("trigger").write.partitionBy("trigger").parquet(staging)
-    staged = spark.read.schema(placed.schema).parquet(staging)
-    triggers = (staged.agg(F.max("trigger")).first()[0] or 0) + 1
-    if staged.isEmpty():
+    triggers = 1 + max((int(name.split("=")[1]) for name in list_dirs(spark, staging)), default=-1)
+    if not triggers:
         return spark.createDataFrame([], "line_no bigint, value string, trigger bigint")
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", limit).load()
 
     def send(batch: DataFrame, trigger: int) -> None:
-        if trigger >= triggers:
-            return
-        staged.where(F.col("trigger") == trigger).write.mode("overwrite").parquet(f"{sink_path}/trigger={trigger}")
+        if trigger < triggers:
+            move_folder(spark, f"{staging}/trigger={trigger}", f"{sink_path}/trigger={trigger}")
 
     query = ticks.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint).start()
     try:
@@ -76,7 +77,7 @@ def paced_replay(spark: SparkSession, lines: DataFrame, entity: Entity, sink_pat
             query.awaitTermination(0.5)
     finally:
         query.stop()
-    out = spark.read.parquet(sink_path)
+    out = spark.read.schema(placed.schema).parquet(sink_path)
     return out.select("line_no", "value", F.col("trigger").cast("bigint"))
 
 

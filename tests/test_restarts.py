@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from ratelake.entities import REVIEW
 from ratelake.operators.decode import decode_messages
@@ -53,6 +54,32 @@ def test_paced_replay_sends_every_line_once(spark, sf001):
     assert all(a.hi < b.lo for a, b in zip(order, order[1:])) and max(r.n for r in order) <= 997
 
 
+def test_triggers_of_a_paced_replay_run_no_jobs(spark, sf001):
+    class Started(StreamingQueryListener):
+        runs: list[str] = []
+
+        def onQueryStarted(self, event):
+            self.runs.append(str(event.runId))
+
+        def onQueryProgress(self, event):
+            pass
+
+        def onQueryIdle(self, event):
+            pass
+
+        def onQueryTerminated(self, event):
+            pass
+
+    listener = Started()
+    spark.streams.addListener(listener)
+    try:
+        sent = publish.review_paced_replay(spark, sf001, limit=500)
+    finally:
+        spark.streams.removeListener(listener)
+    assert sent.select("trigger").distinct().count() > 10
+    assert len(listener.runs) == 1 and not spark.sparkContext.statusTracker().getJobIdsForGroup(listener.runs[0])
+
+
 @pytest.mark.parametrize("body,usable", [
     ('{"review_id":"a"}', True), (' {"review_id":"a","stars":5} \n', True), ('{"review_id":"a","x":{"y":1}}', True),
     ('{"review_id":"a}"}', True), ('{"review_id":"a"} trailing', False), ('{"review_id":"a"}{"review_id":"b"}', False),
