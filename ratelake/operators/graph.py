@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.plans.ranking import row_index
+
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct undirected edges as ``(lo, hi)`` with ``lo < hi``; self-loops dropped."""
@@ -78,31 +80,36 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
              checkpoint_every: int = 5) -> DataFrame:
     """``(node, rank)`` after power iterations; dangling rank is spread evenly, ranks sum to 1.
 
+    Nodes are numbered first, and each number keeps the list of its targets beside its rank, so an
+    iteration shuffles little more than one number and one share of rank for each edge.
+
     Each iteration's ranks are cached and materialized (by the dangling-mass sum the next iteration
     needs) before the previous ones are released; every ``checkpoint_every`` iterations they are
     checkpointed, which bounds both lineage and the work a lost executor repeats.
     """
-    n = nodes.count()
-    out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
-    links = edges.join(out_deg.withColumnRenamed("node", "src"), "src").select("src", "dst", "deg").checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).join(out_deg, "node", "left").checkpoint()
+    numbers = row_index(nodes.select("node"), "node", "id").checkpoint()
+    n = numbers.count()
+    links = edges.join(numbers.toDF("src", "id"), "src").join(numbers.toDF("dst", "target"), "dst")
+    targets = links.groupBy("id").agg(F.collect_list("target").alias("targets"))
+    ranks = numbers.select("id").join(targets, "id", "left").withColumn("rank", F.lit(1.0 / n)).checkpoint()
+
     def dangling_mass(r: DataFrame) -> float:
-        return r.where(F.col("deg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
+        return r.where(F.col("targets").isNull()).agg(F.sum("rank")).first()[0] or 0.0
 
     previous = None
     dangling = dangling_mass(ranks)
     for i in range(iterations):
-        contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.sum(F.col("rank") / F.col("deg")).alias("c"))
-        nxt = ranks.drop("rank").join(contrib, "node", "left").select(
-            "node", "deg", ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))
+        share = (F.col("rank") / F.size("targets")).alias("share")
+        contrib = ranks.select(F.explode("targets").alias("id"), share).groupBy("id").agg(F.sum("share").alias("c"))
+        nxt = ranks.join(contrib, "id", "left").select(
+            "id", "targets", ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))
         nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.persist()
         if i + 1 < iterations:
             dangling = dangling_mass(nxt)
         if previous is not None:
             previous.unpersist()
         previous, ranks = nxt, nxt
-    return ranks.select("node", "rank")
+    return numbers.join(ranks, "id").select("node", "rank")
 
 
 def triangle_counts(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
