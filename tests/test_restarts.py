@@ -54,9 +54,11 @@ def test_paced_replay_sends_every_line_once(spark, sf001):
     assert all(a.hi < b.lo for a, b in zip(order, order[1:])) and max(r.n for r in order) <= 997
 
 
-def test_triggers_of_a_paced_replay_run_no_jobs(spark, sf001):
+@pytest.mark.parametrize("replay,streams", [(publish.review_paced_replay, 1), (publish.business_user_paced_replay, 2)])
+def test_triggers_of_a_paced_replay_run_no_jobs(spark, sf001, replay, streams):
     class Started(StreamingQueryListener):
-        runs: list[str] = []
+        def __init__(self):
+            self.runs = []
 
         def onQueryStarted(self, event):
             self.runs.append(str(event.runId))
@@ -73,11 +75,12 @@ def test_triggers_of_a_paced_replay_run_no_jobs(spark, sf001):
     listener = Started()
     spark.streams.addListener(listener)
     try:
-        sent = publish.review_paced_replay(spark, sf001, limit=500)
+        sent = replay(spark, sf001, limit=100)
     finally:
         spark.streams.removeListener(listener)
     assert sent.select("trigger").distinct().count() > 10
-    assert len(listener.runs) == 1 and not spark.sparkContext.statusTracker().getJobIdsForGroup(listener.runs[0])
+    assert len(listener.runs) == streams
+    assert not any(spark.sparkContext.statusTracker().getJobIdsForGroup(run) for run in listener.runs)
 
 
 @pytest.mark.parametrize("body,usable", [
