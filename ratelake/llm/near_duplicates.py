@@ -9,18 +9,17 @@ contiguous slice of the second permutation, and the signature is the minimum ove
 
 Equal sets are merged first, so large groups of copies cost one representative. In every band bucket
 the representatives are compared with the bucket's first one. Only buckets that still span several
-groups are then searched pair by pair, in blocks of bounded size, behind a filter on a few bits
-of each coordinate. Every link is confirmed on the full sets.
+groups are then searched in blocks of bounded size, which count the common shingles of all their members
+at once and hand on one chain of links for each group they join. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm.tables import Workspace
@@ -30,13 +29,10 @@ from ratelake.operators.graph import connected_components
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 40, 5
 UNIVERSE_BITS = 20
-#: Coordinates of the whole signature. Three bits of each are kept as a sketch, which tells how many
-#: differ: at the similarity 0.75 about 112, with a standard deviation of 9.4; more than 152 rule out a link.
-COORDINATES, SKETCH_BITS, SKETCH_DISTANCE = 512, 3, 152
-SKETCH_WORDS = COORDINATES // 64
-SKETCH = [f"s{bit}_{word}" for bit in range(SKETCH_BITS) for word in range(SKETCH_WORDS)]
-#: Most members of a bucket that one comparison block holds.
-BLOCK_MEMBERS = 2000
+#: Most members of a bucket, and most of their shingles, that one comparison block holds on average.
+BLOCK_MEMBERS, BLOCK_SHINGLES = 1000, 500_000
+#: Shingles in more sets than this are counted by a matrix product, rarer ones pair by pair.
+RARE = 32
 
 _tables: dict[str, np.ndarray] = {}
 
@@ -44,7 +40,7 @@ _tables: dict[str, np.ndarray] = {}
 def _rank_slices() -> np.ndarray:
     """Row p: ranks of universe place p in all circular shifts of the second permutation."""
     if "ranks" not in _tables:
-        size, n = 1 << UNIVERSE_BITS, COORDINATES
+        size, n = 1 << UNIVERSE_BITS, BANDS * BAND_ROWS
         ranks = np.random.default_rng(7).permutation(size).astype(np.uint32)
         _tables["ranks"] = np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[:n - 1]]), n)
     return _tables["ranks"]
@@ -84,15 +80,11 @@ def _features(size: int):
             counts = np.array([len(s) for s in sets], dtype=np.int64)
             digests = np.zeros((len(sets), 2), dtype=np.uint64)
             bands = np.zeros((len(sets), BANDS), dtype=np.uint64)
-            sketch = np.zeros((len(sets), len(SKETCH)), dtype=np.uint64)
             for i, s in enumerate(sets):
                 if len(s):
                     digests[i] = s.sum(), mix(s).sum()
-                    ranks = signature(s)
-                    wide = ranks[:BANDS * BAND_ROWS].astype(np.uint64).reshape(BANDS, BAND_ROWS)
+                    wide = signature(s).astype(np.uint64).reshape(BANDS, BAND_ROWS)
                     bands[i] = (mix(wide + weights) * weights).sum(axis=1)
-                    bits = mix(ranks.astype(np.uint64)) >> np.arange(SKETCH_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
-                    sketch[i] = np.packbits(bits.astype(np.uint8)).view(np.uint64)
             bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
             ids = rows.column("doc_id")
             full = np.repeat(counts > 0, BANDS)
@@ -101,9 +93,8 @@ def _features(size: int):
                 pa.array(bands.reshape(-1)[full].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(counts), pa.array(digests[:, 0].view(np.int64).copy()),
-                 pa.array(digests[:, 1].view(np.int64).copy()), lists]
-                + [pa.array(np.ascontiguousarray(column).view(np.int64)) for column in sketch.T],
-                names=["doc_id", "n_shingles", "d0", "d1", "bands", *SKETCH])
+                 pa.array(digests[:, 1].view(np.int64).copy()), lists],
+                names=["doc_id", "n_shingles", "d0", "d1", "bands"])
     return run
 
 
@@ -138,8 +129,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     """
     work = Workspace(spark, "near_duplicates")
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    schema = "doc_id bigint, n_shingles bigint, d0 bigint, d1 bigint, bands array<bigint>, " + ", ".join(
-        f"{s} bigint" for s in SKETCH)
+    schema = "doc_id bigint, n_shingles bigint, d0 bigint, d1 bigint, bands array<bigint>"
     features = work.save(source.mapInArrow(_features(shingle_words), schema), "features")
     same = ["n_shingles", "d0", "d1"]
     classes = work.save(features.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep")), "classes")
@@ -159,13 +149,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     nodes = members.select(F.col("id").alias("node")).distinct()
     groups = work.save(connected_components(nodes, links), "groups")
 
-    rest = _between_groups(members.join(groups.select(F.col("node").alias("id"), "component"), "id"),
-                           features.select(F.col("doc_id").alias("id"), "bands", *SKETCH), percent)
-    more = work.save(_similar(work.save(rest, "rest"), sets, percent), "more")
+    grouped = members.join(groups.select(F.col("node").alias("id"), "component"), "id")
+    more = work.save(_between_groups(grouped, sets, percent), "more")
     if not more.isEmpty():
         joined = links.unionByName(more)
         groups = work.save(connected_components(nodes, joined), "joined_groups")
-    work.drop("sets", "members", "stars", "rest")
+    work.drop("sets", "members", "stars")
     component = groups.select(F.col("node").alias("rep"), "component")
     named = classes.join(component, "rep", "left").select(*same, F.coalesce("component", "rep").alias("component"))
     out = features.select("doc_id", *same).join(named, same, "left")
@@ -173,30 +162,80 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
                       (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept"))
 
 
-def _between_groups(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(lo, hi)`` of one bucket but different groups that the size and sketch filters let pass.
+def _common(owner: np.ndarray, item: np.ndarray, sets: int) -> np.ndarray:
+    """How many items each two of ``sets`` sets have in common, from their entries ``(owner, item)``."""
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    first = np.flatnonzero(np.diff(item, prepend=item[:1] - 1))
+    sizes = np.diff(first, append=len(item))
+    often = np.repeat(sizes > RARE, sizes)
+    counts = np.zeros((sets, sets), dtype=np.float32)
+    column = np.repeat(np.cumsum(sizes > RARE) - 1, sizes)[often]
+    for at in range(0, int((sizes > RARE).sum()), 2048):
+        lo, hi = np.searchsorted(column, [at, at + 2048])
+        part = np.zeros((sets, 2048), dtype=np.float32)
+        part[owner[often][lo:hi], column[lo:hi] - at] = 1
+        counts += part @ part.T
+    owner, item = owner[~often], item[~often]
+    for step in range(1, min(RARE, len(item))):
+        same = np.flatnonzero(item[step:] == item[:-step])
+        np.add.at(counts, (owner[same], owner[same + step]), 1)
+        np.add.at(counts, (owner[same + step], owner[same]), 1)
+    return counts
+
+
+def _joining_links(percent: int):
+    """For one pair of blocks: links between different groups, as few as join the same sets."""
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        one_block = key[1].as_py() == key[2].as_py()
+        ids, component, block = (rows.column(c).to_numpy() for c in ("id", "component", "block"))
+        items = rows.column("items").combine_chunks()
+        n = items.value_lengths().to_numpy().astype(np.int64)
+        owner, (_, item, found) = np.repeat(np.arange(len(n)), n), np.unique(
+            items.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # A set with too few shingles that any other one holds has no link.
+        shared = found[item] > 1
+        able = np.flatnonzero(100 * np.bincount(owner[shared], minlength=len(n)) >= percent * n)
+        place = np.full(len(n), -1)
+        place[able] = np.arange(len(able))
+        shared &= place[owner] >= 0
+        ids, component, block, n = ids[able], component[able], block[able], n[able]
+        common = _common(place[owner[shared]], item[shared], len(able))
+        linked = 100 * common.astype(np.int64) >= percent * (n[:, None] + n - common.astype(np.int64))
+        linked &= component[:, None] != component
+        if not one_block:
+            linked &= block[:, None] != block
+        left, out = linked.any(axis=0), []
+        while left.any():
+            reached = [int(left.argmax())]
+            left[reached[0]] = False
+            for a in reached:
+                new = np.flatnonzero(linked[a] & left)
+                left[new] = False
+                reached.extend(new.tolist())
+                out.extend((ids[a], ids[b]) for b in new)
+        pairs = np.sort(np.array(out, dtype=np.int64).reshape(-1, 2), axis=1)
+        return pa.table({"lo": pairs[:, 0], "hi": pairs[:, 1]})
+    return run
+
+
+def _between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(lo, hi)`` that join different groups of one bucket.
 
-    A bucket of many members is cut into blocks, and each pair of blocks is compared on its own, so no
-    task holds a whole large bucket. A pair that meets in several buckets counts in the first.
+    A large bucket is cut into blocks, and each pair of blocks is compared on its own, so no task holds
+    a whole large bucket. However many links a pair of blocks has, it returns fewer than it has members.
     """
-    split = members.groupBy("key").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 < c1")
-    open_ = members.join(split.select("key"), "key", "left_semi").join(sketches.dropDuplicates(["id"]), "id")
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
-    placed = open_.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    split = members.groupBy("key").agg(F.min("component").alias("c0"), F.max("component").alias("c1"), blocks.alias("blocks"))
+    placed = members.join(split.where("c0 < c1").select("key", "blocks"), "key").select("key", "blocks", "id", "component").distinct()
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     fan = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     fan = fan.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-    cols = ["key", "i", "j", "id", "n", "component", "block", "bands", *SKETCH]
-    a, b = fan.select(*cols).alias("a"), fan.select(*cols).alias("b")
-    changed = {c: F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}")) for c in SKETCH}
-    differing = sum((F.bit_count(reduce(Column.bitwiseOR, (changed[f"s{bit}_{word}"] for bit in range(SKETCH_BITS))))
-                     for word in range(SKETCH_WORDS)), F.lit(0))
-    first_shared = F.get(F.array_compact(F.zip_with("a.bands", "b.bands", lambda x, y: F.when(x == y, x))), F.lit(0))
-    return (a.join(b, [F.col("a.key") == F.col("b.key"), F.col("a.i") == F.col("b.i"), F.col("a.j") == F.col("b.j"),
-                       F.col("a.id") < F.col("b.id"), F.col("a.component") != F.col("b.component"),
-                       (F.col("a.i") == F.col("a.j")) | (F.col("a.block") != F.col("b.block")),
-                       100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"),
-                       differing <= SKETCH_DISTANCE, first_shared == F.col("a.key")])
-            .select(F.col("a.id").alias("lo"), F.col("b.id").alias("hi")))
+    own = sets.join(placed.select("id").distinct(), "id", "left_semi").distinct()
+    # A fixed number of partitions: by their bytes, the buckets would be merged into few long tasks.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (fan.join(own, "id").select("key", "i", "j", "block", "id", "component", "items").repartition(tasks, "key", "i", "j")
+            .groupBy("key", "i", "j").applyInArrow(_joining_links(percent), "lo bigint, hi bigint"))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

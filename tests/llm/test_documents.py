@@ -38,6 +38,33 @@ def test_near_duplicates(spark, odd_docs, odd_texts):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("members,rare", [(1000, 32), (15, 2)])
+def test_texts_just_below_the_threshold_hand_on_no_pairs(spark, monkeypatch, members, rare):
+    """Invented texts of one origin, most of them a little too different: links are found, other pairs not kept."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", members)
+    monkeypatch.setattr(near_duplicates, "RARE", rare)
+    kept, save = {}, near_duplicates.Workspace.save
+    monkeypatch.setattr(near_duplicates.Workspace, "save", lambda self, df, name: kept.setdefault(name, save(self, df, name)))
+    monkeypatch.setattr(near_duplicates.Workspace, "drop", lambda self, *names: None)
+    rng, base, texts = random.Random(3), [f"word{k}" for k in range(300)], []
+    for i in range(60):
+        words = list(texts[rng.randrange(i)] if i % 4 == 3 else base)
+        for at in rng.sample(range(300), 4 if i % 4 == 3 else 10):
+            words[at] = f"other{i}x{at}"
+        texts.append(words)
+    sets = [{tuple(w[k:k + 5]) for k in range(296)} for w in texts]
+    group = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 10 < len(set(group)) < 55
+    got = by_id(near_duplicates.near_duplicates(spark, spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id bigint, text string")))
+    assert [got[i].component_id for i in range(60)] == group
+    pairs = {name: df.count() for name, df in kept.items() if df.columns == ["lo", "hi"]}
+    assert max(pairs.values()) < 200, pairs
+
+
 def test_benchmark_passages(spark, odd_docs, odd_texts):
     items = [(1, " ".join(odd_texts[6].split()[20:50])), (2, "One, two"), (2, "One, two"), (3, None), (None, odd_texts[7][:200]), (4, "...")]
     windows = {}
