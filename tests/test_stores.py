@@ -74,6 +74,27 @@ def test_keyed_table_stays_whole_when_stopped(spark, monkeypatch):
     assert table.read(spark).first().v == 2
 
 
+def test_keyed_table_releases_its_earlier_states(spark):
+    path, schema = f"{run_folder(spark, 'test_table')}/t", spark.createDataFrame([], "k string, v int").schema
+    first, table = KeyedTable(path, "k", schema), KeyedTable(path, "k", schema)
+    first.create(spark, spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), "first")
+    for v in (2, 3, 4):
+        table.merge(spark, spark.createDataFrame([("a", v)], "k string, v int"), f"batch {v}")
+    assert len(os.listdir(f"{path}/data")) == 4
+    table.release(spark)
+    # What another run wrote stays.
+    assert len(os.listdir(f"{path}/data")) == 2
+    assert state_of(table.read(spark), "k") == {"a": ("a", 4), "b": ("b", 1)}
+
+
+def test_daily_runs_keep_one_earlier_state_and_compressed_snapshots(spark, tiny):
+    base = run_folder(spark, "test_days")
+    days = stores.carry_forward(spark, tiny, base, BUSINESS)
+    assert len(days) > 3 and len(os.listdir(f"{base}/stores/business/data")) <= 2
+    parts = [f for _, _, files in os.walk(f"{base}/snapshots") for f in files if f.startswith("part-")]
+    assert parts and all(f.endswith(".gz") for f in parts)
+
+
 def by_day(spark, root, entity, rows, key):
     """Day by day, the keys that messages insert and update in a store that begins with ``rows``."""
     usable = {r.msg_id: r for r in messages.decode_messages(messages.topic_messages(spark, root, entity), entity).collect()}
