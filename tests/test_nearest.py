@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 
+from ratelake.operators import nearest
 from ratelake.operators.nearest import EARTH_METRES, nearest_in_groups
 from ratelake.plans import reports
 
@@ -47,3 +48,28 @@ def test_business_competitors(spark, sf001):
               and None not in (r.latitude, r.longitude) and not math.isnan(r.latitude) and not math.isnan(r.longitude)]
     got = reports.business_nearest_competitors(spark, sf001).collect()
     assert {tuple(r) for r in got} == brute(points, 5)
+
+
+def test_neighbours_in_other_blocks(spark, tmp_path, monkeypatch):
+    """Blocks, areas and batches far smaller than groups and crowds; the points are written once only."""
+    monkeypatch.setattr(nearest, "run_folder", lambda *_: f"{tmp_path}/run")
+    monkeypatch.setattr(nearest, "BLOCK", 7, raising=False)
+    monkeypatch.setattr(nearest, "AREA", 3, raising=False)
+    rng = random.Random(8)
+    places = [(rng.gauss(40, .01), rng.gauss(-75, .01)) for _ in range(150)] + [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(60)]
+    places += [(50.0, 8.0)] * 60 + [(50.0, 8.00001), (50.00001, 8.0)]
+    points = [(f"p{i * 37 % 1000:03d}", g, *place) for i, place in enumerate(places) for g in rng.sample("abc", rng.randint(1, 2))]
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 20)
+    try:
+        got = nearest_in_groups(spark, spark.createDataFrame(points, "id string, grp string, latitude double, longitude double"), 5).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert {(r.id, r.position, r.neighbour, r.distance_m) for r in got} == brute(points, 5)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path)).count() == len(points)
+
+
+def test_no_points_have_no_neighbours(spark):
+    none = spark.createDataFrame([], "id string, grp string, latitude double, longitude double")
+    assert nearest_in_groups(spark, none, 5).collect() == []
