@@ -5,14 +5,11 @@ Both "the previous time" and "the start of my session" are running maxima in tim
 ``prior_max`` computes per bucket of the time range; a key with many messages simply gets more
 buckets, so a hot user is spread over many tasks.
 
-For streams, ``session_updates`` keeps the sessions of each key as state and merges new messages into them.
+For streams, ``user_sessions`` is an aggregation per user, whose state Spark keeps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,34 +28,17 @@ def sessionize(df: DataFrame, key: str, ts: str, gap: str) -> DataFrame:
     return t.withColumn("session_start", F.timestamp_micros(session)).drop("_us", "_prev", "_start", "_prev_start")
 
 
-#: A session as streams report it, and the sessions of one key as kept in state. Times are in microseconds.
-SESSION_ROW = "user_id string, first bigint, last bigint, messages bigint, reviews bigint"
-SESSION_STATE = "firsts array<bigint>, lasts array<bigint>, messages array<bigint>, reviews array<array<string>>"
-
-
-def merge_sessions(sessions: Iterable[tuple[int, int, int, frozenset]], gap: int) -> list[tuple[int, int, int, frozenset]]:
-    """Join sessions ``(first, last, messages, reviews)`` that are at most ``gap`` apart."""
-    out: list[tuple[int, int, int, frozenset]] = []
-    for first, last, messages, reviews in sorted(sessions, key=lambda s: s[:2]):
-        if out and first <= out[-1][1] + gap:
-            a, b, n, held = out.pop()
-            first, last, messages, reviews = a, max(b, last), n + messages, held | reviews
-        out.append((first, last, messages, reviews))
-    return out
-
-
-def session_updates(gap: int):
-    """A state function over ``(user_id, at, review_id)`` that reports the sessions that new messages change."""
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        old = list(zip(*state.get)) if state.exists else []
-        old = [(first, last, n, frozenset(reviews)) for first, last, n, reviews in old]
-        now = old
-        for batch in batches:
-            # The messages of a batch first form sessions of their own, so none is merged one by one.
-            single = ((at, at, 1, frozenset([review])) for at, review in zip(batch["at"].tolist(), batch["review_id"]))
-            now = merge_sessions([*now, *merge_sessions(single, gap)], gap)
-        state.update(tuple(map(list, zip(*[(a, b, n, sorted(reviews)) for a, b, n, reviews in now]))))
-        changed = [(key[0], a, b, n, len(reviews)) for a, b, n, reviews in set(now) - set(old)]
-        changed += [(key[0], first, first, 0, 0) for first in {s[0] for s in old} - {s[0] for s in now}]
-        yield pd.DataFrame(changed, columns=["user_id", "first", "last", "messages", "reviews"])
-    return update
+def user_sessions(messages: DataFrame, gap: int) -> DataFrame:
+    """``(user_id, sessions)`` of messages ``(user_id, at, review_id)``, with times and ``gap`` in microseconds.
+
+    A session is ``(first, last, messages, reviews)``. On a stream, Spark's state keeps each user's times and
+    reviews, and a micro-batch gives anew the sessions of the users that it has messages of.
+    """
+    held = messages.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("at", "review_id"))).alias("held"))
+    # The places in the list at which sessions start, and its end.
+    starts = held.withColumn("starts", F.expr(f"""
+        concat(filter(sequence(0, size(held) - 1), i -> i = 0 OR held[i].at > held[i - 1].at + {gap}), array(size(held)))"""))
+    return starts.select("user_id", F.expr("""
+        transform(slice(starts, 1, size(starts) - 1), (start, n) -> struct(
+            held[start].at AS first, held[starts[n + 1] - 1].at AS last, CAST(starts[n + 1] - start AS BIGINT) AS messages,
+            CAST(size(array_distinct(slice(held, start + 1, starts[n + 1] - start).review_id)) AS BIGINT) AS reviews))""").alias("sessions"))

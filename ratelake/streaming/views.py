@@ -1,10 +1,9 @@
 """Views of the message streams, maintained micro-batch by micro-batch.
 
 Two patterns are used. Aggregations Spark can keep in its own state store (windowed counts,
-approximate distinct counts, the first copy of each body) run as streaming aggregations in update
-mode; each batch of changed result rows is written under its batch id, and the view is the
-newest row per result key. Sessions and streaks use states of their own per user and business. Late flags, which
-need message order, and ratings, where a new version replaces another, run in ``foreachBatch`` against durable tables
+approximate distinct counts, the first copy of each body, sessions) run as streaming aggregations in
+update mode; each batch of changed result rows is written under its batch id, and the view is the
+newest row per result key. Streaks use a state of their own per business. Late flags, which need message order, and ratings, where a new version replaces another, run in ``foreachBatch`` against durable tables
 kept beside the checkpoint. No watermark is set, because no message may be dropped for lateness.
 """
 
@@ -21,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ratelake.entities import REVIEW
 from ratelake.operators.decode import classify, decode_messages
 from ratelake.operators.late import flag_late
-from ratelake.operators.sessions import SESSION_ROW, SESSION_STATE, session_updates
+from ratelake.operators.sessions import user_sessions
 from ratelake.operators.streaks import FIRST_MESSAGE, OPEN_RUN, STREAK_ROW, streak_updates
 from ratelake.operators.versions import RATING_ROW, VERSION_CHANGE, add_changes, last_counted, version_changes
 from ratelake.session import list_dirs
@@ -173,19 +172,18 @@ def hourly_arrivals(spark: SparkSession, source: TopicSource, layout: ViewLayout
 
 
 def review_sessions(spark: SparkSession, source: TopicSource, layout: ViewLayout, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
-    """User sessions over the review stream, from a state that holds each user's sessions.
+    """User sessions over the review stream, from a state that holds the times and reviews of each user.
 
-    A micro-batch reads the sessions of its own users from the state, never old messages. A late message may
-    extend an old session or join two; the one that is taken over is then written with 0 messages. Spark keeps
-    the state beside the checkpoint, in step with the messages taken in.
+    A micro-batch reads those of its own users from the state, never old messages, and writes all their sessions,
+    as a late message may extend an old session or join two. Spark keeps the state beside the checkpoint, in step
+    with the messages taken in.
     """
     d = decode_messages(stream_subscribe(spark, source), REVIEW).where(F.col("user_id").isNotNull())
-    changed = d.select("user_id", F.unix_micros("ts").alias("at"), "review_id").groupBy("user_id").applyInPandasWithState(
-        session_updates(gap // dt.timedelta(microseconds=1)), SESSION_ROW, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-    run_aggregation(changed, layout.checkpoint, _epoch_writer(layout.updates))
-    newest = newest_rows(spark, layout.updates, ["user_id", "first"]).where("messages > 0")
-    return newest.select("user_id", F.timestamp_micros("first").alias("session_start"),
-                         (F.timestamp_micros("last") + F.lit(gap)).alias("session_end"), "messages", "reviews")
+    sessions = user_sessions(d.select("user_id", F.unix_micros("ts").alias("at"), "review_id"), gap // dt.timedelta(microseconds=1))
+    run_aggregation(sessions, layout.checkpoint, _epoch_writer(layout.updates))
+    newest = newest_rows(spark, layout.updates, ["user_id"]).select("user_id", F.explode("sessions").alias("s"))
+    return newest.select("user_id", F.timestamp_micros("s.first").alias("session_start"),
+                         (F.timestamp_micros("s.last") + F.lit(gap)).alias("session_end"), "s.messages", "s.reviews")
 
 
 def live_rating(spark: SparkSession, source: TopicSource, layout: ViewLayout) -> DataFrame:

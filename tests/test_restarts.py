@@ -14,6 +14,7 @@ from ratelake.session import run_folder
 from ratelake.sources.keyed_table import KeyedTable
 from ratelake.sources.topics import TopicSource, parquet_topic
 from ratelake.streaming.ingest import IngestLayout, ingest_user
+from ratelake.streaming import views
 from ratelake.streaming.views import ViewLayout, live_rating, review_sessions
 from tests.frames import rows_of_spark
 
@@ -134,3 +135,15 @@ def test_live_rating_repeats_a_stopped_batch(spark, monkeypatch, written):
         live_rating(spark, source, layout)
     monkeypatch.setattr(KeyedTable, "merge", merge)
     assert [(r.reviews, r.avg_stars) for r in live_rating(spark, source, layout).collect()] == [(2, 3.0)]
+
+
+def test_late_messages_join_sessions_without_python_per_user(spark, monkeypatch):
+    """Times and reviews are invented. The third batch joins two sessions, and repeats a review."""
+    seen, run = [], views.run_aggregation
+    monkeypatch.setattr(views, "run_aggregation", lambda stream, *more: (seen.append(stream), run(stream, *more)))
+    source = _topic(spark, [[_review(0, 0, "u", 5), _review(60, 0, "u", 4), _review(0, 1, "v", 1)], [_review(91, 0, "u", 3)],
+                            [_review(30, 0, "u", 2), (31, 0, T0 + dt.timedelta(minutes=31), _review(30, 0, "u", 2)[3])]])
+    rows = review_sessions(spark, source, ViewLayout(run_folder(spark, "test_sessions"))).collect()
+    spans = sorted((r.user_id, r.session_end - r.session_start, r.messages, r.reviews) for r in rows)
+    assert spans == [("u", dt.timedelta(minutes=30), 1, 1), ("u", dt.timedelta(minutes=90), 4, 3), ("v", dt.timedelta(minutes=30), 1, 1)]
+    assert "Pandas" not in seen[0]._jdf.queryExecution().logical().toString()
