@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +95,10 @@ def review_paced_replay(spark: SparkSession, root: str, limit: int = REPLAY_LIMI
 
 
 def business_user_paced_replay(spark: SparkSession, root: str, limit: int = REPLAY_LIMIT) -> DataFrame:
-    """The business and user files fed into their topics, each at most ``limit`` lines per trigger."""
-    sent = [_replay(spark, root, entity, limit).select(F.lit(entity.topic).alias("topic"), "line_no", "value", "trigger")
-            for entity in (BUSINESS, USER)]
-    return sent[0].unionByName(sent[1])
+    """The business and user files fed into their topics at the same time, each at most ``limit`` lines per trigger."""
+    def send(entity: Entity) -> DataFrame:
+        return _replay(spark, root, entity, limit).select(F.lit(entity.topic).alias("topic"), "line_no", "value", "trigger")
+
+    with ThreadPoolExecutor(2) as pool:
+        businesses, users = [pool.submit(inheritable_thread_target(spark)(send), entity) for entity in (BUSINESS, USER)]
+        return businesses.result().unionByName(users.result())

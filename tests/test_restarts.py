@@ -1,6 +1,7 @@
 """Topics kept as folders, stops inside a batch, and numbering over many partitions."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,19 @@ def test_triggers_of_a_paced_replay_run_no_jobs(spark, sf001, replay, streams):
     assert not any(spark.sparkContext.statusTracker().getJobIdsForGroup(run) for run in listener.runs)
 
 
+def test_both_topics_are_fed_at_the_same_time(spark, sf001, monkeypatch):
+    both, move = threading.Barrier(2, timeout=60), publish.move_folder
+
+    def meet(session, source, target):
+        if target.endswith("trigger=0"):
+            both.wait()
+        move(session, source, target)
+
+    monkeypatch.setattr(publish, "move_folder", meet)
+    sent = publish.business_user_paced_replay(spark, sf001, limit=400)
+    assert {r.topic for r in sent.where("trigger = 1").select("topic").distinct().collect()} == {"business", "users"}
+
+
 @pytest.mark.parametrize("body,usable", [
     ('{"review_id":"a"}', True), (' {"review_id":"a","stars":5} \n', True), ('{"review_id":"a","x":{"y":1}}', True),
     ('{"review_id":"a}"}', True), ('{"review_id":"a"} trailing', False), ('{"review_id":"a"}{"review_id":"b"}', False),
